@@ -69,7 +69,14 @@ def ranks_by_group(
     ).withColumn(
         "__pos_desc", F.sum("__n").over(within.orderBy(F.col(t).desc(), F.col(d).desc())) - F.col("__n")
     )
-    ranked = counts.join(totals, [g, "__tnull", "__b"]).select(
+    # NULL groups are a group of their own, so every join on the group is NULL-safe
+    totals = totals.withColumnRenamed(g, "__g2").withColumnRenamed("__tnull", "__tnull2").withColumnRenamed(
+        "__b", "__b2"
+    )
+    on_bucket = (
+        F.col(g).eqNullSafe(F.col("__g2")) & (F.col("__tnull") == F.col("__tnull2")) & (F.col("__b") == F.col("__b2"))
+    )
+    ranked = counts.join(totals, on_bucket).select(
         g, t, d,
         (F.col("__off_asc") + F.col("__pos_asc") + 1).cast("long").alias(asc_name),
         (F.col("__off_desc") + F.col("__pos_desc") + 1).cast("long").alias(desc_name),
