@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import analytics, build, layers, reports
-from tallyhouse.sources import feeds
+from tallyhouse.plans.warehouse import FEEDS as WAREHOUSE_FEEDS
+from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.session import fresh_folder
+from tallyhouse.sources import delivery, feeds
 
 
 def _final(spark: SparkSession, folder: str) -> build.FinalTables:
@@ -218,3 +221,166 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         )
         out = counted if out is None else out.unionByName(counted)
     return out
+
+
+# ---------------------------------------------------------------- stored warehouse
+
+
+def landed_warehouse(spark: SparkSession, folder: str, purpose: str) -> Warehouse:
+    """A new warehouse whose landing zone holds the delivered feed tables of `folder`,
+    partitioned by load day."""
+    wh = Warehouse(spark, fresh_folder(spark, purpose))
+    for f in WAREHOUSE_FEEDS.values():
+        feeds.land(feeds.read_table(spark, folder, f.landing), wh.landing_root, f.landing)
+    return wh
+
+
+def _raw_load(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    wh = landed_warehouse(spark, folder, f"raw-{feed}")
+    f = WAREHOUSE_FEEDS[feed]
+    wh.load_raw(f, layers.DEFAULT_RUN_TS)
+    return wh.raw(f)
+
+
+def raw_sales_load(spark: SparkSession, folder: str) -> DataFrame:
+    """First raw load of the landed sales: every landed row with file and run instant."""
+    return _raw_load(spark, folder, "sales")
+
+
+def raw_dsp_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _raw_load(spark, folder, "ads")
+
+
+def raw_crm_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _raw_load(spark, folder, "reps")
+
+
+def _through(spark: SparkSession, folder: str, feed: str, final: bool) -> DataFrame:
+    wh = landed_warehouse(spark, folder, f"build-{feed}")
+    f = WAREHOUSE_FEEDS[feed]
+    wh.load_raw(f, layers.DEFAULT_RUN_TS)
+    wh.stage(f, layers.DEFAULT_RUN_TS)
+    if not final:
+        return wh.staging(f)
+    wh.finalize(f, layers.DEFAULT_RUN_TS)
+    return wh.final(f)
+
+
+def staging_sales_build(spark: SparkSession, folder: str) -> DataFrame:
+    return _through(spark, folder, "sales", final=False)
+
+
+def staging_dsp_build(spark: SparkSession, folder: str) -> DataFrame:
+    return _through(spark, folder, "ads", final=False)
+
+
+def staging_crm_build(spark: SparkSession, folder: str) -> DataFrame:
+    return _through(spark, folder, "reps", final=False)
+
+
+def final_sales_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return _through(spark, folder, "sales", final=True)
+
+
+def final_dsp_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return _through(spark, folder, "ads", final=True)
+
+
+def final_reps_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return _through(spark, folder, "reps", final=True)
+
+
+def brand_seed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the product-to-brand lookup in the reference namespace and read it back."""
+    wh = Warehouse(spark, fresh_folder(spark, "seed"))
+    wh.load_brand_mapping(feeds.read_table(spark, folder, feeds.BRAND_SEED), layers.DEFAULT_RUN_TS)
+    return wh.brand_mapping()
+
+
+def full_refresh_build(spark: SparkSession, folder: str) -> DataFrame:
+    wh = landed_warehouse(spark, folder, "full-refresh")
+    return wh.full_refresh(feeds.read_table(spark, folder, feeds.BRAND_SEED))
+
+
+def quality_check_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All 79 declared checks on a full build (every table built, none skipped)."""
+    wh = landed_warehouse(spark, folder, "checks")
+    wh.load_brand_mapping(feeds.read_table(spark, folder, feeds.BRAND_SEED), layers.DEFAULT_RUN_TS)
+    for f in WAREHOUSE_FEEDS.values():
+        wh.load_raw(f, layers.DEFAULT_RUN_TS, use_mark=False)
+        wh.stage(f, layers.DEFAULT_RUN_TS)
+        wh.finalize(f, layers.DEFAULT_RUN_TS)
+    wh.build_reports(layers.DEFAULT_RUN_TS)
+    return wh.check_all()
+
+
+def daily_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Final sales after one scheduled run per load day, each reading only what is new."""
+    wh = landed_warehouse(spark, folder, "daily")
+    wh.run_days(wh.landed_days())
+    return wh.final(WAREHOUSE_FEEDS["sales"])
+
+
+# ---------------------------------------------------------------- CSV deliveries
+
+
+def _parsed(spark: SparkSession, folder: str) -> delivery.ParsedDeliveries:
+    return delivery.parse(feeds.read_table(spark, folder, feeds.FEED_FILES))
+
+
+def feed_header_check(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.missing_columns(feeds.read_table(spark, folder, feeds.FEED_FILES))
+
+
+def csv_sales_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.landed_rows(_parsed(spark, folder), "sales_data_long")
+
+
+def csv_ad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.landed_rows(_parsed(spark, folder), "dsp_data_long")
+
+
+def csv_rep_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.landed_rows(_parsed(spark, folder), "crm_data_long")
+
+
+def _land_deliveries(spark: SparkSession, folder: str) -> tuple[delivery.ParsedDeliveries, str]:
+    parsed = _parsed(spark, folder)
+    root = fresh_folder(spark, "landing")
+    for feed, name in delivery.LANDING_NAME.items():
+        rows = delivery.landed_rows(parsed, feed).drop("file_path", "line_number")
+        feeds.land(rows, root, name)
+    return parsed, root
+
+
+def land_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every CSV delivery into its feed's load-day partition; one status row per file."""
+    parsed, _ = _land_deliveries(spark, folder)
+    return parsed.files
+
+
+LANDING_TYPES = {
+    "sales_feed": {"transaction_id": "string", "product_id": "string", "rep_id": "string", "date": "string",
+                   "revenue": "double"},
+    "dsp_feed": {"ad_id": "string", "brand": "string", "product_id": "string", "timestamp": "string",
+                 "impressions": "bigint", "clicks": "bigint"},
+    "crm_feed": {c: "string" for c in ["rep_id", "rep_name", "team", "region", "start_date", "end_date"]},
+}
+
+
+def landing_schema_verify(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the CSV deliveries, then read each written partition back and check its schema."""
+    parsed, root = _land_deliveries(spark, folder)
+    out = None
+    landed = parsed.files.where(F.col("status") == "landed").select("feed", "load_date").distinct().collect()
+    for feed, name in delivery.LANDING_NAME.items():
+        days = sorted({r["load_date"] for r in landed if r["feed"] == feed})
+        if not days:
+            continue
+        v = delivery.verify_landing(spark, f"{root}/{name}", days, LANDING_TYPES[name]).select(
+            F.lit(feed).alias("feed"), "load_date", "row_count", "schema_matches"
+        )
+        out = v if out is None else out.unionByName(v)
+    if out is None:
+        return spark.createDataFrame([], "feed string, load_date date, row_count bigint, schema_matches boolean")
+    return out
