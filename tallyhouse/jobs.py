@@ -10,10 +10,12 @@ read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans import analytics, build, layers, reports
+from tallyhouse.plans import analytics, build, layers, replay, reports
 from tallyhouse.plans.warehouse import FEEDS as WAREHOUSE_FEEDS
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import fresh_folder
@@ -306,18 +308,42 @@ def quality_check_report(spark: SparkSession, folder: str) -> DataFrame:
     """All 79 declared checks on a full build (every table built, none skipped)."""
     wh = landed_warehouse(spark, folder, "checks")
     wh.load_brand_mapping(feeds.read_table(spark, folder, feeds.BRAND_SEED), layers.DEFAULT_RUN_TS)
-    for f in WAREHOUSE_FEEDS.values():
-        wh.load_raw(f, layers.DEFAULT_RUN_TS, use_mark=False)
-        wh.stage(f, layers.DEFAULT_RUN_TS)
-        wh.finalize(f, layers.DEFAULT_RUN_TS)
-    wh.build_reports(layers.DEFAULT_RUN_TS)
-    return wh.check_all()
+    return full_build(wh).check_all()
 
 
 def daily_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Final sales after one scheduled run per load day, each reading only what is new."""
-    wh = landed_warehouse(spark, folder, "daily")
-    wh.run_days(wh.landed_days())
+    """Final sales after one scheduled run per load day.
+
+    Computed as the state those runs produce, in one plan over the whole
+    delivery history (`tallyhouse.plans.replay`); `Warehouse.run_days` runs the
+    same schedule run by run against stored tables.
+    """
+    return daily_final_sales(spark, folder)
+
+
+def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop the last scheduled run after each of its writes in turn, restart it every
+    time from the marks its tables hold, and return final sales once it completes.
+
+    The warehouse is first brought to the state after the previous load day.
+    Every restart must neither repeat nor lose a batch.
+    """
+    from tallyhouse.plans.warehouse import RunStopped
+
+    wh = landed_warehouse(spark, folder, "resume")
+    days = wh.landed_days()
+    if len(days) > 1:
+        wh.restore(days[-2])
+    last = days[-1]
+    stops = 0
+    while True:
+        wh.stop_after_writes, wh.writes = stops + 1, 0
+        try:
+            wh.run(layers.day_instant(last), up_to=last)
+            break
+        except RunStopped:
+            stops += 1
+    wh.stop_after_writes = None
     return wh.final(WAREHOUSE_FEEDS["sales"])
 
 
@@ -384,3 +410,87 @@ def landing_schema_verify(spark: SparkSession, folder: str) -> DataFrame:
     if out is None:
         return spark.createDataFrame([], "feed string, load_date date, row_count bigint, schema_matches boolean")
     return out
+
+
+# ---------------------------------------------------------------- state of the daily schedule
+
+# Default cut-off day of the as-of jobs.
+AS_OF_DAY = dt.date(2025, 2, 15)
+
+
+def _landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return feeds.read_feed_as_landed(spark, folder, name)
+
+
+def daily_final_sales(spark: SparkSession, folder: str, up_to: dt.date | None = None) -> DataFrame:
+    """Final sales the daily runs leave, computed in one plan (see `tallyhouse.plans.replay`)."""
+    return replay.final_sales_state(replay.staged_sales_history(_landed(spark, folder, feeds.SALES_FEED), up_to))
+
+
+def sales_state_as_of(spark: SparkSession, folder: str, as_of: dt.date = AS_OF_DAY) -> DataFrame:
+    return daily_final_sales(spark, folder, as_of)
+
+
+def incremental_vs_rebuild_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return replay.rebuild_diff(daily_final_sales(spark, folder), _final_sales(spark, folder))
+
+
+def sales_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    return replay.revision_history(replay.staged_sales_history(_landed(spark, folder, feeds.SALES_FEED)))
+
+
+def rep_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    return replay.attribute_history(replay.staged_stints_history(_landed(spark, folder, feeds.CRM_FEED)))
+
+
+def daily_incremental_reps_state(spark: SparkSession, folder: str) -> DataFrame:
+    return replay.final_stints_state(replay.staged_stints_history(_landed(spark, folder, feeds.CRM_FEED)))
+
+
+def load_state_marks(spark: SparkSession, folder: str, as_of: dt.date = AS_OF_DAY) -> DataFrame:
+    """High-water marks of the nine incremental tables after the daily runs up to `as_of`."""
+    parts = []
+    histories = {
+        "sales": (feeds.SALES_FEED, layers.SALES_COLUMNS, replay.staged_sales_history, replay.final_sales_state,
+                  ("raw_sales", "staging_sales", "final_sales")),
+        "ads": (feeds.DSP_FEED, layers.ADS_COLUMNS, replay.staged_ads_history, replay.final_ads_state,
+                ("raw_dsp", "staging_dsp", "final_dsp")),
+        "reps": (feeds.CRM_FEED, layers.REPS_COLUMNS, replay.staged_stints_history, replay.final_stints_state,
+                 ("raw_sales_representative", "staging_sales_representative", "final_sales_representative")),
+    }
+    for feed_table, delivered, staged_fn, final_fn, names in histories.values():
+        landed = _landed(spark, folder, feed_table)
+        raw = replay.raw_as_of(landed, delivered, as_of)
+        staged = staged_fn(landed, as_of)
+        final = final_fn(staged)
+        for name, df in zip(names, (raw, staged, final)):
+            day = F.max("part_created") if "part_created" in df.columns else F.lit(None).cast("date")
+            parts.append(df.agg(day.alias("part_created_mark"), F.max("ingestion_timestamp").alias("ingestion_mark"))
+                         .select(F.lit(name).alias("table_name"), "part_created_mark", "ingestion_mark"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+BACKFILL_DAY = dt.date(2025, 1, 1)
+BACKFILL_INSTANT = dt.datetime(2025, 4, 2, tzinfo=dt.timezone.utc)
+
+
+def full_build(wh: Warehouse, instant: dt.datetime = layers.DEFAULT_RUN_TS) -> Warehouse:
+    """Build raw, staging and final of every feed and the reports from the whole landing zone."""
+    for f in WAREHOUSE_FEEDS.values():
+        wh.load_raw(f, instant, use_mark=False)
+        wh.stage(f, instant)
+        wh.finalize(f, instant)
+    wh.build_reports(instant)
+    return wh
+
+
+def sales_partition_backfill(spark: SparkSession, folder: str, day: dt.date = BACKFILL_DAY,
+                             instant: dt.datetime = BACKFILL_INSTANT) -> DataFrame:
+    """Full build, then replay the landed sales partition of `day` with a new instant."""
+    wh = full_build(landed_warehouse(spark, folder, "backfill"))
+    sales = WAREHOUSE_FEEDS["sales"]
+    wh.backfill(sales, f"{wh.landing(sales)}/part_created={day.isoformat()}", instant)
+    return wh.final(sales)

@@ -63,7 +63,12 @@ def with_audit(landed: DataFrame, delivered: list[str], run_ts: dt.datetime) ->
 # ---------------------------------------------------------------- staging
 
 
-def staging_sales(raw_batch: DataFrame, carry: dict[str, str] | None = None) -> DataFrame:
+def _run_keys(keys: list[str], per_run: bool) -> list[str]:
+    """Dedup keys; with `per_run` every run (ingestion instant) keeps its own winner."""
+    return keys + (["ingestion_timestamp"] if per_run else [])
+
+
+def staging_sales(raw_batch: DataFrame, carry: dict[str, str] | None = None, per_run: bool = False) -> DataFrame:
     """Typed, renamed sales; one row per transaction id in the batch.
 
     The newest ingestion wins; ties go to the later load day and then to the
@@ -73,7 +78,7 @@ def staging_sales(raw_batch: DataFrame, carry: dict[str, str] | None = None) ->
     """
     winners = latest_per_key(
         raw_batch,
-        ["transaction_id"],
+        _run_keys(["transaction_id"], per_run),
         ["ingestion_timestamp", "part_created", "product_id", "rep_id", "date", "revenue", "filename"],
     )
     return winners.select(
@@ -89,11 +94,11 @@ def staging_sales(raw_batch: DataFrame, carry: dict[str, str] | None = None) ->
     )
 
 
-def staging_dsp(raw_batch: DataFrame) -> DataFrame:
+def staging_dsp(raw_batch: DataFrame, per_run: bool = False) -> DataFrame:
     """Typed, renamed ad records with lower-cased brands; one row per ad id in the batch."""
     winners = latest_per_key(
         raw_batch,
-        ["ad_id"],
+        _run_keys(["ad_id"], per_run),
         ["ingestion_timestamp", "part_created", "brand", "product_id", "timestamp", "impressions", "clicks",
          "filename"],
     )
@@ -110,7 +115,7 @@ def staging_dsp(raw_batch: DataFrame) -> DataFrame:
     )
 
 
-def staging_reps(raw_batch: DataFrame) -> DataFrame:
+def staging_reps(raw_batch: DataFrame, per_run: bool = False) -> DataFrame:
     """Typed, renamed rep stints; one row per (rep id, parsed start date) in the batch.
 
     An empty or NULL region becomes 'Unknown'; a region of spaces is kept.
@@ -118,7 +123,7 @@ def staging_reps(raw_batch: DataFrame) -> DataFrame:
     parsed = raw_batch.withColumn("__start", try_date("start_date"))
     winners = latest_per_key(
         parsed,
-        ["rep_id", "__start"],
+        _run_keys(["rep_id", "__start"], per_run),
         ["ingestion_timestamp", "part_created", "rep_name", "team", "region", "start_date", "end_date",
          "filename"],
     )

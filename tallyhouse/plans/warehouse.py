@@ -37,7 +37,7 @@ from pyspark.sql.types import (
 )
 
 from tallyhouse.operators import quality
-from tallyhouse.operators.keyed import high_water_mark, newer_than
+from tallyhouse.operators.keyed import high_water_mark, instant_mark, newer_than, newer_than_instant
 from tallyhouse.plans import layers, reports
 from tallyhouse.sources import feeds, tables
 
@@ -178,10 +178,10 @@ class Warehouse:
 
     # ------------------------------------------------------------ readers
 
-    def raw(self, feed: Feed, after: dt.datetime | None = None) -> DataFrame:
+    def raw(self, feed: Feed, after: int | None = None) -> DataFrame:
         return tables.read_appended(self.spark, self.path("raw", feed.raw), RAW_SCHEMAS[feed.name], after)
 
-    def staging(self, feed: Feed, after: dt.datetime | None = None) -> DataFrame:
+    def staging(self, feed: Feed, after: int | None = None) -> DataFrame:
         return tables.read_appended(self.spark, self.path("staging", feed.staging), STAGING_SCHEMAS[feed.name], after)
 
     def final(self, feed: Feed) -> DataFrame:
@@ -233,8 +233,9 @@ class Warehouse:
                 rows.append((name, m["p"], m["i"]))
         return self.spark.createDataFrame(rows, "table_name string, part_created_mark date, ingestion_mark timestamp")
 
-    def latest_instant(self) -> dt.datetime | None:
-        marks = [high_water_mark(self.raw(f), "ingestion_timestamp") for f in FEEDS.values()]
+    def latest_instant(self) -> int | None:
+        """Latest run instant held by the raw tables, in epoch microseconds."""
+        marks = [instant_mark(self.raw(f), "ingestion_timestamp") for f in FEEDS.values()]
         marks = [m for m in marks if m is not None]
         return max(marks) if marks else None
 
@@ -258,8 +259,8 @@ class Warehouse:
 
     def stage(self, feed: Feed, instant: dt.datetime) -> bool:
         """Type and deduplicate raw rows newer than the staging mark; append them."""
-        mark = high_water_mark(self.staging(feed), "ingestion_timestamp")
-        batch = newer_than(self.raw(feed, after=mark), "ingestion_timestamp", mark)
+        mark = instant_mark(self.staging(feed), "ingestion_timestamp")
+        batch = newer_than_instant(self.raw(feed, after=mark), "ingestion_timestamp", mark)
         if batch.isEmpty():
             return False
         wrote = tables.append_batch(self.spark, feed.stage(batch), self.path("staging", feed.staging), instant)
@@ -270,8 +271,8 @@ class Warehouse:
     def finalize(self, feed: Feed, instant: dt.datetime) -> bool:
         """Upsert the valid staged rows newer than the final mark into the final table."""
         current = tables.read_current(self.spark, self.path("final", feed.final), FINAL_SCHEMAS[feed.name])
-        mark = high_water_mark(current, "ingestion_timestamp") if current is not None else None
-        staged = newer_than(self.staging(feed, after=mark), "ingestion_timestamp", mark)
+        mark = instant_mark(current, "ingestion_timestamp") if current is not None else None
+        staged = newer_than_instant(self.staging(feed, after=mark), "ingestion_timestamp", mark)
         if staged.isEmpty():
             return False
         batch = feed.finalize(staged)
@@ -307,7 +308,7 @@ class Warehouse:
 
     def _check_instant(self, instant: dt.datetime) -> None:
         latest = self.latest_instant()
-        if latest is not None and instant < latest:
+        if latest is not None and tables.micros(instant) < latest:
             raise StaleRunError(f"run instant {instant} is older than {latest}, already loaded")
 
     def run(self, instant: dt.datetime, up_to: dt.date | None = None) -> None:
@@ -398,6 +399,28 @@ class Warehouse:
         tables.replace_table(self.spark, df, self.path("analytics", name), tag)
         self._wrote()
 
+    def restore(self, up_to: dt.date) -> None:
+        """Write the tables the scheduled runs up to `up_to` would hold, in one job per
+        table, from the landing zone (see `tallyhouse.plans.replay`).  Used to bring a
+        new warehouse to a given day without replaying each run."""
+        from tallyhouse.plans import replay
+
+        staged_fns = {"sales": replay.staged_sales_history, "ads": replay.staged_ads_history,
+                      "reps": replay.staged_stints_history}
+        final_fns = {"sales": replay.final_sales_state, "ads": replay.final_ads_state,
+                     "reps": replay.final_stints_state}
+        tag = tables.version_tag(layers.day_instant(up_to))
+        for f in FEEDS.values():
+            landed = feeds.scan_landing(self.spark, self.landing(f)).where(F.col("part_created") <= F.lit(up_to))
+            raw = replay.raw_as_of(landed, f.delivered)
+            run = F.unix_micros(F.col("ingestion_timestamp")).alias(tables.RUN_COLUMN)
+            tables.append_runs(self.spark, raw.select("*", run), self.path("raw", f.raw))
+            staged = staged_fns[f.name](landed)
+            tables.append_runs(self.spark, staged.select("*", run), self.path("staging", f.staging))
+            tables.replace_table(self.spark, final_fns[f.name](staged), self.path("final", f.final), tag)
+        for name, df in self._report_frames().items():
+            tables.replace_table(self.spark, df, self.path("analytics", name), tag)
+
     def check_all(self) -> DataFrame:
         """Run every declared check on the current tables."""
         out = None

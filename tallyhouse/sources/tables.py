@@ -63,14 +63,36 @@ def append_batch(spark: SparkSession, df: DataFrame, path: str, instant: dt.date
     return True
 
 
-def read_appended(spark: SparkSession, path: str, schema: StructType, after: dt.datetime | None = None) -> DataFrame:
-    """All committed batches of an append table (only runs after `after` if given)."""
+def append_runs(spark: SparkSession, df: DataFrame, path: str) -> int:
+    """Append several runs at once: `df` carries each row's run instant in
+    `ingestion_run` (epoch microseconds).  One write job produces every run's
+    folder; each folder is then published on its own, skipping runs the table
+    already holds.  Returns the number of runs published."""
+    pending = f"{path.rstrip('/')}/_pending-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").partitionBy(RUN_COLUMN).parquet(pending)
+    fs, _ = _fs(spark, path)
+    have = set(_children(spark, path))
+    published = 0
+    for name in sorted(_children(spark, pending)):
+        if not name.startswith(f"{RUN_COLUMN}=") or name in have:
+            continue
+        src = spark._jvm.org.apache.hadoop.fs.Path(f"{pending}/{name}")
+        dst = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}")
+        if not fs.rename(src, dst):
+            raise OSError(f"could not publish {name} in {path}")
+        published += 1
+    return published
+
+
+def read_appended(spark: SparkSession, path: str, schema: StructType, after: int | None = None) -> DataFrame:
+    """All committed batches of an append table (only runs after the instant `after`,
+    in epoch microseconds, if given)."""
     if not any(c.startswith(f"{RUN_COLUMN}=") for c in _children(spark, path)):
         return spark.createDataFrame([], schema)
     with_run = StructType(list(schema.fields) + [StructField(RUN_COLUMN, LongType())])
     df = spark.read.schema(with_run).parquet(path)
     if after is not None:
-        df = df.where(F.col(RUN_COLUMN) > F.lit(micros(after)))
+        df = df.where(F.col(RUN_COLUMN) > F.lit(after))
     return df.drop(RUN_COLUMN)
 
 
