@@ -494,3 +494,76 @@ def sales_partition_backfill(spark: SparkSession, folder: str, day: dt.date = BA
     sales = WAREHOUSE_FEEDS["sales"]
     wh.backfill(sales, f"{wh.landing(sales)}/part_created={day.isoformat()}", instant)
     return wh.final(sales)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _two_deliveries(spark: SparkSession, folder: str, root: str, feed_names: list[str], split: dt.date):
+    """Land the feeds in two deliveries (days up to `split`, then the rest) and
+    yield after each, so a stream sees its input arrive over time."""
+    for part in (F.col("part_created") <= F.lit(split), F.col("part_created") > F.lit(split)):
+        for name in feed_names:
+            feeds.land(feeds.read_table(spark, folder, name).where(part), root, name)
+        yield
+
+
+def streaming_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the landing zone as file streams into the three raw tables; a restart
+    from the checkpoint picks up only files it has not seen.  Returns raw sales."""
+    from tallyhouse.streaming.feeds import ingest_raw
+
+    root = fresh_folder(spark, "stream-ingest")
+    landing = f"{root}/landing"
+    names = [f.landing for f in WAREHOUSE_FEEDS.values()]
+    for _ in _two_deliveries(spark, folder, landing, names, AS_OF_DAY):
+        for f in WAREHOUSE_FEEDS.values():
+            ingest_raw(spark, f, f"{landing}/{f.landing}", f"{root}/raw/{f.raw}", f"{root}/checkpoints/{f.raw}")
+    wh = Warehouse(spark, root, landing)
+    return wh.raw(WAREHOUSE_FEEDS["sales"])
+
+
+def streaming_sales_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Final sales kept current by a stream of sales deliveries, upserting each micro-batch."""
+    from tallyhouse.streaming.feeds import upsert_final_sales
+
+    root = fresh_folder(spark, "stream-sales")
+    landing = f"{root}/landing"
+    sales = WAREHOUSE_FEEDS["sales"]
+    for _ in _two_deliveries(spark, folder, landing, [sales.landing], AS_OF_DAY):
+        upsert_final_sales(spark, sales, f"{landing}/{sales.landing}", root, f"{root}/checkpoints/sales")
+    return Warehouse(spark, root, landing).final(sales)
+
+
+def streaming_daily_ad_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Impression and click totals per product and ad day, maintained from the ad stream."""
+    from tallyhouse.sources import tables
+    from tallyhouse.streaming.feeds import TOTALS_SCHEMA, maintain_ad_totals
+
+    root = fresh_folder(spark, "stream-ads")
+    landing = f"{root}/landing"
+    ads = WAREHOUSE_FEEDS["ads"]
+    for _ in _two_deliveries(spark, folder, landing, [ads.landing], AS_OF_DAY):
+        maintain_ad_totals(spark, ads, f"{landing}/{ads.landing}", root, f"{root}/checkpoints/ads")
+    out = tables.read_current(spark, f"{root}/state/daily_ad_totals", TOTALS_SCHEMA)
+    return out if out is not None else spark.createDataFrame([], TOTALS_SCHEMA)
+
+
+def streaming_attribution_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Attribution pairs emitted by a stream-stream join of the sale and ad feeds."""
+    from tallyhouse.plans.warehouse import RAW_SCHEMAS
+    from tallyhouse.streaming.attribution import run_pairs
+
+    root = fresh_folder(spark, "stream-pairs")
+    landing = f"{root}/landing"
+    sales, ads = WAREHOUSE_FEEDS["sales"], WAREHOUSE_FEEDS["ads"]
+
+    def delivered(feed):
+        from pyspark.sql.types import StructType
+
+        return StructType([f for f in RAW_SCHEMAS[feed.name].fields if f.name in feed.delivered + ["part_created"]])
+
+    for _ in _two_deliveries(spark, folder, landing, [sales.landing, ads.landing], AS_OF_DAY):
+        run_pairs(spark, f"{landing}/{sales.landing}", f"{landing}/{ads.landing}", delivered(sales),
+                  delivered(ads), f"{root}/pairs", f"{root}/checkpoints/pairs")
+    return spark.read.parquet(f"{root}/pairs")

@@ -64,8 +64,8 @@ def with_audit(landed: DataFrame, delivered: list[str], run_ts: dt.datetime) ->
 
 
 def _run_keys(keys: list[str], per_run: bool) -> list[str]:
-    """Dedup keys; with `per_run` every run (ingestion instant) keeps its own winner."""
-    return keys + (["ingestion_timestamp"] if per_run else [])
+    """Dedup keys; with `per_run` every load day (one scheduled run each) keeps its own winner."""
+    return keys + (["part_created"] if per_run else [])
 
 
 def staging_sales(raw_batch: DataFrame, carry: dict[str, str] | None = None, per_run: bool = False) -> DataFrame:

@@ -105,9 +105,21 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, tag: str) -> st
     return _publish(spark, df, path, f"version={tag}")
 
 
-def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """The current (greatest) version of a replace table, or None before the first."""
-    v = versions(spark, path)
+def replace_once(spark: SparkSession, df: DataFrame, path: str, tag: str) -> bool:
+    """Publish version `tag` unless it already exists (for re-executed steps)."""
+    if tag in versions(spark, path):
+        return False
+    replace_table(spark, df, path, tag)
+    return True
+
+
+def read_current(spark: SparkSession, path: str, schema: StructType, before: str | None = None) -> DataFrame | None:
+    """The current (greatest) version of a replace table, or None before the first.
+
+    With `before`, the greatest version older than that tag: the state a step
+    that publishes `before` started from, even when it is re-executed.
+    """
+    v = [t for t in versions(spark, path) if before is None or t < before]
     if not v:
         return None
     return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/version={v[-1]}")
