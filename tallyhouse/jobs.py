@@ -567,3 +567,10 @@ def streaming_attribution_join(spark: SparkSession, folder: str) -> DataFrame:
         run_pairs(spark, f"{landing}/{sales.landing}", f"{landing}/{ads.landing}", delivered(sales),
                   delivered(ads), f"{root}/pairs", f"{root}/checkpoints/pairs")
     return spark.read.parquet(f"{root}/pairs")
+
+
+def data_driven_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per ad credited by a lag-response model fitted to daily revenue."""
+    from tallyhouse.plans.attribution_model import data_driven_attribution as attribute
+
+    return attribute(_final_sales(spark, folder), _final_ads(spark, folder))
