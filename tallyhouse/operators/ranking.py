@@ -36,6 +36,7 @@ def ranks_by_group(
     follow: str,
     asc_name: str,
     desc_name: str,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add two gap ranks per `group`:
 
@@ -43,12 +44,13 @@ def ranks_by_group(
     * `desc_name`: ordered by `lead` descending with NULLs last, then `follow` descending.
 
     NULL groups form one group.  `follow` must be non-NULL.  Equal order values
-    share a rank.  Results equal Spark's `rank()` over the same window.
+    share a rank.  Results equal Spark's `rank()` over the same window.  With
+    `weight`, each row stands for that many rows (copies made later, e.g. by a
+    fan-out join), so ranks can be computed before the copies exist.
     """
     g, t, d = "__g", "__t", "__d"
-    counts = df.groupBy(F.col(group).alias(g), F.col(lead).alias(t), F.col(follow).alias(d)).agg(
-        F.count(F.lit(1)).alias("__n")
-    )
+    n = F.sum(F.col(weight)).cast("long") if weight else F.count(F.lit(1))
+    counts = df.groupBy(F.col(group).alias(g), F.col(lead).alias(t), F.col(follow).alias(d)).agg(n.alias("__n"))
     # bucket: NULL lead values sort last in both directions and are then
     # ordered by `follow`, so their bucket follows `follow`'s day.
     counts = counts.withColumn("__tnull", F.col(t).isNull()).withColumn(

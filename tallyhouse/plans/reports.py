@@ -174,15 +174,33 @@ def _attribution_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def sales_attribution(sales: DataFrame, ads: DataFrame, stints: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+def sales_attribution(
+    sales: DataFrame, ads: DataFrame, stints: DataFrame, days: int = LOOKBACK_DAYS, with_ranks: bool = True
+) -> DataFrame:
     """Every (sale, qualifying ad) pair, repeated per stint of the sale's rep,
     with first/last touch ranks per product.
 
     Rep id and name come from the stint side (NULL when the rep has no stint).
     Ranks order a product's rows by ad time (NULL last) then sale date,
-    ascending for first touch and descending for last touch, with gaps.
+    ascending for first touch and descending for last touch, with gaps; the
+    copies made by the stint fan-out count.  The ranks are computed on the
+    pairs before the fan-out, each pair weighted by its copy count, so the
+    rank join runs over pairs rather than copies.  `with_ranks=False` leaves
+    the rank columns out (same rows), for checks that never read them.
     """
     pairs = lookback_pairs(sales, ads, days)
+    if with_ranks:
+        copies = broadcast_if_small(stint_counts(stints))
+        weighted = pairs.join(copies, "sales_representative_id", "left").withColumn(
+            "__copies", F.coalesce(F.col("__copies"), F.lit(1)).cast("long")
+        )
+        pairs = ranks_by_group(
+            weighted, "product_id", "advertisement_timestamp", "sales_transaction_date", "first_touch", "last_touch",
+            weight="__copies",
+        ).drop("__copies")
+    else:
+        pairs = pairs.withColumn("first_touch", F.lit(None).cast("long")).withColumn(
+            "last_touch", F.lit(None).cast("long"))
     reps = broadcast_if_small(
         stints.select(
             F.col("sales_representative_id").alias("__rep"),
@@ -193,12 +211,10 @@ def sales_attribution(sales: DataFrame, ads: DataFrame, stints: DataFrame, days:
     fanned = pairs.join(reps, F.col("sales_representative_id") == F.col("__rep"), "left").drop(
         "sales_representative_id", "__rep"
     ).withColumnRenamed("__stint_rep", "sales_representative_id")
-    ranked = ranks_by_group(
-        fanned, "product_id", "advertisement_timestamp", "sales_transaction_date", "first_touch", "last_touch"
-    )
-    return _attribution_columns(ranked).orderBy(
-        F.col("product_id").asc_nulls_last(), F.col("sales_transaction_date").asc()
-    )
+    out = _attribution_columns(fanned)
+    if not with_ranks:
+        out = out.drop("first_touch", "last_touch")
+    return out.orderBy(F.col("product_id").asc_nulls_last(), F.col("sales_transaction_date").asc())
 
 
 def attribution_stint_in_force(

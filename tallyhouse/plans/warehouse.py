@@ -192,17 +192,18 @@ class Warehouse:
         df = tables.read_current(self.spark, self.path("analytics", name), REPORT_SCHEMAS[name])
         return df if df is not None else self.spark.createDataFrame([], REPORT_SCHEMAS[name])
 
-    def sales_attribution(self) -> DataFrame:
+    def sales_attribution(self, with_ranks: bool = True) -> DataFrame:
         """The attribution report as a view: computed on read from the current final tables."""
         return reports.sales_attribution(self.final(FEEDS["sales"]), self.final(FEEDS["ads"]),
-                                         self.final(FEEDS["reps"]))
+                                         self.final(FEEDS["reps"]), with_ranks=with_ranks)
 
     def brand_mapping(self) -> DataFrame:
         df = tables.read_current(self.spark, self.path("reference_data", "product_brand_mapping"), SEED_SCHEMA)
         return df if df is not None else self.spark.createDataFrame([], SEED_SCHEMA)
 
-    def table(self, name: str) -> DataFrame:
-        """Any warehouse table by name."""
+    def table(self, name: str, for_checks: bool = False) -> DataFrame:
+        """Any warehouse table by name.  `for_checks` may leave out columns no
+        declared check reads when that saves work (the attribution ranks)."""
         for f in FEEDS.values():
             if name == f.raw:
                 return self.raw(f)
@@ -213,7 +214,7 @@ class Warehouse:
         if name in REPORT_SCHEMAS:
             return self.report(name)
         if name == "sales_attribution":
-            return self.sales_attribution()
+            return self.sales_attribution(with_ranks=not for_checks)
         if name == "product_brand_mapping":
             return self.brand_mapping()
         raise KeyError(name)
@@ -357,7 +358,7 @@ class Warehouse:
                 summary.append((name, "skipped", None, None))
                 continue
             self._build_one(name, seed, instant)
-            df = self.table(name)
+            df = self.table(name, for_checks=True)
             report = quality.run_checks(self.spark, df, quality.DECLARED[name]).collect()
             reports_out.extend(report)
             failed = sum(1 for r in report if not r["passed"])
@@ -425,6 +426,6 @@ class Warehouse:
         """Run every declared check on the current tables."""
         out = None
         for name, checks in quality.DECLARED.items():
-            r = quality.run_checks(self.spark, self.table(name), checks)
+            r = quality.run_checks(self.spark, self.table(name, for_checks=True), checks)
             out = r if out is None else out.unionByName(r)
         return out
