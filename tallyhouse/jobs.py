@@ -11,6 +11,7 @@ read back.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans import analytics, build, layers, replay, reports
 from tallyhouse.plans.warehouse import FEEDS as WAREHOUSE_FEEDS
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.session import fresh_folder
+from tallyhouse.session import configure, fresh_folder
 from tallyhouse.sources import delivery, feeds
 
 
@@ -574,3 +575,20 @@ def data_driven_attribution(spark: SparkSession, folder: str) -> DataFrame:
     from tallyhouse.plans.attribution_model import data_driven_attribution as attribute
 
     return attribute(_final_sales(spark, folder), _final_ads(spark, folder))
+
+
+def _with_session_settings(job):
+    """Apply the session settings the jobs rely on before a job plans its query."""
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, folder: str, *args, **kwargs):
+        configure(spark)
+        return job(spark, folder, *args, **kwargs)
+
+    return run
+
+
+for _name, _job in list(globals().items()):
+    if (callable(_job) and getattr(_job, "__module__", None) == __name__ and not _name.startswith("_")
+            and _name not in ("landed_warehouse", "full_build")):
+        globals()[_name] = _with_session_settings(_job)

@@ -21,6 +21,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # AQE turns a shuffle join into a broadcast only after measuring the
+    # finished shuffle of the small side, so this bound is checked on real sizes.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
