@@ -294,7 +294,7 @@ def final_reps_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def brand_seed_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the product-to-brand lookup in the reference namespace and read it back."""
+    """Publish the product-to-brand lookup in the `reference_data` namespace and read it back."""
     wh = Warehouse(spark, fresh_folder(spark, "seed"))
     wh.load_brand_mapping(feeds.read_table(spark, folder, feeds.BRAND_SEED), layers.DEFAULT_RUN_TS)
     return wh.brand_mapping()

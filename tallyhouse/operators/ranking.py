@@ -93,7 +93,7 @@ def ranks_by_group(
 def ranks_by_group_plain(
     df: DataFrame, group: str, lead: str, follow: str, asc_name: str, desc_name: str
 ) -> DataFrame:
-    """Reference formulation with one window per group (for small inputs and tests)."""
+    """Plain formulation with one window per group (for small inputs and tests)."""
     w_asc = Window.partitionBy(group).orderBy(F.col(lead).asc_nulls_last(), F.col(follow).asc())
     w_desc = Window.partitionBy(group).orderBy(F.col(lead).desc_nulls_last(), F.col(follow).desc())
     return df.withColumn(asc_name, F.rank().over(w_asc).cast("long")).withColumn(

@@ -136,7 +136,7 @@ FEEDS = {
                  layers.STINT_KEY),
 }
 
-# Tables each table is built from (the reference lookup stands alone).
+# Tables each table is built from (the brand lookup stands alone).
 DEPENDS_ON = {
     "product_brand_mapping": [],
     "raw_sales": [], "raw_dsp": [], "raw_sales_representative": [],

@@ -1,4 +1,4 @@
-"""Row-set comparison between Spark results and DuckDB reference results."""
+"""Row-set comparison between Spark results and expected rows computed by DuckDB."""
 
 from __future__ import annotations
 

@@ -55,7 +55,7 @@ def test_idle_rerun_changes_nothing_and_stale_instant_rejected(spark, schedule):
 
 
 def test_restart_after_every_write_reaches_the_same_state(spark, sf001, schedule):
-    reference, days = schedule
+    _, days = schedule
     wh = jobs.landed_warehouse(spark, sf001, "test-restart")
     for day in days[:3]:
         stop = 1
@@ -85,7 +85,7 @@ def test_backfill_replays_a_partition(spark, sf001):
 
 
 def test_restore_equals_runs(spark, sf001, schedule):
-    reference, days = schedule
+    _, days = schedule
     wh = jobs.landed_warehouse(spark, sf001, "test-restore")
     wh.restore(days[2])
     ref = jobs.landed_warehouse(spark, sf001, "test-restore-ref")
