@@ -394,3 +394,91 @@ WITH {FINAL_LAYER}
 SELECT sales_transaction_id, product_id, sales_representative_id, sales_transaction_date, sales_year, sales_month,
        revenue_per_sales, part_created
 FROM final_sales"""
+
+_PRODUCT_DAYS = """
+pd AS (
+  SELECT COALESCE(ds.product_id, da.product_id) AS product_id, COALESCE(ds.day, da.day) AS day,
+         COALESCE(ds.revenue, 0.0) AS revenue, COALESCE(da.impressions, 0) AS impressions
+  FROM (SELECT product_id, sales_transaction_date AS day, SUM(CAST(revenue_per_sales AS DOUBLE)) AS revenue
+        FROM final_sales WHERE product_id IS NOT NULL GROUP BY ALL) ds
+  FULL OUTER JOIN (SELECT product_id, CAST(advertisement_timestamp AS DATE) AS day,
+                          SUM(advertisment_impression) AS impressions
+                   FROM final_dsp WHERE product_id IS NOT NULL GROUP BY ALL) da
+    ON ds.product_id = da.product_id AND ds.day = da.day
+)"""
+
+AD_IMPACT_REGRESSION = f"""
+WITH {FINAL_LAYER}, {_PRODUCT_DAYS},
+r AS (SELECT product_id, CAST(impressions AS DOUBLE) AS x, revenue AS y FROM pd
+      WHERE impressions > 0 AND NOT isnan(revenue)),
+m AS (SELECT product_id, COUNT(*) AS days, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+             var_pop(y) AS vy, var_pop(x) AS vx, regr_r2(y, x) AS r2, avg(y) AS my
+      FROM r GROUP BY product_id HAVING COUNT(*) >= 30)
+SELECT product_id, days, CASE WHEN vx > 0 THEN intercept ELSE my END AS intercept,
+       CASE WHEN vx > 0 THEN slope END AS slope,
+       CASE WHEN vy > 0 THEN COALESCE(r2, 0.0) END AS r2
+FROM m"""
+
+REVENUE_TREND_FORECAST = f"""
+WITH {FINAL_LAYER},
+mon AS (SELECT product_id, sales_year, sales_month, SUM(CAST(revenue_per_sales AS DOUBLE)) AS revenue
+        FROM final_sales WHERE product_id IS NOT NULL AND sales_year BETWEEN 2021 AND 2024 GROUP BY ALL),
+prod AS (SELECT product_id FROM mon GROUP BY product_id
+         HAVING COUNT(*) >= 12 AND COUNT(*) FILTER (WHERE isnan(revenue)) = 0),
+grid AS (SELECT p.product_id, i.idx, COALESCE(m.revenue, 0.0) AS y
+         FROM prod p CROSS JOIN range(48) AS i(idx)
+         LEFT JOIN mon m ON m.product_id = p.product_id
+          AND (m.sales_year - 2021) * 12 + m.sales_month - 1 = i.idx),
+fit AS (SELECT product_id, regr_slope(y, idx) AS b, regr_intercept(y, idx) AS a FROM grid GROUP BY product_id)
+SELECT product_id, CAST(2025 AS BIGINT) AS forecast_year, CAST(h.m AS BIGINT) AS forecast_month,
+       a + b * (47 + h.m) AS forecast_revenue, b AS slope
+FROM fit CROSS JOIN (VALUES (1), (2), (3)) AS h(m)"""
+
+DAILY_REVENUE_ANOMALIES = f"""
+WITH {FINAL_LAYER},
+d AS (SELECT product_id, sales_transaction_date AS day, SUM(CAST(revenue_per_sales AS DOUBLE)) AS revenue
+      FROM final_sales WHERE product_id IS NOT NULL AND NOT isnan(revenue_per_sales) GROUP BY ALL),
+f AS (SELECT product_id, min(day) AS first_day FROM d GROUP BY product_id),
+b AS (SELECT d.product_id, d.day, d.revenue,
+             COALESCE((SELECT SUM(p.revenue) FROM d p WHERE p.product_id = d.product_id
+                        AND p.day BETWEEN d.day - 28 AND d.day - 1), 0.0) / 28 AS mean,
+             COALESCE((SELECT SUM(p.revenue * p.revenue) FROM d p WHERE p.product_id = d.product_id
+                        AND p.day BETWEEN d.day - 28 AND d.day - 1), 0.0) / 28 AS msq
+      FROM d JOIN f ON d.product_id = f.product_id WHERE d.day - f.first_day >= 28),
+s AS (SELECT product_id, day, revenue, mean AS baseline_mean, sqrt(greatest(msq - mean * mean, 0.0)) AS baseline_std
+      FROM b)
+SELECT *, (revenue - baseline_mean) / baseline_std AS z FROM s
+WHERE baseline_std > 0 AND abs((revenue - baseline_mean) / baseline_std) > 3"""
+
+DUPLICATE_DELIVERY_REPORT = """
+WITH feeds AS (
+  SELECT 'sales_feed' AS table_name, part_created, transaction_id AS k1, '' AS k2,
+         md5(concat_ws('|', coalesce(transaction_id, '~'), coalesce(product_id, '~'), coalesce(rep_id, '~'),
+                       coalesce(date, '~'), coalesce(CAST(revenue AS VARCHAR), '~'))) AS h,
+         transaction_id IS NOT NULL AS has_key
+  FROM sales_feed
+  UNION ALL
+  SELECT 'dsp_feed', part_created, ad_id, '',
+         md5(concat_ws('|', coalesce(ad_id, '~'), coalesce(brand, '~'), coalesce(product_id, '~'),
+                       coalesce(timestamp, '~'), coalesce(CAST(impressions AS VARCHAR), '~'),
+                       coalesce(CAST(clicks AS VARCHAR), '~'))),
+         ad_id IS NOT NULL
+  FROM dsp_feed
+  UNION ALL
+  SELECT 'crm_feed', part_created, rep_id, start_date,
+         md5(concat_ws('|', coalesce(rep_id, '~'), coalesce(rep_name, '~'), coalesce(team, '~'),
+                       coalesce(region, '~'), coalesce(start_date, '~'), coalesce(end_date, '~'))),
+         rep_id IS NOT NULL AND start_date IS NOT NULL
+  FROM crm_feed
+),
+rows AS (SELECT table_name, part_created, COUNT(*) AS rows, COUNT(DISTINCT h) AS distinct_rows
+         FROM feeds GROUP BY ALL),
+kd AS (SELECT DISTINCT table_name, part_created, k1, k2, h FROM feeds WHERE has_key),
+per AS (SELECT table_name, part_created, k1, k2, COUNT(*) AS versions FROM kd GROUP BY ALL),
+firsts AS (SELECT table_name, k1, k2, min(part_created) AS first_day FROM per GROUP BY ALL),
+ks AS (SELECT p.table_name, p.part_created, COUNT(*) FILTER (WHERE versions >= 2) AS repeated_keys,
+              COUNT(*) FILTER (WHERE p.part_created > f.first_day) AS redelivered_keys
+       FROM per p JOIN firsts f ON p.table_name = f.table_name AND p.k1 = f.k1 AND p.k2 = f.k2 GROUP BY ALL)
+SELECT r.table_name, r.part_created, r.rows, r.rows - r.distinct_rows AS exact_repeats,
+       COALESCE(ks.repeated_keys, 0) AS repeated_keys, COALESCE(ks.redelivered_keys, 0) AS redelivered_keys
+FROM rows r LEFT JOIN ks ON r.table_name = ks.table_name AND r.part_created = ks.part_created"""

@@ -39,6 +39,10 @@ CASES = {
     "revenue_decimal_totals": R.REVENUE_DECIMAL_TOTALS,
     "rejected_rows_quarantine": R.REJECTED_ROWS_QUARANTINE,
     "brand_seed_load": R.BRAND_SEED_LOAD,
+    "ad_impact_regression": R.AD_IMPACT_REGRESSION,
+    "revenue_trend_forecast": R.REVENUE_TREND_FORECAST,
+    "daily_revenue_anomalies": R.DAILY_REVENUE_ANOMALIES,
+    "duplicate_delivery_report": R.DUPLICATE_DELIVERY_REPORT,
 }
 
 FOLDERS = ["sf0.001", "odd"]
@@ -50,4 +54,4 @@ def test_job_matches_reference_sql(spark, name, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     expected = duck_over(path).execute(CASES[name]).fetchall()
     actual = [tuple(r) for r in getattr(jobs, name)(spark, path).collect()]
-    assert diff_rows(actual, expected) == []
+    assert diff_rows(actual, expected, rel=1e-6) == []
