@@ -482,3 +482,33 @@ ks AS (SELECT p.table_name, p.part_created, COUNT(*) FILTER (WHERE versions >= 2
 SELECT r.table_name, r.part_created, r.rows, r.rows - r.distinct_rows AS exact_repeats,
        COALESCE(ks.repeated_keys, 0) AS repeated_keys, COALESCE(ks.redelivered_keys, 0) AS redelivered_keys
 FROM rows r LEFT JOIN ks ON r.table_name = ks.table_name AND r.part_created = ks.part_created"""
+
+FINAL_DSP_COLUMNS = f"""
+WITH {FINAL_LAYER}
+SELECT advertisement_id, brand, product_id, advertisement_timestamp, advertisment_impression, user_clicks_on_ad,
+       click_through_rate, part_created
+FROM final_dsp"""
+
+FINAL_REPS_COLUMNS = f"""
+WITH {FINAL_LAYER}
+SELECT * FROM final_reps"""
+
+STAGING_SALES_COLUMNS = f"""
+WITH {FINAL_LAYER}
+SELECT sales_transaction_id, product_id, sales_representative_id, sales_transaction_date, revenue_per_sales,
+       part_created
+FROM s_staged"""
+
+DAILY_FINAL_SALES_COLUMNS = f"""
+WITH per_day AS (
+  SELECT *, {_date('date')} AS d,
+         CASE WHEN isnan(revenue) OR isinf(revenue) THEN CAST(revenue AS FLOAT) ELSE TRY_CAST(revenue AS FLOAT) END AS r
+  FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id, part_created ORDER BY product_id DESC NULLS LAST,
+          rep_id DESC NULLS LAST, date DESC NULLS LAST, revenue DESC NULLS LAST) AS rn FROM sales_feed) WHERE rn = 1
+),
+valid AS (SELECT * FROM per_day WHERE transaction_id IS NOT NULL AND d IS NOT NULL AND r IS NOT NULL),
+latest AS (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY part_created DESC) AS rn2 FROM valid)
+SELECT transaction_id AS sales_transaction_id, product_id, rep_id AS sales_representative_id,
+       d AS sales_transaction_date, CAST(year(d) AS BIGINT) AS sales_year, CAST(month(d) AS BIGINT) AS sales_month,
+       r AS revenue_per_sales, part_created
+FROM latest WHERE rn2 = 1"""
