@@ -38,18 +38,23 @@ def read_feed_as_landed(spark: SparkSession, folder: str, name: str) -> DataFram
     return with_source_file(read_table(spark, folder, name))
 
 
-def land(df: DataFrame, landing_root: str, feed: str) -> str:
+def land(df: DataFrame, landing_root: str, feed: str, files_per_write: int | None = None) -> str:
     """Write landed rows into one Parquet partition per load day.
 
-    Dynamic partition overwrite replaces only the load days present in `df`,
-    so a same-day rerun replaces that day and leaves the others alone.
-    Each task writes its own files for the days it holds, so landing needs no
-    shuffle and a load day far larger than the others is still split across
-    tasks.  Returns the feed's landing folder.
+    Rows are range-partitioned on (load day, row hash) first: each task then
+    holds a contiguous slice of one or two days and writes one file per day,
+    and a day far larger than the others (the first load) is split over as
+    many tasks as its size calls for.  The hash is computed from the row, so a
+    retried task gets the same rows.  Dynamic partition overwrite replaces only
+    the load days present in `df`, so a same-day rerun replaces that day and
+    leaves the others alone.  Returns the feed's landing folder.
     """
     path = f"{landing_root.rstrip('/')}/{feed}"
+    n = files_per_write or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
     (
-        df.write.mode("overwrite")
+        df.repartitionByRange(n, F.col("part_created"), spread)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("part_created")
         .parquet(path)
