@@ -577,6 +577,18 @@ def data_driven_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return attribute(_final_sales(spark, folder), _final_ads(spark, folder))
 
 
+def ad_efficiency_by_product_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly revenue per product beside its impressions, clicks, revenue per mille and CTR."""
+    return analytics.ad_efficiency_by_product_year(_final_sales(spark, folder), _final_ads(spark, folder))
+
+
+def team_revenue_yoy(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly revenue per team of the stint in force on the sale date, with growth."""
+    return analytics.team_revenue_yoy(
+        reports.sales_stint_in_force(_final_sales(spark, folder), _final_stints(spark, folder))
+    )
+
+
 def _with_session_settings(job):
     """Apply the session settings the jobs rely on before a job plans its query."""
 

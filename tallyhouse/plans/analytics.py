@@ -550,3 +550,47 @@ def key_counts(df: DataFrame, keys: list[str]) -> DataFrame:
         F.count_distinct(F.when(nonnull, key)).alias("distinct_keys"),
     )
 
+
+
+# ---------------------------------------------------------------- added analytics
+
+
+def ad_efficiency_by_product_year(sales: DataFrame, ads: DataFrame) -> DataFrame:
+    """Per product and calendar year: revenue beside the year's impressions and
+    clicks, revenue per thousand impressions and CTR (NULL products left out).
+
+    Both sides are aggregated to (product, year) before the full outer join,
+    so the join runs over two small tables.
+    """
+    rev = sales.where(F.col("product_id").isNotNull()).groupBy(
+        "product_id", F.col("sales_year").alias("year")
+    ).agg(F.sum(_rev()).alias("revenue"), F.count(F.lit(1)).alias("sales"))
+    exp = ads.where(F.col("product_id").isNotNull()).groupBy(
+        "product_id", F.year("advertisement_timestamp").cast("long").alias("year")
+    ).agg(
+        F.sum(F.col("advertisment_impression").cast("long")).alias("impressions"),
+        F.sum(F.col("user_clicks_on_ad").cast("long")).alias("clicks"),
+    )
+    j = rev.join(exp, ["product_id", "year"], "full_outer")
+    impressions = F.coalesce("impressions", F.lit(0)).cast("long")
+    clicks = F.coalesce("clicks", F.lit(0)).cast("long")
+    revenue = F.coalesce("revenue", F.lit(0.0))
+    return j.select(
+        "product_id",
+        F.col("year").alias("sales_year"),
+        revenue.alias("revenue"),
+        F.coalesce("sales", F.lit(0)).cast("long").alias("sales"),
+        impressions.alias("impressions"),
+        clicks.alias("clicks"),
+        F.when(impressions > 0, revenue * 1000 / impressions).alias("revenue_per_mille"),
+        click_through_rate(clicks, impressions).alias("click_through_rate"),
+    )
+
+
+def team_revenue_yoy(sales_in_force: DataFrame) -> DataFrame:
+    """Yearly revenue per team of the stint in force on each sale's date, with
+    the previous year's total and growth (no stint in force: NULL team)."""
+    from tallyhouse.plans.reports import yearly_growth
+
+    with_year = sales_in_force.withColumn("sales_year", F.year("sales_transaction_date").cast("long"))
+    return yearly_growth(with_year, "sales_representative_team", "total_revenue", "prev_year_revenue")

@@ -512,3 +512,29 @@ SELECT transaction_id AS sales_transaction_id, product_id, rep_id AS sales_repre
        d AS sales_transaction_date, CAST(year(d) AS BIGINT) AS sales_year, CAST(month(d) AS BIGINT) AS sales_month,
        r AS revenue_per_sales, part_created
 FROM latest WHERE rn2 = 1"""
+
+AD_EFFICIENCY_BY_PRODUCT_YEAR = f"""
+WITH {FINAL_LAYER},
+r AS (SELECT product_id, sales_year AS y, SUM(CAST(revenue_per_sales AS DOUBLE)) AS revenue, COUNT(*) AS sales
+      FROM final_sales WHERE product_id IS NOT NULL GROUP BY ALL),
+e AS (SELECT product_id, CAST(year(advertisement_timestamp) AS BIGINT) AS y,
+             CAST(SUM(advertisment_impression) AS BIGINT) AS impressions, CAST(SUM(user_clicks_on_ad) AS BIGINT) AS clicks
+      FROM final_dsp WHERE product_id IS NOT NULL GROUP BY ALL),
+j AS (SELECT COALESCE(r.product_id, e.product_id) AS product_id, COALESCE(r.y, e.y) AS sales_year,
+             COALESCE(r.revenue, 0.0) AS revenue, COALESCE(r.sales, 0) AS sales,
+             COALESCE(e.impressions, 0) AS impressions, COALESCE(e.clicks, 0) AS clicks
+      FROM r FULL OUTER JOIN e ON r.product_id = e.product_id AND r.y = e.y)
+SELECT product_id, sales_year, revenue, sales, impressions, clicks,
+       CASE WHEN impressions > 0 THEN revenue * 1000 / impressions END AS revenue_per_mille,
+       COALESCE(CAST(clicks AS DOUBLE) / NULLIF(impressions, 0), 0.0) AS click_through_rate
+FROM j"""
+
+TEAM_REVENUE_YOY = f"""
+WITH {FINAL_LAYER}, {_IN_FORCE},
+y AS (SELECT i.sales_representative_team, CAST(year(s.sales_transaction_date) AS BIGINT) AS sales_year,
+             SUM(CAST(s.revenue_per_sales AS DOUBLE)) AS t
+      FROM final_sales s LEFT JOIN in_force i ON s.sales_transaction_id = i.f_id GROUP BY ALL),
+p AS (SELECT *, lag(t) OVER (PARTITION BY sales_representative_team ORDER BY sales_year) AS pv FROM y)
+SELECT sales_representative_team, sales_year, t AS total_revenue, pv AS prev_year_revenue,
+       {_growth('t', 'pv')} AS yoy_growth_percentage
+FROM p"""

@@ -43,6 +43,8 @@ CASES = {
     "revenue_trend_forecast": R.REVENUE_TREND_FORECAST,
     "daily_revenue_anomalies": R.DAILY_REVENUE_ANOMALIES,
     "duplicate_delivery_report": R.DUPLICATE_DELIVERY_REPORT,
+    "ad_efficiency_by_product_year": R.AD_EFFICIENCY_BY_PRODUCT_YEAR,
+    "team_revenue_yoy": R.TEAM_REVENUE_YOY,
 }
 
 FOLDERS = ["sf0.001", "odd"]
