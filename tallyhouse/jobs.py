@@ -315,11 +315,18 @@ def quality_check_report(spark: SparkSession, folder: str) -> DataFrame:
 def daily_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
     """Final sales after one scheduled run per load day.
 
-    Computed as the state those runs produce, in one plan over the whole
-    delivery history (`tallyhouse.plans.replay`); `Warehouse.run_days` runs the
-    same schedule run by run against stored tables.
+    The landed feeds are loaded into a new warehouse with the tables those
+    runs leave behind - raw and staging with one folder per run, final tables
+    and reports as of the last run - computed in one plan per table over the
+    whole delivery history (`Warehouse.restore`, `tallyhouse.plans.replay`).
+    `Warehouse.run_days` runs the same schedule run by run; tests check both
+    agree.  Returns final sales read back from the warehouse.
     """
-    return daily_final_sales(spark, folder)
+    wh = landed_warehouse(spark, folder, "daily")
+    days = wh.landed_days()
+    if days:
+        wh.restore(days[-1])
+    return wh.final(WAREHOUSE_FEEDS["sales"])
 
 
 def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:

@@ -418,7 +418,8 @@ class Warehouse:
             tables.append_runs(self.spark, raw.select("*", run), self.path("raw", f.raw))
             staged = staged_fns[f.name](landed)
             tables.append_runs(self.spark, staged.select("*", run), self.path("staging", f.staging))
-            tables.replace_table(self.spark, final_fns[f.name](staged), self.path("final", f.final), tag)
+            # the final state is built from the staging table just written, not recomputed
+            tables.replace_table(self.spark, final_fns[f.name](self.staging(f)), self.path("final", f.final), tag)
         for name, df in self._report_frames().items():
             tables.replace_table(self.spark, df, self.path("analytics", name), tag)
 

@@ -69,7 +69,12 @@ def append_runs(spark: SparkSession, df: DataFrame, path: str) -> int:
     folder; each folder is then published on its own, skipping runs the table
     already holds.  Returns the number of runs published."""
     pending = f"{path.rstrip('/')}/_pending-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").partitionBy(RUN_COLUMN).parquet(pending)
+    # contiguous slices of one or two runs per task: few files per run, and a
+    # run much larger than the others is split by the row hash
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    df.repartitionByRange(n, F.col(RUN_COLUMN), spread).write.mode("errorifexists").partitionBy(
+        RUN_COLUMN).parquet(pending)
     fs, _ = _fs(spark, path)
     have = set(_children(spark, path))
     published = 0
