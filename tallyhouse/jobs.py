@@ -16,11 +16,19 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans import analytics, build, layers, replay, reports
+from tallyhouse.plans import analytics, attribution_model, build, layers, replay, reports
 from tallyhouse.plans.warehouse import FEEDS as WAREHOUSE_FEEDS
-from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.plans.warehouse import RunStopped, Warehouse
 from tallyhouse.session import configure, fresh_folder
-from tallyhouse.sources import delivery, feeds
+from tallyhouse.sources import delivery, feeds, tables
+from tallyhouse.streaming.attribution import run_pairs
+from tallyhouse.streaming.feeds import (
+    TOTALS_SCHEMA,
+    delivered_schema,
+    ingest_raw,
+    maintain_ad_totals,
+    upsert_final_sales,
+)
 
 
 def _final(spark: SparkSession, folder: str) -> build.FinalTables:
@@ -60,8 +68,11 @@ def ad_impact_on_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ad_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The attribution report, also exposed as the session view `sales_attribution` (computed on read)."""
     t = _final(spark, folder)
-    return reports.sales_attribution(t.sales, t.ads, t.stints)
+    view = reports.sales_attribution(t.sales, t.ads, t.stints)
+    view.createOrReplaceTempView("sales_attribution")
+    return view
 
 
 def attribution_per_sale_ranks(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,7 +210,11 @@ def _staged(spark: SparkSession, folder: str):
 
 
 def rejected_rows_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.rejected_rows(*_staged(spark, folder))
+    """Staged rows the final layer drops, written to a quarantine table and read back."""
+    path = f"{fresh_folder(spark, 'quarantine')}/rejected_rows"
+    tables.replace_table(spark, analytics.rejected_rows(*_staged(spark, folder)), path,
+                         tables.version_tag(layers.DEFAULT_RUN_TS))
+    return tables.read_current(spark, path, analytics.REJECTED_SCHEMA)
 
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,9 +254,12 @@ def landed_warehouse(spark: SparkSession, folder: str, purpose: str) -> Warehous
 
 
 def _raw_load(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """Land the feed, run the first raw load (partitions newer than the mark: all)
+    and check the audit columns; returns the appended rows read back."""
     wh = landed_warehouse(spark, folder, f"raw-{feed}")
     f = WAREHOUSE_FEEDS[feed]
     wh.load_raw(f, layers.DEFAULT_RUN_TS)
+    wh.check_and_record(f.raw, layers.DEFAULT_RUN_TS)
     return wh.raw(f)
 
 
@@ -266,6 +284,7 @@ def _through(spark: SparkSession, folder: str, feed: str, final: bool) -> DataFr
     if not final:
         return wh.staging(f)
     wh.finalize(f, layers.DEFAULT_RUN_TS)
+    wh.check_and_record(f.final, layers.DEFAULT_RUN_TS)
     return wh.final(f)
 
 
@@ -297,6 +316,7 @@ def brand_seed_load(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the product-to-brand lookup in the `reference_data` namespace and read it back."""
     wh = Warehouse(spark, fresh_folder(spark, "seed"))
     wh.load_brand_mapping(feeds.read_table(spark, folder, feeds.BRAND_SEED), layers.DEFAULT_RUN_TS)
+    wh.check_and_record("product_brand_mapping", layers.DEFAULT_RUN_TS)
     return wh.brand_mapping()
 
 
@@ -309,7 +329,7 @@ def quality_check_report(spark: SparkSession, folder: str) -> DataFrame:
     """All 79 declared checks on a full build (every table built, none skipped)."""
     wh = landed_warehouse(spark, folder, "checks")
     wh.load_brand_mapping(feeds.read_table(spark, folder, feeds.BRAND_SEED), layers.DEFAULT_RUN_TS)
-    return full_build(wh).check_all()
+    return wh.record_report(full_build(wh).check_all(), layers.DEFAULT_RUN_TS)
 
 
 def daily_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,8 +356,6 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     The warehouse is first brought to the state after the previous load day.
     Every restart must neither repeat nor lose a batch.
     """
-    from tallyhouse.plans.warehouse import RunStopped
-
     wh = landed_warehouse(spark, folder, "resume")
     days = wh.landed_days()
     if len(days) > 1:
@@ -519,8 +537,6 @@ def _two_deliveries(spark: SparkSession, folder: str, root: str, feed_names: lis
 def streaming_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the landing zone as file streams into the three raw tables; a restart
     from the checkpoint picks up only files it has not seen.  Returns raw sales."""
-    from tallyhouse.streaming.feeds import ingest_raw
-
     root = fresh_folder(spark, "stream-ingest")
     landing = f"{root}/landing"
     names = [f.landing for f in WAREHOUSE_FEEDS.values()]
@@ -533,8 +549,6 @@ def streaming_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_sales_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Final sales kept current by a stream of sales deliveries, upserting each micro-batch."""
-    from tallyhouse.streaming.feeds import upsert_final_sales
-
     root = fresh_folder(spark, "stream-sales")
     landing = f"{root}/landing"
     sales = WAREHOUSE_FEEDS["sales"]
@@ -545,9 +559,6 @@ def streaming_sales_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_daily_ad_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Impression and click totals per product and ad day, maintained from the ad stream."""
-    from tallyhouse.sources import tables
-    from tallyhouse.streaming.feeds import TOTALS_SCHEMA, maintain_ad_totals
-
     root = fresh_folder(spark, "stream-ads")
     landing = f"{root}/landing"
     ads = WAREHOUSE_FEEDS["ads"]
@@ -559,29 +570,19 @@ def streaming_daily_ad_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_attribution_join(spark: SparkSession, folder: str) -> DataFrame:
     """Attribution pairs emitted by a stream-stream join of the sale and ad feeds."""
-    from tallyhouse.plans.warehouse import RAW_SCHEMAS
-    from tallyhouse.streaming.attribution import run_pairs
-
     root = fresh_folder(spark, "stream-pairs")
     landing = f"{root}/landing"
     sales, ads = WAREHOUSE_FEEDS["sales"], WAREHOUSE_FEEDS["ads"]
 
-    def delivered(feed):
-        from pyspark.sql.types import StructType
-
-        return StructType([f for f in RAW_SCHEMAS[feed.name].fields if f.name in feed.delivered + ["part_created"]])
-
     for _ in _two_deliveries(spark, folder, landing, [sales.landing, ads.landing], AS_OF_DAY):
-        run_pairs(spark, f"{landing}/{sales.landing}", f"{landing}/{ads.landing}", delivered(sales),
-                  delivered(ads), f"{root}/pairs", f"{root}/checkpoints/pairs")
+        run_pairs(spark, f"{landing}/{sales.landing}", f"{landing}/{ads.landing}", delivered_schema(sales),
+                  delivered_schema(ads), f"{root}/pairs", f"{root}/checkpoints/pairs")
     return spark.read.parquet(f"{root}/pairs")
 
 
 def data_driven_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per ad credited by a lag-response model fitted to daily revenue."""
-    from tallyhouse.plans.attribution_model import data_driven_attribution as attribute
-
-    return attribute(_final_sales(spark, folder), _final_ads(spark, folder))
+    return attribution_model.data_driven_attribution(_final_sales(spark, folder), _final_ads(spark, folder))
 
 
 def ad_efficiency_by_product_year(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tallyhouse.functions.columns import click_through_rate, try_date
 from tallyhouse.operators.joins import broadcast_if_small, lookback_join
@@ -18,6 +19,9 @@ from tallyhouse.plans.reports import LOOKBACK_DAYS, daily_ad_totals, lookback_pa
 
 WHITESPACE_ONLY = r"(?U)^\s*$"
 
+REJECTED_SCHEMA = StructType([StructField("feed", StringType()), StructField("record_id", StringType()),
+                              StructField("part_created", DateType()), StructField("reason", StringType())])
+
 
 def strip_ws(c: Column) -> Column:
     """Remove outer (Unicode) white space."""
@@ -590,7 +594,5 @@ def ad_efficiency_by_product_year(sales: DataFrame, ads: DataFrame) -> DataFrame
 def team_revenue_yoy(sales_in_force: DataFrame) -> DataFrame:
     """Yearly revenue per team of the stint in force on each sale's date, with
     the previous year's total and growth (no stint in force: NULL team)."""
-    from tallyhouse.plans.reports import yearly_growth
-
     with_year = sales_in_force.withColumn("sales_year", F.year("sales_transaction_date").cast("long"))
     return yearly_growth(with_year, "sales_representative_team", "total_revenue", "prev_year_revenue")

@@ -38,7 +38,7 @@ from pyspark.sql.types import (
 
 from tallyhouse.operators import quality
 from tallyhouse.operators.keyed import high_water_mark, instant_mark, newer_than, newer_than_instant
-from tallyhouse.plans import layers, reports
+from tallyhouse.plans import layers, replay, reports
 from tallyhouse.sources import feeds, tables
 
 
@@ -111,6 +111,7 @@ REPORT_SCHEMAS = {
         "impressions_on_sales_day bigint"),
 }
 SEED_SCHEMA = _schema("product_id string, brand string")
+QUALITY_SCHEMA = _schema("table_name string, column_name string, check_name string, failures bigint, passed boolean")
 
 
 @dataclass(frozen=True)
@@ -365,7 +366,8 @@ class Warehouse:
             if failed:
                 failed_tables.add(name)
             summary.append((name, "built", df.count(), failed))
-        self.check_report = self.spark.createDataFrame(reports_out, quality.REPORT_SCHEMA)
+        self.check_report = self.record_report(
+            self.spark.createDataFrame(reports_out, quality.REPORT_SCHEMA), instant)
         return self.spark.createDataFrame(summary, "table_name string, status string, row_count bigint, "
                                                    "failed_checks bigint")
 
@@ -404,8 +406,6 @@ class Warehouse:
         """Write the tables the scheduled runs up to `up_to` would hold, in one job per
         table, from the landing zone (see `tallyhouse.plans.replay`).  Used to bring a
         new warehouse to a given day without replaying each run."""
-        from tallyhouse.plans import replay
-
         staged_fns = {"sales": replay.staged_sales_history, "ads": replay.staged_ads_history,
                       "reps": replay.staged_stints_history}
         final_fns = {"sales": replay.final_sales_state, "ads": replay.final_ads_state,
@@ -423,6 +423,19 @@ class Warehouse:
         for name, df in self._report_frames().items():
             tables.replace_table(self.spark, df, self.path("analytics", name), tag)
 
+    def check_and_record(self, name: str, instant: dt.datetime) -> DataFrame:
+        """Run a table's declared checks and keep the report under `quality/<table>`."""
+        report = quality.run_checks(self.spark, self.table(name, for_checks=True), quality.DECLARED[name])
+        path = self.path("quality", name)
+        tables.replace_once(self.spark, report, path, tables.version_tag(instant))
+        return tables.read_current(self.spark, path, QUALITY_SCHEMA)
+
+    def record_report(self, report: DataFrame, instant: dt.datetime) -> DataFrame:
+        """Keep a whole-warehouse check report for the run at `instant`."""
+        path = self.path("quality", "all_checks")
+        tables.replace_once(self.spark, report, path, tables.version_tag(instant))
+        return tables.read_current(self.spark, path, QUALITY_SCHEMA)
+
     def check_all(self) -> DataFrame:
         """Run every declared check on the current tables."""
         out = None
