@@ -79,15 +79,24 @@ def ranks_by_group(
         F.col(g).eqNullSafe(F.col("__g2")) & (F.col("__tnull") == F.col("__tnull2")) & (F.col("__b") == F.col("__b2"))
     )
     ranked = counts.join(totals, on_bucket).select(
-        g, t, d,
+        F.xxhash64(g, t, d).alias("__rh"), g, t, d,
         (F.col("__off_asc") + F.col("__pos_asc") + 1).cast("long").alias(asc_name),
         (F.col("__off_desc") + F.col("__pos_desc") + 1).cast("long").alias(desc_name),
     )
     ranked = broadcast_if_small(ranked)
-    cond = (
-        F.col(group).eqNullSafe(F.col(g)) & F.col(lead).eqNullSafe(F.col(t)) & (F.col(follow) == F.col(d))
+    # Join on one 64-bit hash of the order values: one cheap key to shuffle and
+    # sort.  The exact NULL-safe comparison is a residual filter, so a hash
+    # collision can never pair the wrong rows.
+    same = (
+        _same(F.col(group), F.col(g)) & _same(F.col(lead), F.col(t)) & _same(F.col(follow), F.col(d))
     )
-    return df.join(ranked, cond, "inner").drop(g, t, d)
+    keyed = df.withColumn("__h", F.xxhash64(F.col(group), F.col(lead), F.col(follow)))
+    return keyed.join(ranked, (F.col("__h") == F.col("__rh")) & same, "inner").drop("__h", "__rh", g, t, d)
+
+
+def _same(a: Column, b: Column) -> Column:
+    """NULL-safe equality written so the planner keeps it out of the join keys."""
+    return F.coalesce(a == b, a.isNull() & b.isNull())
 
 
 def ranks_by_group_plain(
@@ -99,4 +108,3 @@ def ranks_by_group_plain(
     return df.withColumn(asc_name, F.rank().over(w_asc).cast("long")).withColumn(
         desc_name, F.rank().over(w_desc).cast("long")
     )
-
