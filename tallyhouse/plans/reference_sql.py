@@ -538,3 +538,43 @@ p AS (SELECT *, lag(t) OVER (PARTITION BY sales_representative_team ORDER BY sal
 SELECT sales_representative_team, sales_year, t AS total_revenue, pv AS prev_year_revenue,
        {_growth('t', 'pv')} AS yoy_growth_percentage
 FROM p"""
+
+SALES_REVISION_HISTORY = f"""
+WITH sd AS (
+  SELECT transaction_id AS sales_transaction_id, product_id, rep_id AS sales_representative_id,
+         {_date('date')} AS sales_transaction_date,
+         CASE WHEN isnan(revenue) OR isinf(revenue) THEN CAST(revenue AS FLOAT) ELSE TRY_CAST(revenue AS FLOAT) END
+           AS revenue_per_sales,
+         part_created
+  FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id, part_created ORDER BY product_id DESC NULLS LAST,
+          rep_id DESC NULLS LAST, date DESC NULLS LAST, revenue DESC NULLS LAST) AS rn FROM sales_feed) WHERE rn = 1
+)
+SELECT sales_transaction_id, COUNT(*) AS versions, min(part_created) AS first_load, max(part_created) AS last_load,
+       arg_min_null(revenue_per_sales, part_created) AS first_revenue,
+       arg_max_null(revenue_per_sales, part_created) AS last_revenue,
+       concat_ws(',',
+         CASE WHEN COUNT(DISTINCT COALESCE(product_id, '~null~')) > 1 THEN 'product_id' END,
+         CASE WHEN COUNT(DISTINCT COALESCE(sales_representative_id, '~null~')) > 1 THEN 'sales_representative_id' END,
+         CASE WHEN COUNT(DISTINCT COALESCE(CAST(sales_transaction_date AS VARCHAR), '~null~')) > 1
+              THEN 'sales_transaction_date' END,
+         CASE WHEN COUNT(DISTINCT COALESCE(CAST(revenue_per_sales AS VARCHAR), '~null~')) > 1
+              THEN 'revenue_per_sales' END) AS changed_fields
+FROM sd WHERE sales_transaction_id IS NOT NULL GROUP BY sales_transaction_id HAVING COUNT(*) >= 2"""
+
+LAYER_RECONCILIATION = f"""
+WITH {FINAL_LAYER}
+SELECT 'sales' AS feed, 'raw' AS layer, COUNT(*) AS row_count, COUNT(DISTINCT transaction_id) AS distinct_keys
+FROM sales_feed
+UNION ALL SELECT 'sales', 'staging', COUNT(*), COUNT(DISTINCT sales_transaction_id) FROM s_staged
+UNION ALL SELECT 'sales', 'final', COUNT(*), COUNT(DISTINCT sales_transaction_id) FROM final_sales
+UNION ALL SELECT 'ads', 'raw', COUNT(*), COUNT(DISTINCT ad_id) FROM dsp_feed
+UNION ALL SELECT 'ads', 'staging', COUNT(*), COUNT(DISTINCT advertisement_id) FROM a_staged
+UNION ALL SELECT 'ads', 'final', COUNT(*), COUNT(DISTINCT advertisement_id) FROM final_dsp
+UNION ALL SELECT 'reps', 'raw', COUNT(*),
+  COUNT(DISTINCT (rep_id, start_date)) FILTER (WHERE rep_id IS NOT NULL AND start_date IS NOT NULL) FROM crm_feed
+UNION ALL SELECT 'reps', 'staging', COUNT(*),
+  COUNT(DISTINCT (sales_representative_id, sales_rep_start_date))
+    FILTER (WHERE sales_representative_id IS NOT NULL AND sales_rep_start_date IS NOT NULL) FROM r_staged
+UNION ALL SELECT 'reps', 'final', COUNT(*),
+  COUNT(DISTINCT (sales_representative_id, sales_rep_start_date))
+    FILTER (WHERE sales_representative_id IS NOT NULL) FROM final_reps"""

@@ -45,6 +45,8 @@ CASES = {
     "duplicate_delivery_report": R.DUPLICATE_DELIVERY_REPORT,
     "ad_efficiency_by_product_year": R.AD_EFFICIENCY_BY_PRODUCT_YEAR,
     "team_revenue_yoy": R.TEAM_REVENUE_YOY,
+    "sales_revision_history": R.SALES_REVISION_HISTORY,
+    "layer_reconciliation": R.LAYER_RECONCILIATION,
 }
 
 FOLDERS = ["sf0.001", "odd"]
