@@ -578,3 +578,23 @@ UNION ALL SELECT 'reps', 'staging', COUNT(*),
 UNION ALL SELECT 'reps', 'final', COUNT(*),
   COUNT(DISTINCT (sales_representative_id, sales_rep_start_date))
     FILTER (WHERE sales_representative_id IS NOT NULL) FROM final_reps"""
+
+INCREMENTAL_VS_REBUILD_DIFF = f"""
+WITH {FINAL_LAYER},
+per_day AS (
+  SELECT *, {_date('date')} AS d,
+         CASE WHEN isnan(revenue) OR isinf(revenue) THEN CAST(revenue AS FLOAT) ELSE TRY_CAST(revenue AS FLOAT) END AS r
+  FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id, part_created ORDER BY product_id DESC NULLS LAST,
+          rep_id DESC NULLS LAST, date DESC NULLS LAST, revenue DESC NULLS LAST) AS rn FROM sales_feed) WHERE rn = 1
+),
+inc AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY part_created DESC) AS rn2
+                       FROM per_day WHERE transaction_id IS NOT NULL AND d IS NOT NULL AND r IS NOT NULL)
+        WHERE rn2 = 1)
+SELECT COALESCE(i.transaction_id, f.sales_transaction_id) AS sales_transaction_id,
+       i.transaction_id IS NOT NULL AS in_incremental, f.sales_transaction_id IS NOT NULL AS in_rebuild,
+       i.d AS incremental_date, f.sales_transaction_date AS rebuild_date,
+       i.r AS incremental_revenue, f.revenue_per_sales AS rebuild_revenue
+FROM inc i FULL OUTER JOIN final_sales f ON i.transaction_id = f.sales_transaction_id
+WHERE i.transaction_id IS NULL OR f.sales_transaction_id IS NULL
+   OR i.product_id IS DISTINCT FROM f.product_id OR i.rep_id IS DISTINCT FROM f.sales_representative_id
+   OR i.d IS DISTINCT FROM f.sales_transaction_date OR i.r IS DISTINCT FROM f.revenue_per_sales"""

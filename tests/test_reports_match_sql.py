@@ -47,6 +47,7 @@ CASES = {
     "team_revenue_yoy": R.TEAM_REVENUE_YOY,
     "sales_revision_history": R.SALES_REVISION_HISTORY,
     "layer_reconciliation": R.LAYER_RECONCILIATION,
+    "incremental_vs_rebuild_diff": R.INCREMENTAL_VS_REBUILD_DIFF,
 }
 
 FOLDERS = ["sf0.001", "odd"]
