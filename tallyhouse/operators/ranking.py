@@ -13,7 +13,8 @@ strictly before the row:
    groups x days, never over rows;
 3. inside a bucket a running sum over the distinct combinations gives the
    position; offset + position is the rank;
-4. the ranks are joined back to the rows on (group, order values), NULL-safe.
+4. the ranks are joined back to the rows on a 64-bit hash of (group, order
+   values), with the exact NULL-safe comparison as a residual check.
 """
 
 from __future__ import annotations
