@@ -21,10 +21,16 @@ def estimated_bytes(df: DataFrame) -> int:
 def broadcast_if_small(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Mark `df` for broadcast when its estimated size is within `limit`.
 
-    Beyond the limit the plan is left alone and Spark shuffles both sides
-    (sort-merge join, with AQE splitting skewed partitions).
+    Beyond the limit, or when no estimate is available, the plan is left
+    alone: Spark shuffles both sides (sort-merge join, with AQE splitting
+    skewed partitions) unless AQE measures the finished shuffle of a side
+    below its own broadcast bound.
     """
-    return F.broadcast(df) if estimated_bytes(df) <= limit else df
+    try:
+        size = estimated_bytes(df)
+    except Exception:  # no plan statistics available: let Spark decide at run time
+        return df
+    return F.broadcast(df) if size <= limit else df
 
 
 def lookback_join(
