@@ -38,6 +38,7 @@ def ranks_by_group(
     asc_name: str,
     desc_name: str,
     weight: str | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add two gap ranks per `group`:
 
@@ -47,11 +48,17 @@ def ranks_by_group(
     NULL groups form one group.  `follow` must be non-NULL.  Equal order values
     share a rank.  Results equal Spark's `rank()` over the same window.  With
     `weight`, each row stands for that many rows (copies made later, e.g. by a
-    fan-out join), so ranks can be computed before the copies exist.
+    fan-out join), so ranks can be computed before the copies exist.  With
+    `counts` - rows (group, lead, follow, n) giving how many rows of `df`
+    carry each combination - step 1 is taken from there instead of from `df`.
     """
     g, t, d = "__g", "__t", "__d"
-    n = F.sum(F.col(weight)).cast("long") if weight else F.count(F.lit(1))
-    counts = df.groupBy(F.col(group).alias(g), F.col(lead).alias(t), F.col(follow).alias(d)).agg(n.alias("__n"))
+    if counts is None:
+        n = F.sum(F.col(weight)).cast("long") if weight else F.count(F.lit(1))
+        counts = df.groupBy(F.col(group).alias(g), F.col(lead).alias(t), F.col(follow).alias(d)).agg(n.alias("__n"))
+    else:
+        counts = counts.select(F.col(group).alias(g), F.col(lead).alias(t), F.col(follow).alias(d),
+                               F.col("n").cast("long").alias("__n"))
     # bucket: NULL lead values sort last in both directions and are then
     # ordered by `follow`, so their bucket follows `follow`'s day.
     counts = counts.withColumn("__tnull", F.col(t).isNull()).withColumn(

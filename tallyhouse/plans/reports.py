@@ -157,6 +157,26 @@ def lookback_pairs(sales: DataFrame, ads: DataFrame, days: int = LOOKBACK_DAYS,
     )
 
 
+def pair_counts(sales: DataFrame, ads: DataFrame, weight: str | None = None, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """How many attribution rows carry each (product, ad time, sale day).
+
+    Whether an ad time qualifies for a sale depends only on the product, the
+    ad time and the sale day, so the count is (weighted sales of the product
+    that day) x (ads of the product at that time), or the weighted sales alone
+    for days without a qualifying ad (ad time NULL).  It is computed from two
+    aggregated tables and one lookback join between them, never from the
+    sale x ad pairs themselves.
+    """
+    w = F.sum(F.col(weight)).cast("long") if weight else F.count(F.lit(1))
+    day_sales = sales.groupBy("product_id", "sales_transaction_date").agg(w.alias("__w"))
+    ad_times = ads.where(F.col("advertisement_timestamp").isNotNull()).groupBy(
+        "product_id", "advertisement_timestamp").agg(F.count(F.lit(1)).alias("__a"))
+    joined = lookback_join(day_sales, ad_times, "sales_transaction_date", "advertisement_timestamp",
+                           ["product_id"], days=days, how="left")
+    return joined.select("product_id", "advertisement_timestamp", "sales_transaction_date",
+                         (F.col("__w") * F.coalesce(F.col("__a"), F.lit(1))).alias("n"))
+
+
 def _attribution_columns(df: DataFrame) -> DataFrame:
     return df.select(
         "sales_transaction_id",
@@ -191,13 +211,14 @@ def sales_attribution(
     pairs = lookback_pairs(sales, ads, days)
     if with_ranks:
         copies = broadcast_if_small(stint_counts(stints))
-        weighted = pairs.join(copies, "sales_representative_id", "left").withColumn(
+        weighted = sales.join(copies, "sales_representative_id", "left").withColumn(
             "__copies", F.coalesce(F.col("__copies"), F.lit(1)).cast("long")
         )
+        counts = pair_counts(weighted, ads, "__copies", days)
         pairs = ranks_by_group(
-            weighted, "product_id", "advertisement_timestamp", "sales_transaction_date", "first_touch", "last_touch",
-            weight="__copies",
-        ).drop("__copies")
+            pairs, "product_id", "advertisement_timestamp", "sales_transaction_date", "first_touch", "last_touch",
+            counts=counts,
+        )
     else:
         pairs = pairs.withColumn("first_touch", F.lit(None).cast("long")).withColumn(
             "last_touch", F.lit(None).cast("long"))
@@ -228,7 +249,8 @@ def attribution_stint_in_force(
         {"sales_representative_id": "__stint_rep", "sales_representative_name": "sales_representative_name"},
     ).drop("sales_representative_id").withColumnRenamed("__stint_rep", "sales_representative_id")
     ranked = ranks_by_group(
-        named, "product_id", "advertisement_timestamp", "sales_transaction_date", "first_touch", "last_touch"
+        named, "product_id", "advertisement_timestamp", "sales_transaction_date", "first_touch", "last_touch",
+        counts=pair_counts(sales, ads, days=days),
     )
     return _attribution_columns(ranked)
 
