@@ -22,11 +22,11 @@ def sliding_least(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def sampled_suffixes(texts: list[bytes], length: int, sample: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each text of `length` bytes or more: (place in `texts`, rows of [first, last, key, whole]).
+    """For each text of `length` bytes or more: (place in `texts`, rows of [mark, first, last, key, whole]).
 
     The strings of `length` bytes that start at `first` to `last` all lead to
-    the same sampled suffix: the place within them whose next `sample` bytes
-    have the least hash.  `key` is that hash and `whole` the hash of all bytes
+    the same sampled suffix at `mark`: the place within them whose next `sample`
+    bytes have the least hash.  `key` is that hash and `whole` the hash of all bytes
     they cover.  Equal strings have the same sampled suffix at the same
     distance, whatever stands around them.
     """
@@ -48,7 +48,7 @@ def sampled_suffixes(texts: list[bytes], length: int, sample: int) -> Iterator[t
             last = np.append(first[1:], len(own)) - 1
             chosen = own[first]
             whole = hashes(start + first, start + last + length)
-            yield i, np.stack([first, last, hashes(chosen, chosen + sample).view(np.int64), whole.view(np.int64)])
+            yield i, np.stack([chosen - start, first, last, hashes(chosen, chosen + sample).view(np.int64), whole.view(np.int64)])
 
 
 def cut_text(text: bytes, starts: list, length: int) -> tuple[list[dict], bytes]:
@@ -63,21 +63,77 @@ def cut_text(text: bytes, starts: list, length: int) -> tuple[list[dict], bytes]
     return [{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()], data[~gone[:-1]].tobytes()
 
 
-def repeated_starts(docs: DataFrame, length: int = 400, sample: int = 100) -> DataFrame:
+LEVEL = "mark int, first int, last int, times long, key long, whole long"
+
+
+def strings_in_steps(text: bytes, ranges: list[dict], length: int, step: int) -> np.ndarray:
+    """Each range of starts cut into steps at fixed distances from its mark: rows of [mark, first, last, times, key, whole].
+
+    `key` is the hash of the bytes that all strings of a full step share, `whole` of all bytes the present ones cover.
+    """
+    hashes = SpanHasher(np.frombuffer(text, np.uint8))
+    out = []
+    for r in ranges:
+        far, near = (r["mark"] - r["first"]) // step, (r["mark"] - r["last"]) // step
+        edge = r["mark"] - np.arange(far, near - 1, -1) * step  # the last start of each step
+        first, last = np.maximum(edge - step + 1, r["first"]), np.minimum(edge, r["last"])
+        key, whole = hashes(edge, edge - step + 1 + length), hashes(first, last + length)
+        same = np.ones(len(edge), np.int64)
+        out.append(np.stack([same * r["mark"], first, last, same * r["times"], key.view(np.int64), whole.view(np.int64)]))
+    return np.hstack(out)
+
+
+def resolve(level: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ranges of starts that are repeated as a whole, and one range of each kind that only shares its key with others.
+
+    Ranges that stand for several equal ones (`times`) are known to be repeated and only serve as partners.
+    """
+    twice = level.groupBy("key").agg(F.sum("times").alias("n")).where("n > 1").select("key")
+    shared = stored(level.join(twice, "key"), "shared-ranges")
+    one = F.min(F.struct("doc_id", "print", "mark", "first", "last")).alias("one")
+    kinds = stored(shared.groupBy("key", "whole").agg(F.sum("times").alias("n"), one), "kinds-of-ranges")
+    equal = shared.where("times = 1").join(kinds.where("n > 1").select("key", "whole"), ["key", "whole"])
+    mixed = kinds.groupBy("key").agg(F.count("*").alias("k"), F.min("n").alias("least")).where("k > 1 and least = 1")
+    return equal.select("doc_id", "print", "first", "last"), kinds.join(mixed.select("key"), "key").select("one.*", F.col("n").alias("times"))
+
+
+def maybe_among(docs: DataFrame, wanted: DataFrame, bits: int = 23) -> DataFrame:
+    """`docs` with a column `maybe`: false only where no row of `wanted` has the same `print`.
+
+    A filter of 2**bits bits, in at most 2**(bits - 6) rows, is broadcast, so
+    that texts without a partner are not shuffled.  Its size is fixed: with
+    very many prints it lets more texts pass, which costs time and nothing else.
+    """
+    place = lambda: F.pmod("print", F.lit(1 << bits))
+    word, bit = F.shiftright(place(), 6), (place() % 64).cast("int")
+    filled = wanted.select(word.alias("_word"), F.expr(f"shiftleft(1L, cast(pmod(print, {1 << bits}) % 64 as int))").alias("b"))
+    filled = filled.groupBy("_word").agg(F.bit_or("b").alias("_bits"))
+    marked = docs.withColumn("_word", word).join(F.broadcast(filled), "_word", "left")
+    return marked.withColumn("maybe", F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))).drop("_word", "_bits")
+
+
+def repeated_starts(docs: DataFrame, length: int = 400, sample: int = 100, steps: tuple[int, ...] = (16, 1)) -> DataFrame:
     """(doc_id, print, starts) for documents with repeats; `docs` has (doc_id, print, text).
 
     `starts` lists ranges of the byte places where a string of `length` bytes
     starts that also starts somewhere else.  `print` tells documents with equal
     doc_id apart.
 
-    Suffixes are sampled by content, about one in a hundred, and only these are
-    grouped over the corpus.  What they show is passed on to the suffixes
-    before them: if all bytes around two sampled suffixes agree, so do all
-    strings through them; if only the samples agree, their strings are hashed
-    and compared one by one; a sample without a partner rules out a repeat.
+    Suffixes are sampled by content, about one in 150, and only these are
+    grouped over the corpus.  What they show is induced for the suffixes before
+    them: a sample without a partner rules out a repeat; where all bytes around
+    two samples agree, so do all strings through them.  Where only the samples
+    agree, the strings are cut into finer steps, down to single ones, and the
+    same is asked again of one range of each kind.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    key_type = f"doc_id {kind}, print long"
+    names = ["doc_id", "print", "mark", "first", "last", "times", "key", "whole"]
+
+    def level(batch: pa.RecordBatch, which: list[int], rows: list[np.ndarray]) -> pa.RecordBatch:
+        columns = np.hstack(rows)
+        at = pa.array(np.repeat(which, [x.shape[1] for x in rows]))
+        places = [pa.array(c.astype(np.int32)) for c in columns[:3]]
+        return pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *places, *map(pa.array, columns[3:])], names)
 
     def sample_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,37 +141,27 @@ def repeated_starts(docs: DataFrame, length: int = 400, sample: int = 100) -> Da
             for a, b in slabs(texts):
                 found = list(sampled_suffixes(texts[a:b], length, sample))
                 if found:
-                    which = pa.array(np.repeat([a + i for i, _ in found], [x.shape[1] for _, x in found]))
-                    columns = np.hstack([x for _, x in found])
-                    keys = [batch.column(c).take(which) for c in (0, 1)]
-                    first, last = (pa.array(c.astype(np.int32)) for c in columns[:2])
-                    yield pa.RecordBatch.from_arrays([*keys, first, last, pa.array(columns[2]), pa.array(columns[3])], ["doc_id", "print", "first", "last", "key", "whole"])
-
-    samples = stored(docs.mapInArrow(sample_texts, f"{key_type}, first int, last int, key long, whole long"), "sampled-suffixes")
-    twice = samples.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    shared = stored(samples.join(twice, "key"), "shared-suffixes")
-    one = F.min(F.struct("doc_id", "print", "first", "last")).alias("one")
-    contexts = stored(shared.groupBy("key", "whole").agg(F.count("*").alias("n"), one), "contexts")
-    equal = shared.join(contexts.where("n > 1").select("key", "whole"), ["key", "whole"]).select("doc_id", "print", "first", "last")
-
-    mixed = contexts.groupBy("key").agg(F.count("*").alias("k"), F.min("n").alias("least")).where("k > 1 and least = 1")
-    open_contexts = contexts.join(mixed.select("key"), "key").select("one.*", F.col("n").alias("times"))
-    asked = open_contexts.groupBy("doc_id", "print").agg(F.collect_list(F.struct("first", "last", "times")).alias("ranges"))
-
-    def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, (text, ranges) in enumerate(zip(batch.column(2), batch.column(3).to_pylist())):
-                hashes = SpanHasher(np.frombuffer(text.as_py().encode(), np.uint8))
-                at = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in ranges])
-                times = np.repeat([r["times"] for r in ranges], [r["last"] - r["first"] + 1 for r in ranges])
-                keys = [batch.column(c).take(pa.array(np.full(len(at), i))) for c in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*keys, pa.array(at.astype(np.int32)), pa.array(times), pa.array(hashes(at, at + length).view(np.int64))], ["doc_id", "print", "at", "times", "string"])
+                    yield level(batch, [a + i for i, _ in found], [np.insert(x, 3, 1, axis=0) for _, x in found])
+
+    def cut_ranges(step: int):
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i, (text, ranges) in enumerate(zip(batch.column(2), batch.column(3))):
+                    yield level(batch, [i], [strings_in_steps(text.as_py().encode(), ranges.as_py(), length, step)])
+
+        return cut
 
-    strings = _with_key(docs, asked, "inner").select("doc_id", "print", "text", "ranges").mapInArrow(hash_strings, f"{key_type}, at int, times long, string long")
-    strings = stored(strings, "strings")
-    again = strings.groupBy("string").agg(F.sum("times").alias("n")).where("n > 1").select("string")
-    single = strings.where("times = 1").join(again, "string").select("doc_id", "print", F.col("at").alias("first"), F.col("at").alias("last"))
-    return equal.unionByName(single).groupBy("doc_id", "print").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
+    schema = f"doc_id {kind}, print long, {LEVEL}"
+    now = stored(docs.mapInArrow(sample_texts, schema), "sampled-suffixes")
+    found, open_ranges = resolve(now)
+    for step in steps:
+        asked = open_ranges.groupBy("doc_id", "print").agg(F.collect_list(F.struct("mark", "first", "last", "times")).alias("ranges"))
+        asked = stored(asked, "open-ranges")
+        texts = _with_key(maybe_among(docs, asked).where("maybe"), asked, "inner").select("doc_id", "print", "text", "ranges")
+        now = stored(texts.mapInArrow(cut_ranges(step), schema), "steps")
+        equal, open_ranges = resolve(now)
+        found = found.unionByName(equal)
+    return found.groupBy("doc_id", "print").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
 
 
 def _with_key(docs: DataFrame, other: DataFrame, how: str) -> DataFrame:
@@ -154,5 +200,9 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
                     ["doc_id", "n_bytes", "removed", "kept"],
                 )
 
-    marked = _with_key(rows, repeated_starts(rows, length), "left").select("doc_id", "text", "starts")
+    starts = stored(repeated_starts(rows, length), "repeated-starts")
+    parted = maybe_among(rows, starts)
+    marked = _with_key(parted.where("maybe"), starts, "left").select("doc_id", "text", "starts")
+    alone = parted.where("not maybe").select("doc_id", "text", F.lit(None).cast(starts.schema["starts"].dataType).alias("starts"))
+    marked = marked.unionByName(alone)
     return marked.mapInArrow(cut, f"doc_id {kind}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
