@@ -51,13 +51,13 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
     into n*n pairs: each round compares every node with one leader of the
     bucket, unless both are already in one component.  What is left after that
     are pairs of nodes in different components; once these are no more than
-    four for each row of `members`, or after `rounds` rounds, all of them are
-    compared, so no link between two components is missed.
+    four for each row of `members`, or a round finds no link, or after `rounds`
+    rounds, all of them are compared, so no link between two components is missed.
     """
     counts = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     shared = stored(members.join(counts, "bucket"), "buckets")
     size = shared.count()
-    links = None
+    links, known, stalled = None, 0, False
     groups = shared.select("node").distinct().withColumn("component", F.col("node"))
     for turn in range(rounds + 1):
         placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -72,7 +72,7 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
             if not still:
                 break
             placed = placed.join(mixed.select("bucket"), "bucket")
-            if still <= 4 * size or turn == rounds:
+            if still <= 4 * size or stalled or turn == rounds:
                 one, other = (placed.select("bucket", F.col("node").alias(x), F.col("component").alias(f"c{x}")) for x in "ab")
                 pairs = one.join(other, "bucket").where("ca < cb").select("a", "b").distinct()
                 links = stored(links.unionByName(verify(pairs)), "verified")
@@ -85,5 +85,6 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
         pairs = pairs.groupBy("a").agg(F.min("b").alias("b")) if turn == 0 else pairs.distinct()
         found = verify(pairs)
         links = stored(found if links is None else links.unionByName(found), "verified")
+        stalled, known = links.count() == known, links.count()
         groups = connected_components(links)
     return groups

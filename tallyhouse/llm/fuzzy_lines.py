@@ -23,9 +23,10 @@ def normal(line: str) -> str:
 def simhashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Per line a hash of its words in order, and its SimHash: each bit is what most of its words' hashes have there.
 
-    Lines without words get zeros.
+    Single characters, such as the bars of a table, only count in the first, or
+    all lines full of them would look alike.  Lines without words get zeros.
     """
-    words, first = word_hashes(lines)
+    words, first, size = word_hashes(lines)
     count = np.diff(first)
     some = count > 0
     exact, close = np.zeros(len(lines), np.uint64), np.zeros(len(lines), np.uint64)
@@ -33,9 +34,11 @@ def simhashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         start = first[:-1][some]
         place = (np.arange(len(words)) - np.repeat(start, count[some])).astype(np.uint64)
         exact[some] = mix(np.add.reduceat(mix(words + place * np.uint64(0x9E3779B97F4A7C15)), start) + count[some].astype(np.uint64))
-        bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
-        most = np.add.reduceat(bits, start, axis=0, dtype=np.int32) * 2 > count[some][:, None]
+        long = size > 1
+        bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1) * long[:, None]
+        most = np.add.reduceat(bits, start, axis=0, dtype=np.int32) * 2 > np.add.reduceat(long, start, dtype=np.int32)[:, None]
         close[some] = np.packbits(most, axis=1).view(np.uint64).ravel()
+        close[close == 0] = exact[close == 0]
     return exact, close
 
 

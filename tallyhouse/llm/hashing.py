@@ -50,14 +50,14 @@ def slabs(texts: Sequence, limit: int = 1 << 21, size: Callable = len) -> Iterat
         yield first, len(texts)
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the white-space separated words of all texts in order, and where each text's words start."""
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the white-space separated words of all texts in order, where each text's words start, and the words' bytes."""
     data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
     gap = SPACE[data]
     edge = np.flatnonzero(np.diff(gap, prepend=True))
     start, end = edge[::2], edge[1::2]
     first = np.cumsum([0] + [len(t) + 1 for t in texts])
-    return SpanHasher(data)(start, end), np.searchsorted(start, first)
+    return SpanHasher(data)(start, end), np.searchsorted(start, first), end - start
 
 
 def shingles(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -65,7 +65,7 @@ def shingles(texts: list[bytes], width: int) -> list[np.ndarray]:
 
     A text of fewer words counts as one run of all its words; one without words has none.
     """
-    words, first = word_hashes(texts)
+    words, first, _ = word_hashes(texts)
     runs = np.zeros(max(0, len(words) - width + 1), np.uint64)
     for i in range(width):
         runs = mix(runs + words[i : len(words) - width + 1 + i]) if len(runs) else runs
