@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
-def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame], rounds: int = 6) -> DataFrame:
+def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame], rounds: int = 2) -> DataFrame:
     """Components of the verified links between nodes that share a bucket.
 
     `members` holds (node, bucket); `verify` takes candidate pairs (a, b) and
@@ -73,8 +73,13 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
                 break
             placed = placed.join(mixed.select("bucket"), "bucket")
             if still <= 4 * size or stalled or turn == rounds:
-                one, other = (placed.select("bucket", F.col("node").alias(x), F.col("component").alias(f"c{x}")) for x in "ab")
-                pairs = one.join(other, "bucket").where("ca < cb").select("a", "b").distinct()
+                # nodes may share many buckets: a pair is formed in the least of them only
+                own = placed.groupBy("node").agg(F.collect_set("bucket").alias("all"))
+                sides = placed.join(own, "node")
+                one, other = (sides.select("bucket", F.col("node").alias(x), F.col("component").alias(f"c{x}"), F.col("all").alias(f"all_{x}")) for x in "ab")
+                least = F.array_min(F.array_intersect("all_a", "all_b")) == F.col("one_bucket")
+                one, other = one.withColumnRenamed("bucket", "one_bucket"), other.withColumnRenamed("bucket", "other_bucket")
+                pairs = one.join(other, (F.col("one_bucket") == F.col("other_bucket")) & (F.col("ca") < F.col("cb")) & least).select("a", "b")
                 links = stored(links.unionByName(verify(pairs)), "verified")
                 groups = connected_components(links)
                 break

@@ -36,21 +36,21 @@ def frequent_digests(digests: DataFrame, counters: int = 1024) -> DataFrame:
     return partial.groupBy("digest").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("digest")
 
 
-def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", counters: int = 1024) -> DataFrame:
+def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", counters: int = 1024, row: str | None = None) -> DataFrame:
     """Group rows whose texts are identical after lower-casing the letters A to Z.
 
     Returns (row_number, doc_id, keep_id, group_size, kept, text_sha256), one
     row for each row of `docs`.  The row with the largest key stays; of rows
     that repeat this key one stays, and a null key is the smallest.  Null texts
-    count as empty, and all empty texts are equal.  `docs` may carry its own
-    `row_number`, unique to each row.
+    count as empty, and all empty texts are equal.  `row` may name a
+    column that already numbers the rows.
 
     Frequent digests are counted where they lie and their winners, at most
     `counters` rows, are broadcast; only the other digests are shuffled, and
     none of those can fill more than two of `counters` parts of the rows.
     """
     send_code(docs.sparkSession)
-    number = F.col("row_number") if "row_number" in docs.columns else F.monotonically_increasing_id()
+    number = F.col(row) if row else F.monotonically_increasing_id()
     plain = F.translate(F.coalesce(F.col(text).cast("string"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     rows = stored(docs.select(number.alias("row_number"), F.col(key).alias("id"), F.unhex(F.sha2(plain, 256)).alias("digest")), "digests")
     frequent = F.broadcast(stored(frequent_digests(rows, counters), "frequent"))
@@ -69,5 +69,5 @@ def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """`docs` with one row of each group of equal texts, all columns unchanged."""
     rows, number = numbered(docs, "documents")
     plain = rows.select(F.col(number).alias("row_number"), F.col(key).alias("key"), F.col(text).alias("text"))
-    gone = exact_duplicates(plain, "key", "text").where("not kept").select(F.col("row_number").alias(number))
+    gone = exact_duplicates(plain, "key", "text", row="row_number").where("not kept").select(F.col("row_number").alias(number))
     return rows.join(gone, number, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

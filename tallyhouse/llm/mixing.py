@@ -52,7 +52,7 @@ def split_quotas(blocks: DataFrame, levels: int, seed: int) -> DataFrame:
 
 def mix_sources(
     docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", blocks: int = 64, levels: int = 4,
-    seed: int = 7,
+    seed: int = 7, row: str | None = None,
 ) -> DataFrame:
     """Choose how often each document enters a mix whose sources meet target word counts.
 
@@ -60,7 +60,8 @@ def mix_sources(
     shards), one row for each row of `docs`; `shards` lists the output shard of
     each copy and `taken` is size times the number of copies, at most three.
     Null texts have size 0 and, like all texts without words, no copies.
-    `docs` may carry its own `row_number`, unique to each row.
+    `row` may name a
+    column that already numbers the rows.
 
     Each source is dealt into `blocks` disjoint blocks by a hash of its keys, a
     random permutation that reruns repeat.  Whole blocks are taken as often as
@@ -69,7 +70,7 @@ def mix_sources(
     shares the blocks among 2**levels output shards.  Only sizes and keys are
     shuffled, and the words of a source are summed by block first.
     """
-    number = F.col("row_number") if "row_number" in docs.columns else F.monotonically_increasing_id()
+    number = F.col(row) if row else F.monotonically_increasing_id()
     rows = docs.select(
         number.alias("row_number"), F.col(key).alias("doc_id"), F.col(source).cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text).cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -113,7 +114,7 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", so
     number = free_name(docs, "row_number")
     rows = stored(docs.withColumn(number, F.monotonically_increasing_id()), "documents")
     plain = rows.select(F.col(number).alias("row_number"), F.col(key).alias("key"), F.col(text).alias("text"), F.col(source).alias("source"))
-    plan = mix_sources(plain, "key", "text", "source", seed=seed, **options).where("taken > 0")
+    plan = mix_sources(plain, "key", "text", "source", seed=seed, row="row_number", **options).where("taken > 0")
     shard, chance = free_name(docs, "shard"), free_name(docs, "chance")
     taken = plan.select(F.col("row_number").alias(number), F.explode("shards").alias(shard))
     mixed = rows.join(taken, number).withColumn(chance, F.xxhash64(F.lit(seed), number, shard))

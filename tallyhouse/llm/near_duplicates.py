@@ -73,7 +73,7 @@ def _until_full(cell: np.ndarray, size: int) -> np.ndarray:
 
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, similarity: float = 0.8,
-    bands: int = 32, rows: int = 7,
+    bands: int = 32, rows: int = 7, row: str | None = None,
 ) -> DataFrame:
     """Group documents whose sets of `width`-word shingles have a Jaccard similarity of `similarity` or more.
 
@@ -86,7 +86,8 @@ def near_duplicates(
     their dart signatures; a pair at 0.8 is missed with a probability of 0.0006.
     Every candidate pair is checked on the full shingle sets, so no documents
     below the threshold are linked.  Texts that are null, empty or blank link
-    with nothing.  `docs` may carry its own `row_number`, unique to each row.
+    with nothing.  `row` may name a
+    column that already numbers the rows.
     """
     send_code(docs.sparkSession)
     size = bands * rows
@@ -110,7 +111,7 @@ def near_duplicates(
                     ["row_number", "id", "same", "bands", "shingles"],
                 )
 
-    number = F.col("row_number") if "row_number" in docs.columns else F.monotonically_increasing_id()
+    number = F.col(row) if row else F.monotonically_increasing_id()
     rows_in = docs.select(number.alias("row_number"), F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
     kind = rows_in.schema["id"].dataType.simpleString()
     made = rows_in.mapInArrow(sketch, f"row_number long, id {kind}, same long, bands array<long>, shingles binary")
@@ -151,5 +152,5 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     """`docs` with one document of each near-duplicate group, all columns unchanged."""
     rows, number = numbered(docs, "documents")
     plain = rows.select(F.col(number).alias("row_number"), F.col(key).alias("key"), F.col(text).alias("text"))
-    gone = near_duplicates(plain, "key", "text", **options).where("not kept").select(F.col("row_number").alias(number))
+    gone = near_duplicates(plain, "key", "text", row="row_number", **options).where("not kept").select(F.col("row_number").alias(number))
     return rows.join(gone, number, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
