@@ -311,11 +311,14 @@ def daily_revenue_anomalies(sales: DataFrame, baseline_days: int = 28, threshold
         "day",
         "revenue",
         F.min("day").over(w_all).alias("__first"),
-        F.coalesce(F.sum("revenue").over(w_prev), F.lit(0.0)).alias("__s"),
-        F.coalesce(F.sum(F.col("revenue") * F.col("revenue")).over(w_prev), F.lit(0.0)).alias("__ss"),
+        F.count("revenue").over(w_prev).alias("__n"),
+        F.coalesce(F.avg("revenue").over(w_prev), F.lit(0.0)).alias("__m"),
+        F.coalesce(F.var_pop("revenue").over(w_prev), F.lit(0.0)).alias("__v"),
     ).where(F.datediff("day", "__first") >= baseline_days)
-    mean = F.col("__s") / baseline_days
-    var = F.greatest(F.col("__ss") / baseline_days - mean * mean, F.lit(0.0))
+    # days without sales count as 0: combine the spread of the present days with their distance from those
+    n, m = F.col("__n"), F.col("__m")
+    mean = n * m / baseline_days
+    var = (n * F.col("__v") + n * m * m * (1 - n / baseline_days)) / baseline_days
     scored = stats.select("product_id", "day", "revenue", mean.alias("baseline_mean"),
                           F.sqrt(var).alias("baseline_std"))
     scored = scored.where(F.col("baseline_std") > 0).withColumn(
@@ -414,9 +417,9 @@ def approx_top_products_by_rows(landed: DataFrame, share: float = 0.01) -> DataF
     the same small aggregated table, so the feed is scanned once.
     """
     counts = landed.groupBy("product_id").agg(F.count(F.lit(1)).alias("c"))
-    total = F.sum("c").over(Window.partitionBy())
+    total = counts.agg(F.sum("c").alias("__n"))
     return (
-        counts.withColumn("__n", total)
+        counts.crossJoin(F.broadcast(total))  # one row
         .where(F.col("product_id").isNotNull() & (F.col("c") >= F.col("__n") * share))
         .select("product_id", F.col("c").cast("long").alias("rows_estimate"))
     )

@@ -279,9 +279,11 @@ class Warehouse:
             return False
         batch = feed.finalize(staged)
         table = layers.apply_batch(current, batch, feed.key)
-        tables.replace_table(self.spark, table, self.path("final", feed.final), tables.version_tag(instant))
-        self._wrote()
-        return True
+        # a batch without a valid row leaves the mark behind, so a rerun comes here again
+        wrote = tables.replace_once(self.spark, table, self.path("final", feed.final), tables.version_tag(instant))
+        if wrote:
+            self._wrote()
+        return wrote
 
     def build_reports(self, instant: dt.datetime) -> None:
         """Rebuild the three report tables from the current final tables (skips ones already built)."""
@@ -332,11 +334,21 @@ class Warehouse:
     def backfill(self, feed: Feed, path: str, instant: dt.datetime) -> None:
         """Replay landed files under `path` through every layer with a new instant."""
         self._check_instant(instant)
+        self._check_backfill(feed, path, instant)
         self.load_raw(feed, instant, path=path)
         self.stage(feed, instant)
         self.finalize(feed, instant)
         self.build_reports(instant)
 
+    def _check_backfill(self, feed: Feed, path: str, instant: dt.datetime) -> None:
+        """An instant names one batch: reject another partition at an instant already used."""
+        held = self.raw(feed).where(F.col("ingestion_timestamp") == F.lit(instant)).select("part_created").distinct()
+        if held.isEmpty():
+            return
+        asked = feeds.scan_landing(self.spark, self.landing(feed), path).select("part_created").distinct()
+        if not asked.exceptAll(held).isEmpty():
+            raise StaleRunError(f"{feed.raw} already holds another batch of run instant {instant}; use a later one")
+
     def landed_days(self) -> list[dt.date]:
         """Load days present in any landed feed."""
         days = None

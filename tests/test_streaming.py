@@ -37,3 +37,25 @@ def test_stream_pairs_meet_the_window(spark, sf001):
            > F.col("advertisement_timestamp") + F.make_dt_interval(F.lit(7)))
     )
     assert pairs.count() > 0 and bad.count() == 0
+
+
+def test_far_dates_and_repeats_lose_and_add_no_pairs(spark, tmp_path):
+    """Made-up deliveries: the first has a sale and an ad dated 2099, the second repeats rows."""
+    import datetime as dt
+
+    from tallyhouse.streaming.feeds import delivered_schema
+    from tallyhouse.plans.warehouse import FEEDS
+    from tallyhouse.streaming.attribution import run_pairs
+
+    sales_schema, ads_schema = delivered_schema(FEEDS["sales"]), delivered_schema(FEEDS["ads"])
+    days = [dt.date(2025, 1, 1), dt.date(2025, 1, 2)]
+    sales = [("TX1", "P1", "R1", "2099-01-05", 1.0, days[0]), ("TX2", "P1", "R1", "2025-01-10", 2.0, days[1]), ("TX2", "P1", "R1", "2025-01-10", 2.0, days[1])]
+    ads = [("AD1", "b", "P1", "2099-01-01 10:00:00", 5, 1, days[0]), ("AD2", "b", "P1", "2025-01-03 00:00:00", 5, 1, days[1]), ("AD3", "b", "P1", "2025-01-02 23:00:00", 5, 1, days[1])]
+    root = str(tmp_path)
+    for day in days:
+        for name, rows, schema in (("sales", sales, sales_schema), ("ads", ads, ads_schema)):
+            landed = spark.createDataFrame([r for r in rows if r[-1] == day], schema)
+            landed.write.mode("append").partitionBy("part_created").parquet(f"{root}/{name}")
+        run_pairs(spark, f"{root}/sales", f"{root}/ads", sales_schema, ads_schema, f"{root}/pairs", f"{root}/checkpoint")
+    pairs = spark.read.parquet(f"{root}/pairs").select("sales_transaction_id", "advertisement_id").collect()
+    assert sorted(map(tuple, pairs)) == [("TX1", "AD1"), ("TX2", "AD2")]

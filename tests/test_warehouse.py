@@ -1,6 +1,7 @@
 """Stored runs: marks, restarts, idle reruns, stale instants, backfills, and
 agreement with the one-plan form of the daily schedule."""
 
+import dataclasses
 import datetime as dt
 import os
 
@@ -116,3 +117,20 @@ def test_check_report_has_all_declared_checks(spark, sf001):
             and r["column_name"] == "sales_representative_id"]
     assert attr and not attr[0]["passed"]
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_rerun_of_an_all_invalid_batch_and_second_backfill_at_one_instant(spark, sf001):
+    wh = jobs.landed_warehouse(spark, sf001, "test-invalid")
+    days, sales = wh.landed_days(), FEEDS["sales"]
+    instant = layers.day_instant(days[0])
+    # made up for the test: a feed whose whole batch fails validation
+    wh.load_raw(sales, instant, up_to=days[0])
+    wh.stage(sales, instant)
+    broken = dataclasses.replace(sales, finalize=lambda staged: sales.finalize(staged).limit(0))
+    assert wh.finalize(broken, instant)
+    assert not wh.finalize(broken, instant)
+    later = layers.day_instant(days[-1] + dt.timedelta(days=3))
+    first, second = (f"{wh.landing(sales)}/part_created={d}" for d in days[:2])
+    wh.backfill(sales, first, later)
+    with pytest.raises(StaleRunError):
+        wh.backfill(sales, second, later)
