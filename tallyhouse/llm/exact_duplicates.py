@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.work import numbered, send_code, stored
+from tallyhouse.llm.work import identified, send_code, stored
 
 
 def frequent_digests(digests: DataFrame, counters: int = 1024) -> DataFrame:
@@ -67,7 +67,8 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", c
 
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` with one row of each group of equal texts, all columns unchanged."""
-    rows, number = numbered(docs, "documents")
+    rows, number = identified(docs)
     plain = rows.select(F.col(number).alias("row_number"), F.col(key).alias("key"), F.col(text).alias("text"))
     gone = exact_duplicates(plain, "key", "text", row="row_number").where("not kept").select(F.col("row_number").alias(number))
-    return rows.join(gone, number, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    stays = rows.join(gone, number, "left_anti").dropDuplicates([number])  # rows equal in all columns count as one
+    return stays.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.work import free_name, stored
+from tallyhouse.llm.work import free_name, identified, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -72,7 +72,7 @@ def mix_sources(
     """
     number = F.col(row) if row else F.monotonically_increasing_id()
     rows = docs.select(
-        number.alias("row_number"), F.col(key).alias("doc_id"), F.col(source).cast("string").alias("source"),
+        number.alias("row_number"), F.monotonically_increasing_id().alias("own"), F.col(key).alias("doc_id"), F.col(source).cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text).cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.col(key), F.col(text), F.lit(seed)).alias("chance"),
     ).withColumn("block", F.pmod("chance", F.lit(blocks)).cast("int"))
@@ -89,11 +89,11 @@ def mix_sources(
     dealt = split_quotas(copies, levels, seed).groupBy("source", "block").agg(F.sort_array(F.collect_list(F.struct("copy", "shard"))).alias("dealt"))
     plan = stored(_join_block(plan, dealt, "left"), "quotas")
 
-    inside = Window.partitionBy("source", "block").orderBy("chance", "doc_id", "row_number").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "block").orderBy("chance", "doc_id", "own").rowsBetween(Window.unboundedPreceding, -1)
     edge = plan.where("room > 0 and room < words").select("source", "block", "room")
     cut = _join_block(rows, edge, "inner").withColumn("start", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    late = cut.where(F.col("start") + F.col("size") / 2 > F.col("room")).select("row_number", F.lit(1).alias("late"))
-    placed = _join_block(rows, plan, "inner").join(late, "row_number", "left")
+    late = cut.where(F.col("start") + F.col("size") / 2 > F.col("room")).select("own", F.lit(1).alias("late"))
+    placed = _join_block(rows, plan, "inner").join(late, "own", "left")
     times = F.when(F.col("size") > 0, F.col("copies") - F.coalesce("late", F.lit(0))).otherwise(0)
     shards = F.coalesce(F.slice(F.col("dealt.shard"), F.lit(1), times), F.array().cast("array<int>"))
     return placed.select("row_number", "doc_id", "size", "source", "source_size", "target", (F.col("size") * times).alias("taken"), shards.alias("shards"))
@@ -111,11 +111,11 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", so
 
     All columns are unchanged.  Copies of one document are equal rows.
     """
-    number = free_name(docs, "row_number")
-    rows = stored(docs.withColumn(number, F.monotonically_increasing_id()), "documents")
+    rows, number = identified(docs)
     plain = rows.select(F.col(number).alias("row_number"), F.col(key).alias("key"), F.col(text).alias("text"), F.col(source).alias("source"))
     plan = mix_sources(plain, "key", "text", "source", seed=seed, row="row_number", **options).where("taken > 0")
     shard, chance = free_name(docs, "shard"), free_name(docs, "chance")
-    taken = plan.select(F.col("row_number").alias(number), F.explode("shards").alias(shard))
-    mixed = rows.join(taken, number).withColumn(chance, F.xxhash64(F.lit(seed), number, shard))
+    # rows equal in all columns are joined once, with the copies of all of them
+    taken = plan.groupBy(F.col("row_number").alias(number)).agg(F.flatten(F.collect_list("shards")).alias(shard))
+    mixed = rows.join(taken, number).dropDuplicates([number]).withColumn(shard, F.explode(shard)).withColumn(chance, F.xxhash64(F.lit(seed), number, shard))
     return mixed.repartition(shard, F.pmod(chance, F.lit(64))).sortWithinPartitions(shard, chance).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import linked_groups
 from tallyhouse.llm.hashing import mix, shingles, slabs
-from tallyhouse.llm.work import numbered, send_code, stored
+from tallyhouse.llm.work import identified, send_code, stored
 
 
 def dart_signatures(elements: list[np.ndarray], weights: list[np.ndarray] | None, size: int) -> np.ndarray:
@@ -150,7 +150,8 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """`docs` with one document of each near-duplicate group, all columns unchanged."""
-    rows, number = numbered(docs, "documents")
+    rows, number = identified(docs)
     plain = rows.select(F.col(number).alias("row_number"), F.col(key).alias("key"), F.col(text).alias("text"))
     gone = near_duplicates(plain, "key", "text", row="row_number", **options).where("not kept").select(F.col("row_number").alias(number))
-    return rows.join(gone, number, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    stays = rows.join(gone, number, "left_anti").dropDuplicates([number])  # rows equal in all columns count as one
+    return stays.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -41,13 +41,15 @@ def free_name(df: DataFrame, wish: str) -> str:
     return wish
 
 
-def numbered(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
-    """`df` stored with a number that is unique to each row, and that column's name.
+def identified(df: DataFrame) -> tuple[DataFrame, str]:
+    """`df` with a hash of each row's columns, and that column's name.
 
-    Row numbers tell repeated rows and missing keys apart, which the tables' own keys cannot.
+    Unlike a row number it is the same whenever the row is read again, so
+    decisions can be joined back without a copy of the table.  Only rows that
+    are equal in all columns share it.
     """
-    name = free_name(df, "row_number")
-    return stored(df.withColumn(name, F.monotonically_increasing_id()), purpose), name
+    name = free_name(df, "row_hash")
+    return df.withColumn(name, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])), name
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -63,7 +63,7 @@ def test_token_files_return_what_was_written(spark, tmp_path):
 
 
 def test_sources_meet_their_targets(spark):
-    rows = [(i, words(i, 5 + i % 9), "en", ["a", "b", "c", None][i % 17 % 4]) for i in range(3000)] + made_up_rows()[6:10]
+    rows = [(i, words(i, 5 + i % 9), "en", ["a", "b", "c", None][i % 17 % 4]) for i in range(3000)] + made_up_rows()[6:10] + [(5000 + i // 3, words(i // 3, 9), "en", "c") for i in range(90)]
     got = collected(mix_sources(made_up(spark, rows)))
     total, taken, target = sum(r["size"] for r in got), Counter(), {}
     for r in got:
