@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.work import stored
@@ -43,7 +43,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
-def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame], rounds: int = 2) -> DataFrame:
+def linked_groups(
+    members: DataFrame, verify: Callable[[DataFrame], DataFrame], traits: DataFrame, possible: Callable[[Column, Column], Column], rounds: int = 2,
+) -> DataFrame:
     """Components of the verified links between nodes that share a bucket.
 
     `members` holds (node, bucket); `verify` takes candidate pairs (a, b) and
@@ -53,6 +55,9 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
     are pairs of nodes in different components; once these are no more than
     four for each row of `members`, or a round finds no link, or after `rounds`
     rounds, all of them are compared, so no link between two components is missed.
+    `traits` holds (node, trait), and `possible` says of two traits whether a
+    link is possible at all; it must hold for every link.  Pairs that fail it
+    are never formed.
     """
     counts = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     shared = stored(members.join(counts, "bucket"), "buckets")
@@ -75,11 +80,12 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
             if still <= 4 * size or stalled or turn == rounds:
                 # nodes may share many buckets: a pair is formed in the least of them only
                 own = placed.groupBy("node").agg(F.collect_set("bucket").alias("all"))
-                sides = placed.join(own, "node")
-                one, other = (sides.select("bucket", F.col("node").alias(x), F.col("component").alias(f"c{x}"), F.col("all").alias(f"all_{x}")) for x in "ab")
+                sides = placed.join(own, "node").join(traits, "node")
+                one, other = (sides.select("bucket", F.col("node").alias(x), F.col("component").alias(f"c{x}"), F.col("all").alias(f"all_{x}"), F.col("trait").alias(f"trait_{x}")) for x in "ab")
                 least = F.array_min(F.array_intersect("all_a", "all_b")) == F.col("one_bucket")
                 one, other = one.withColumnRenamed("bucket", "one_bucket"), other.withColumnRenamed("bucket", "other_bucket")
-                pairs = one.join(other, (F.col("one_bucket") == F.col("other_bucket")) & (F.col("ca") < F.col("cb")) & least).select("a", "b")
+                open_pair = (F.col("one_bucket") == F.col("other_bucket")) & (F.col("ca") < F.col("cb"))
+                pairs = one.join(other, open_pair & possible(F.col("trait_a"), F.col("trait_b")) & least).select("a", "b")
                 links = stored(links.unionByName(verify(pairs)), "verified")
                 groups = connected_components(links)
                 break

@@ -120,7 +120,8 @@ def drop_repeated_lines(
         both = near.select("a", "b").join(one, "a").join(other, "b")
         return both.where(F.levenshtein("words_a", "words_b") <= (1 - similarity) * longer).select("a", "b")
 
-    groups = linked_groups(members, verify).withColumnRenamed("node", "line")
+    close = lambda one, other: F.bit_count(one.bitwiseXOR(other)) <= distance
+    groups = linked_groups(members, verify, kinds.select(F.col("line").alias("node"), F.col("sim").alias("trait")), close).withColumnRenamed("node", "line")
     rooted = kinds.join(groups, "line", "left").select("line", "first", F.coalesce("component", "line").alias("root"))
     winners = rooted.groupBy("root").agg(F.min("first").alias("stays"))
     fate = rooted.join(winners, "root").select("line", "stays")

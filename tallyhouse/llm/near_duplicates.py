@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import linked_groups
@@ -71,6 +71,21 @@ def _until_full(cell: np.ndarray, size: int) -> np.ndarray:
             return best
 
 
+def parities(members: np.ndarray, words: int = 16) -> np.ndarray:
+    """Whether an odd number of the set's members falls on each of 64 * `words` places.
+
+    Every place where two sets differ holds a member that only one of them has,
+    so they differ in at least as many members as places.
+    """
+    return np.packbits(np.bincount(members % (64 * words), minlength=64 * words).astype(np.uint8) & 1).view(np.int64)
+
+
+def may_be_similar(one: Column, other: Column, similarity: float, words: int = 16) -> Column:
+    """Whether the sizes and parities of two sets allow a Jaccard similarity of `similarity`; never false for such sets."""
+    apart = sum((F.bit_count(one["parity"][i].bitwiseXOR(other["parity"][i])) for i in range(words)), F.lit(0))
+    return apart <= (one["size"] + other["size"]) * ((1 - similarity) / (1 + similarity)) + 1e-6
+
+
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, similarity: float = 0.8,
     bands: int = 32, rows: int = 7, row: str | None = None,
@@ -85,7 +100,8 @@ def near_duplicates(
     with equal shingle sets are collapsed first.  The others meet in bands of
     their dart signatures; a pair at 0.8 is missed with a probability of 0.0006.
     Every candidate pair is checked on the full shingle sets, so no documents
-    below the threshold are linked.  Texts that are null, empty or blank link
+    below the threshold are linked; pairs that their sizes and parities rule out
+    are not formed.  Texts that are null, empty or blank link
     with nothing.  `row` may name a
     column that already numbers the rows.
     """
@@ -105,16 +121,18 @@ def near_duplicates(
                 full = np.array([len(s) > 0 for s in sets], bool)
                 lists = pa.array([x.view(np.int64) if f else None for x, f in zip(band, full)], pa.list_(pa.int64()))
                 same = [int(mix(np.array([len(s)], np.uint64) + np.bitwise_xor.reduce(mix(s)) + s.sum()).view(np.int64)[0]) if len(s) else None for s in sets]
-                short = pa.array([np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets], pa.binary())
+                short = [np.unique((s >> np.uint64(32)).astype(np.uint32)) for s in sets]
+                parity = pa.array([parities(s) for s in short], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), pa.array(same, pa.int64()), lists, short],
-                    ["row_number", "id", "same", "bands", "shingles"],
+                    [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), pa.array(same, pa.int64()), lists, parity,
+                     pa.array([s.tobytes() for s in short], pa.binary())],
+                    ["row_number", "id", "same", "bands", "parity", "shingles"],
                 )
 
     number = F.col(row) if row else F.monotonically_increasing_id()
     rows_in = docs.select(number.alias("row_number"), F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
     kind = rows_in.schema["id"].dataType.simpleString()
-    made = rows_in.mapInArrow(sketch, f"row_number long, id {kind}, same long, bands array<long>, shingles binary")
+    made = rows_in.mapInArrow(sketch, f"row_number long, id {kind}, same long, bands array<long>, parity array<long>, shingles binary")
     made = stored(made, "shingles")
 
     first = made.where("same is not null").groupBy("same").agg(F.min("row_number").alias("node"))
@@ -138,7 +156,8 @@ def near_duplicates(
             F.least("na", "nb") >= F.lit(similarity) * F.greatest("na", "nb"))
         return both.select("a", "b", "sa", "sb").mapInArrow(check, "a long, b long")
 
-    groups = linked_groups(met, verify).withColumnRenamed("component", "root")
+    traits = made.select(F.col("row_number").alias("node"), F.struct((F.length("shingles") / 4).alias("size"), "parity").alias("trait"))
+    groups = linked_groups(met, verify, traits, lambda a, b: may_be_similar(a, b, similarity)).withColumnRenamed("component", "root")
     placed = made.select("row_number", "id", "same").join(first, "same", "left").join(groups, "node", "left")
     placed = stored(placed.select("row_number", "id", F.coalesce("root", "node", "row_number").alias("root")), "classes")
     best = placed.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "row_number")).alias("best"), F.count("*").alias("class_size"))

@@ -1,8 +1,11 @@
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from tallyhouse.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates, frequent_digests
-from tallyhouse.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from tallyhouse.llm.near_duplicates import drop_near_duplicates, may_be_similar, near_duplicates, parities
 from tests.llm.documents import collected, made_up, made_up_rows, words
 
 
@@ -35,6 +38,22 @@ def shingle_set(text):
     return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
+def test_bounds_never_rule_out_similar_sets(spark):
+    draw, rows = np.random.default_rng(3), []
+    for size in (1, 9, 90, 900, 9000):
+        for changed in (0.0, 0.1, 0.11, 0.12, 0.3, 1.0):
+            one = np.unique(draw.integers(0, 2**32, size, np.uint32))
+            other = np.unique(np.concatenate([one[int(len(one) * changed) :], draw.integers(0, 2**32, int(len(one) * changed), np.uint32)]))
+            both = len(np.intersect1d(one, other))
+            similar = both >= 0.8 * (len(one) + len(other) - both)
+            rows.append((similar, *[(float(len(s)), parities(s).tolist()) for s in (one, other)]))
+    trait = "struct<size: double, parity: array<bigint>>"
+    made = spark.createDataFrame(rows, f"similar boolean, one {trait}, other {trait}")
+    told = made.select("similar", may_be_similar(F.col("one"), F.col("other"), 0.8).alias("possible")).collect()
+    assert all(r["possible"] for r in told if r["similar"])
+    assert any(r["similar"] for r in told) and any(not r["possible"] for r in told)
+
+
 def test_near_groups_match_all_pairs(spark):
     base = words(7, 300).split()
     # copies with more and more words changed, so that some only reach the group through others
