@@ -16,6 +16,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import quality
 from tallyhouse.plans import analytics, attribution_model, build, layers, replay, reports
 from tallyhouse.plans.warehouse import FEEDS as WAREHOUSE_FEEDS
 from tallyhouse.plans.warehouse import RunStopped, Warehouse
@@ -50,12 +51,21 @@ def _final_stints(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- standard reports
 
 
+def _published(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """Write `report` as the analytics table `name`, record its checks and read it back."""
+    return Warehouse(spark, fresh_folder(spark, "reports")).publish_report(name, report, layers.DEFAULT_RUN_TS)
+
+
 def revenue_by_rep_yoy(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_by_sales_rep_with_yoy_growth(_final_sales(spark, folder))
+    """Yearly revenue per sales rep with its growth, published as a checked analytics table."""
+    report = reports.revenue_by_sales_rep_with_yoy_growth(_final_sales(spark, folder))
+    return _published(spark, "revenue_by_sales_rep_with_yoy_growth", report)
 
 
 def revenue_by_product_yoy(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_per_product_with_yoy_growth(_final_sales(spark, folder))
+    """Yearly revenue per product with its growth, published as a checked analytics table."""
+    report = reports.revenue_per_product_with_yoy_growth(_final_sales(spark, folder))
+    return _published(spark, "revenue_per_product_with_yoy_growth", report)
 
 
 def yoy_growth_consecutive_years(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,15 +73,16 @@ def yoy_growth_consecutive_years(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ad_impact_on_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales on days with ad impressions, published as an analytics table with the newest sales first."""
     t = _final(spark, folder)
-    return reports.ad_impact_on_sales(t.sales, t.ads, t.stints)
+    return _published(spark, "ad_impact_on_sales", reports.ad_impact_on_sales(t.sales, t.ads, t.stints))
 
 
 def ad_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    """The attribution report, also exposed as the session view `sales_attribution` (computed on read)."""
+    """The attribution report, also exposed as a session view (computed on read)."""
     t = _final(spark, folder)
-    view = reports.sales_attribution(t.sales, t.ads, t.stints)
-    view.createOrReplaceTempView("sales_attribution")
+    view = reports.touch_attribution(t.sales, t.ads, t.stints)
+    view.createOrReplaceTempView(quality.ATTRIBUTION_VIEW)
     return view
 
 

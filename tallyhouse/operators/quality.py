@@ -96,6 +96,10 @@ def run_checks(spark: SparkSession, df: DataFrame, checks: list[Check]) -> DataF
     return out.withColumn("passed", F.col("failures") == 0)
 
 
+#: Name of the attribution report, a view.
+ATTRIBUTION_VIEW = "sales_attribution"
+
+
 def _nn(table: str, *cols: str) -> list[Check]:
     return [Check(table, c, "not_null") for c in cols]
 
@@ -145,7 +149,7 @@ DECLARED: dict[str, list[Check]] = {
     + [Check("revenue_per_product_with_yoy_growth", "yoy_growth_percentage", "accepted_values", (-100, 99))],
     "ad_impact_on_sales": _nn("ad_impact_on_sales", "product_id", "sales_transaction_date", "revenue_per_sales",
                               "total_impressions"),
-    "sales_attribution": _nn("sales_attribution", "sales_transaction_id", "product_id", "sales_transaction_date",
+    ATTRIBUTION_VIEW: _nn(ATTRIBUTION_VIEW, "sales_transaction_id", "product_id", "sales_transaction_date",
                              "revenue_per_sales", "sales_representative_id"),
     "product_brand_mapping": _nn("product_brand_mapping", "product_id", "brand")
     + [Check("product_brand_mapping", "product_id", "unique")],

@@ -159,7 +159,7 @@ SELECT sales_transaction_id, product_id, sales_transaction_date, revenue_per_sal
                          sales_transaction_date DESC) AS BIGINT) AS last_touch
 FROM fanned"""
 
-SALES_ATTRIBUTION = f"""
+TOUCH_ATTRIBUTION = f"""
 WITH {FINAL_LAYER}, {_PAIRS},
 fanned AS (SELECT p.*, r.sales_representative_id, r.sales_representative_name FROM pairs p
            LEFT JOIN final_reps r ON p.sale_rep = r.sales_representative_id)

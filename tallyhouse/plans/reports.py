@@ -108,7 +108,7 @@ def ad_impact_on_sales(sales: DataFrame, ads: DataFrame, stints: DataFrame) -> D
         click_through_rate("total_clicks", "total_impressions").alias("click_through_rate"),
         "total_revenue",
         (F.col("total_impressions") * F.col("__day_copies")).alias("impressions_on_sales_day"),
-    ).orderBy(F.col("sales_transaction_date").desc())
+    ).orderBy(F.col("sales_transaction_date").desc(), "product_id", "sales_representative_id", "revenue_per_sales")
 
 
 def ad_impact_stint_in_force(sales: DataFrame, ads: DataFrame, stints: DataFrame) -> DataFrame:
@@ -194,7 +194,7 @@ def _attribution_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def sales_attribution(
+def touch_attribution(
     sales: DataFrame, ads: DataFrame, stints: DataFrame, days: int = LOOKBACK_DAYS, with_ranks: bool = True
 ) -> DataFrame:
     """Every (sale, qualifying ad) pair, repeated per stint of the sale's rep,

@@ -6,8 +6,8 @@
   only what is newer than the mark held by its own target (raw: the largest
   landed day; staging and final: the largest ingestion instant), so a run
   that stopped half-way is completed by simply running again.
-* `full_refresh(instant)` rebuilds every layer from the whole landing zone in
-  one batch, checking each table before its dependants are built.
+* `full_refresh(instant)` replaces every table with one built from the whole
+  landing zone in one batch, checking each before its dependants are built.
 * `backfill(path, instant)` replays chosen landed files through every layer
   regardless of the raw mark.
 
@@ -148,7 +148,7 @@ DEPENDS_ON = {
     "revenue_by_sales_rep_with_yoy_growth": ["final_sales"],
     "revenue_per_product_with_yoy_growth": ["final_sales"],
     "ad_impact_on_sales": ["final_sales", "final_dsp", "final_sales_representative"],
-    "sales_attribution": ["final_sales", "final_dsp", "final_sales_representative"],
+    quality.ATTRIBUTION_VIEW: ["final_sales", "final_dsp", "final_sales_representative"],
 }
 BUILD_ORDER = list(DEPENDS_ON)
 
@@ -193,9 +193,9 @@ class Warehouse:
         df = tables.read_current(self.spark, self.path("analytics", name), REPORT_SCHEMAS[name])
         return df if df is not None else self.spark.createDataFrame([], REPORT_SCHEMAS[name])
 
-    def sales_attribution(self, with_ranks: bool = True) -> DataFrame:
+    def attribution(self, with_ranks: bool = True) -> DataFrame:
         """The attribution report as a view: computed on read from the current final tables."""
-        return reports.sales_attribution(self.final(FEEDS["sales"]), self.final(FEEDS["ads"]),
+        return reports.touch_attribution(self.final(FEEDS["sales"]), self.final(FEEDS["ads"]),
                                          self.final(FEEDS["reps"]), with_ranks=with_ranks)
 
     def brand_mapping(self) -> DataFrame:
@@ -214,8 +214,8 @@ class Warehouse:
                 return self.final(f)
         if name in REPORT_SCHEMAS:
             return self.report(name)
-        if name == "sales_attribution":
-            return self.sales_attribution(with_ranks=not for_checks)
+        if name == quality.ATTRIBUTION_VIEW:
+            return self.attribution(with_ranks=not for_checks)
         if name == "product_brand_mapping":
             return self.brand_mapping()
         raise KeyError(name)
@@ -244,43 +244,47 @@ class Warehouse:
     # ------------------------------------------------------------ layer steps
 
     def load_raw(self, feed: Feed, instant: dt.datetime, up_to: dt.date | None = None,
-                 use_mark: bool = True, path: str | None = None) -> bool:
-        """Append newly landed partitions (or the files under `path`) to the raw table."""
+                 use_mark: bool = True, path: str | None = None, replace: bool = False) -> bool:
+        """Append newly landed partitions (or the files under `path`) to the raw table, or `replace` its content."""
         landed = feeds.scan_landing(self.spark, self.landing(feed), path)
-        if use_mark and path is None:
+        if use_mark and path is None and not replace:
             landed = newer_than(landed, "part_created", high_water_mark(self.raw(feed), "part_created"))
         if up_to is not None:
             landed = landed.where(F.col("part_created") <= F.lit(up_to))
         batch = layers.with_audit(landed, feed.delivered, instant)
-        if batch.isEmpty():
+        if not replace and batch.isEmpty():
             return False
-        wrote = tables.append_batch(self.spark, batch, self.path("raw", feed.raw), instant)
+        write = tables.replace_batches if replace else tables.append_batch
+        wrote = write(self.spark, batch, self.path("raw", feed.raw), instant)
         if wrote:
             self._wrote()
         return wrote
 
-    def stage(self, feed: Feed, instant: dt.datetime) -> bool:
-        """Type and deduplicate raw rows newer than the staging mark; append them."""
-        mark = instant_mark(self.staging(feed), "ingestion_timestamp")
+    def stage(self, feed: Feed, instant: dt.datetime, replace: bool = False) -> bool:
+        """Type and deduplicate raw rows newer than the staging mark and append them, or `replace` all staged rows."""
+        mark = None if replace else instant_mark(self.staging(feed), "ingestion_timestamp")
         batch = newer_than_instant(self.raw(feed, after=mark), "ingestion_timestamp", mark)
-        if batch.isEmpty():
+        if not replace and batch.isEmpty():
             return False
-        wrote = tables.append_batch(self.spark, feed.stage(batch), self.path("staging", feed.staging), instant)
+        write = tables.replace_batches if replace else tables.append_batch
+        wrote = write(self.spark, feed.stage(batch), self.path("staging", feed.staging), instant)
         if wrote:
             self._wrote()
         return wrote
 
-    def finalize(self, feed: Feed, instant: dt.datetime) -> bool:
-        """Upsert the valid staged rows newer than the final mark into the final table."""
-        current = tables.read_current(self.spark, self.path("final", feed.final), FINAL_SCHEMAS[feed.name])
+    def finalize(self, feed: Feed, instant: dt.datetime, replace: bool = False) -> bool:
+        """Upsert the valid staged rows newer than the final mark into the final table, or `replace` its content."""
+        path = self.path("final", feed.final)
+        current = None if replace else tables.read_current(self.spark, path, FINAL_SCHEMAS[feed.name])
         mark = instant_mark(current, "ingestion_timestamp") if current is not None else None
         staged = newer_than_instant(self.staging(feed, after=mark), "ingestion_timestamp", mark)
-        if staged.isEmpty():
+        if not replace and staged.isEmpty():
             return False
         batch = feed.finalize(staged)
         table = layers.apply_batch(current, batch, feed.key)
         # a batch without a valid row leaves the mark behind, so a rerun comes here again
-        wrote = tables.replace_once(self.spark, table, self.path("final", feed.final), tables.version_tag(instant))
+        tag = tables.next_tag(self.spark, path, instant) if replace else tables.version_tag(instant)
+        wrote = tables.replace_once(self.spark, table, path, tag)
         if wrote:
             self._wrote()
         return wrote
@@ -303,9 +307,18 @@ class Warehouse:
             "ad_impact_on_sales": reports.ad_impact_on_sales(s, a, r),
         }
 
+    def publish_report(self, name: str, report: DataFrame, instant: dt.datetime) -> DataFrame:
+        """Overwrite the report table `name`, run its declared checks if it has any, and read it back."""
+        path = self.path("analytics", name)
+        tables.replace_table(self.spark, report, path, tables.next_tag(self.spark, path, instant))
+        self._wrote()
+        if name in quality.DECLARED:
+            self.check_and_record(name, instant)
+        return self.report(name)
+
     def load_brand_mapping(self, seed: DataFrame, instant: dt.datetime) -> None:
-        tables.replace_table(self.spark, seed.select("product_id", "brand"),
-                             self.path("reference_data", "product_brand_mapping"), tables.version_tag(instant))
+        path = self.path("reference_data", "product_brand_mapping")
+        tables.replace_table(self.spark, seed.select("product_id", "brand"), path, tables.next_tag(self.spark, path, instant))
         self._wrote()
 
     # ------------------------------------------------------------ runs
@@ -361,7 +374,9 @@ class Warehouse:
         """Build every table from the whole landing zone in one batch, in dependency
         order, running each table's checks before its dependants.  A table whose
         upstream (direct or not) failed a check is skipped.  Returns the build
-        summary and keeps the check report (`self.check_report`)."""
+        summary and keeps the check report (`self.check_report`).  Tables that
+        exist already are replaced; a skipped one keeps its content."""
+        self._check_instant(instant)
         failed_tables: set[str] = set()
         summary = []
         reports_out = []
@@ -394,24 +409,23 @@ class Warehouse:
         return seen
 
     def _build_one(self, name: str, seed: DataFrame, instant: dt.datetime) -> None:
-        tag = tables.version_tag(instant)
         if name == "product_brand_mapping":
             self.load_brand_mapping(seed, instant)
             return
         for f in FEEDS.values():
             if name == f.raw:
-                self.load_raw(f, instant, use_mark=False)
+                self.load_raw(f, instant, replace=True)
                 return
             if name == f.staging:
-                self.stage(f, instant)
+                self.stage(f, instant, replace=True)
                 return
             if name == f.final:
-                self.finalize(f, instant)
+                self.finalize(f, instant, replace=True)
                 return
-        if name == "sales_attribution":
+        if name == quality.ATTRIBUTION_VIEW:
             return  # a view: nothing to write
-        df = self._report_frames()[name]
-        tables.replace_table(self.spark, df, self.path("analytics", name), tag)
+        path = self.path("analytics", name)
+        tables.replace_table(self.spark, self._report_frames()[name], path, tables.next_tag(self.spark, path, instant))
         self._wrote()
 
     def restore(self, up_to: dt.date) -> None:
@@ -439,13 +453,13 @@ class Warehouse:
         """Run a table's declared checks and keep the report under `quality/<table>`."""
         report = quality.run_checks(self.spark, self.table(name, for_checks=True), quality.DECLARED[name])
         path = self.path("quality", name)
-        tables.replace_once(self.spark, report, path, tables.version_tag(instant))
+        tables.replace_table(self.spark, report, path, tables.next_tag(self.spark, path, instant))
         return tables.read_current(self.spark, path, QUALITY_SCHEMA)
 
     def record_report(self, report: DataFrame, instant: dt.datetime) -> DataFrame:
         """Keep a whole-warehouse check report for the run at `instant`."""
         path = self.path("quality", "all_checks")
-        tables.replace_once(self.spark, report, path, tables.version_tag(instant))
+        tables.replace_table(self.spark, report, path, tables.next_tag(self.spark, path, instant))
         return tables.read_current(self.spark, path, QUALITY_SCHEMA)
 
     def check_all(self) -> DataFrame:

@@ -2,7 +2,8 @@
 
 * Append tables (raw, staging) hold one sub-folder per run,
   `ingestion_run=<instant in microseconds>`; a filter on that column prunes
-  whole runs.
+  whole runs.  A refresh puts its batch into a new `generation=<number>`
+  sub-folder; from then on only the latest generation counts.
 * Replace tables (final, reports) hold one sub-folder per version,
   `version=<tag>`; readers take the greatest committed version.
 
@@ -38,9 +39,9 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def _publish(spark: SparkSession, df: DataFrame, path: str, name: str) -> str:
+def _publish(spark: SparkSession, df: DataFrame, path: str, name: str, inner: str = "") -> str:
     pending = f"{path.rstrip('/')}/_pending-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(pending)
+    df.write.mode("errorifexists").parquet(f"{pending}/{inner}".rstrip("/"))
     fs, src = _fs(spark, pending)
     dst = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}")
     if fs.exists(dst):
@@ -54,9 +55,25 @@ def micros(instant: dt.datetime) -> int:
     return int(instant.timestamp() * 1_000_000)
 
 
+def _generations(spark: SparkSession, path: str) -> list[str]:
+    return sorted(c for c in _children(spark, path) if c.startswith("generation="))
+
+
+def _batches(spark: SparkSession, path: str) -> str:
+    """The folder with an append table's batches: its latest generation, or the table's own before any refresh."""
+    return "/".join([path.rstrip("/"), *_generations(spark, path)[-1:]])
+
+
+def replace_batches(spark: SparkSession, df: DataFrame, path: str, instant: dt.datetime) -> bool:
+    """Make `df` the only batch of an append table, as that of the run at `instant`."""
+    number = len(_generations(spark, path)) + 1
+    _publish(spark, df, path, f"generation={number:06d}", inner=f"{RUN_COLUMN}={micros(instant)}")
+    return True
+
+
 def append_batch(spark: SparkSession, df: DataFrame, path: str, instant: dt.datetime) -> bool:
     """Append `df` as the batch of the run at `instant`; False when that run's batch is already there."""
-    name = f"{RUN_COLUMN}={micros(instant)}"
+    name, path = f"{RUN_COLUMN}={micros(instant)}", _batches(spark, path)
     if name in _children(spark, path):
         return False
     _publish(spark, df, path, name)
@@ -68,6 +85,7 @@ def append_runs(spark: SparkSession, df: DataFrame, path: str) -> int:
     `ingestion_run` (epoch microseconds).  One write job produces every run's
     folder; each folder is then published on its own, skipping runs the table
     already holds.  Returns the number of runs published."""
+    path = _batches(spark, path)
     pending = f"{path.rstrip('/')}/_pending-{uuid.uuid4().hex}"
     # contiguous slices of one or two runs per task: few files per run, and a
     # run much larger than the others is split by the row hash
@@ -92,6 +110,7 @@ def append_runs(spark: SparkSession, df: DataFrame, path: str) -> int:
 def read_appended(spark: SparkSession, path: str, schema: StructType, after: int | None = None) -> DataFrame:
     """All committed batches of an append table (only runs after the instant `after`,
     in epoch microseconds, if given)."""
+    path = _batches(spark, path)
     if not any(c.startswith(f"{RUN_COLUMN}=") for c in _children(spark, path)):
         return spark.createDataFrame([], schema)
     with_run = StructType(list(schema.fields) + [StructField(RUN_COLUMN, LongType())])
@@ -130,6 +149,12 @@ def read_current(spark: SparkSession, path: str, schema: StructType, before: str
     return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/version={v[-1]}")
 
 
+def next_tag(spark: SparkSession, path: str, instant: dt.datetime) -> str:
+    """The first free version name of a replace table for the run at `instant`."""
+    used = [t for t in versions(spark, path) if t.startswith(f"{micros(instant):020d}-")]
+    return version_tag(instant, len(used))
+
+
 def version_tag(instant: dt.datetime, step: int = 0) -> str:
     """Sortable version name: run instant, then a step number within the run."""
     return f"{micros(instant):020d}-{step:04d}"

@@ -57,6 +57,19 @@ def test_header_binding_quotes_and_rejections(spark):
     assert reps[0]["rep_name"] == "Doe, Jane" and reps[0]["region"] is None and reps[0]["end_date"] is None
 
 
+def test_very_long_quoted_field_and_quoted_empty_fields(spark):
+    name = "x, \"\"y\"\" " * 100_000
+    df = _files(spark, [("g.csv", "sales_data_long", [
+        "transaction_id,product_id,rep_id,date,revenue",
+        f'"{name}",P1,"",2025-01-01,""',
+        ',P2,"R ""2""",,7',
+    ])])
+    rows = {r["product_id"]: r for r in delivery.landed_rows(delivery.parse(df), "sales_data_long").collect()}
+    assert rows["P1"]["transaction_id"] == name.replace('""', '"')
+    assert rows["P1"]["rep_id"] is None and rows["P1"]["revenue"] is None
+    assert rows["P2"]["transaction_id"] is None and rows["P2"]["rep_id"] == 'R "2"' and rows["P2"]["revenue"] == 7
+
+
 def test_missing_columns_sorted(spark):
     df = _files(spark, [("x.csv", "dsp_data_long", ["ad_id,Brand,timestamp,clicks,extra"])])
     row = delivery.missing_columns(df).collect()[0]

@@ -15,7 +15,7 @@ CASES = {
     "revenue_by_product_yoy": R.REVENUE_PER_PRODUCT_WITH_YOY_GROWTH,
     "yoy_growth_consecutive_years": R.PRODUCT_GROWTH_CONSECUTIVE_YEARS,
     "ad_impact_on_sales": R.AD_IMPACT_ON_SALES,
-    "ad_touch_attribution": R.SALES_ATTRIBUTION,
+    "ad_touch_attribution": R.TOUCH_ATTRIBUTION,
     "attribution_stint_in_force": R.ATTRIBUTION_STINT_IN_FORCE,
     "attribution_per_sale_ranks": R.ATTRIBUTION_PER_SALE_RANKS,
     "sales_stint_in_force": R.SALES_STINT_IN_FORCE,

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from tallyhouse import jobs
+from tallyhouse.operators import quality
 from tallyhouse.plans import layers, replay
 from tallyhouse.plans.warehouse import FEEDS, RunStopped, StaleRunError, Warehouse
 from tallyhouse.sources import feeds
@@ -106,6 +107,19 @@ def test_full_refresh_reports_and_skips(spark, sf001):
             assert row["row_count"] is None and row["failed_checks"] is None
 
 
+def test_refresh_replaces_the_tables_of_a_used_warehouse(spark, sf001):
+    wh = jobs.landed_warehouse(spark, sf001, "test-refresh")
+    seed, days = feeds.read_table(spark, sf001, feeds.BRAND_SEED), wh.landed_days()
+    wh.run(layers.day_instant(days[0]), up_to=days[0])
+    counts = []
+    for _ in range(2):
+        built = {r["table_name"]: r["row_count"] for r in wh.full_refresh(seed).collect()}
+        counts.append((built, *[wh.table(n).count() for f in FEEDS.values() for n in (f.raw, f.staging, f.final)]))
+    assert counts[0] == counts[1]
+    for f in FEEDS.values():
+        assert wh.raw(f).count() == feeds.scan_landing(spark, wh.landing(f), None).count()
+
+
 def test_check_report_has_all_declared_checks(spark, sf001):
     report = jobs.quality_check_report(spark, sf001).collect()
     assert len(report) == 79
@@ -113,7 +127,7 @@ def test_check_report_has_all_declared_checks(spark, sf001):
     assert kinds == {"not_null", "unique", "unique_combination", "of_type", "between", "accepted_values"}
     assert all(r["failures"] == 0 for r in report if r["check_name"] == "of_type")
     # unknown reps leave attribution rows without a rep id
-    attr = [r for r in report if r["table_name"] == "sales_attribution"
+    attr = [r for r in report if r["table_name"] == quality.ATTRIBUTION_VIEW
             and r["column_name"] == "sales_representative_id"]
     assert attr and not attr[0]["passed"]
     assert os.environ["TEST_DATA_DIR"]

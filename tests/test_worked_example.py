@@ -86,7 +86,7 @@ def test_ad_impact(finals):
 
 
 def test_attribution(finals):
-    rows = reports.sales_attribution(*finals).collect()
+    rows = reports.touch_attribution(*finals).collect()
     got = sorted((r["sales_transaction_id"], r["advertisement_id"], r["sales_representative_id"],
                   round(r["click_through_rate"], 6), r["first_touch"], r["last_touch"]) for r in rows)
     assert got == sorted(
