@@ -15,8 +15,9 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tallyhouse.functions.columns import click_through_rate, try_date
 from tallyhouse.operators.joins import broadcast_if_small, lookback_join
-from tallyhouse.plans.reports import LOOKBACK_DAYS, daily_ad_totals, lookback_pairs, yearly_growth
+from tallyhouse.plans.reports import LOOKBACK_DAYS, daily_ad_totals, product_days, reached_days, yearly_growth
 
+PRODUCT_DAY = ["product_id", "sales_transaction_date"]
 WHITESPACE_ONLY = r"(?U)^\s*$"
 
 REJECTED_SCHEMA = StructType([StructField("feed", StringType()), StructField("record_id", StringType()),
@@ -130,27 +131,28 @@ def unattributed_sales_by_month(sales: DataFrame, ads: DataFrame, days: int = LO
 
 def linear_attribution_by_ad(sales: DataFrame, ads: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Split each sale's revenue equally over its qualifying ads; total per ad."""
-    pairs = lookback_pairs(sales, ads, days, how="inner")
-    per_sale = Window.partitionBy("sales_transaction_id")
-    shares = pairs.withColumn("__share", _rev() / F.count(F.lit(1)).over(per_sale))
-    return shares.groupBy("advertisement_id", "product_id").agg(
-        F.count(F.lit(1)).alias("sales"), F.sum("__share").alias("attributed_revenue")
+    reached = reached_days(ads, days).select("advertisement_id", *PRODUCT_DAY)
+    shared = product_days(sales).join(reached.groupBy(*PRODUCT_DAY).agg(F.count(F.lit(1)).alias("ads")), PRODUCT_DAY)
+    return reached.join(shared, PRODUCT_DAY).groupBy("advertisement_id", "product_id").agg(
+        F.sum("sales").alias("sales"), F.sum(F.col("revenue") / F.col("ads")).alias("attributed_revenue")
     )
 
 
 def first_last_touch_credit(sales: DataFrame, ads: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Full credit to each sale's earliest and latest qualifying ad (ties: smallest ad id)."""
-    pairs = lookback_pairs(sales, ads, days, how="inner")
-    per_sale = Window.partitionBy("sales_transaction_id")
-    first = F.row_number().over(per_sale.orderBy(F.col("advertisement_timestamp").asc(), F.col("advertisement_id")))
-    last = F.row_number().over(per_sale.orderBy(F.col("advertisement_timestamp").desc(), F.col("advertisement_id")))
-    marked = pairs.select("advertisement_id", _rev().alias("__rev"), (first == 1).alias("__first"),
-                          (last == 1).alias("__last")).where(F.col("__first") | F.col("__last"))
-    return marked.groupBy("advertisement_id").agg(
-        F.count_if("__first").alias("first_touch_sales"),
-        F.coalesce(F.sum(F.when(F.col("__first"), F.col("__rev"))), F.lit(0.0)).alias("first_touch_revenue"),
-        F.count_if("__last").alias("last_touch_sales"),
-        F.coalesce(F.sum(F.when(F.col("__last"), F.col("__rev"))), F.lit(0.0)).alias("last_touch_revenue"),
+    age = F.col("sales_transaction_date").cast("timestamp_ntz") - F.col("advertisement_timestamp")
+    touches = reached_days(ads, days).withColumn("age", age).groupBy(*PRODUCT_DAY).agg(
+        F.min(F.struct("advertisement_timestamp", "advertisement_id"))["advertisement_id"].alias("first"),
+        F.min(F.struct("age", "advertisement_id"))["advertisement_id"].alias("last"),
+    )
+    credited = product_days(sales).join(touches, PRODUCT_DAY).select(
+        "sales", "revenue", F.explode(F.create_map(F.lit("first"), "first", F.lit("last"), "last")).alias("touch", "advertisement_id"))
+    total = lambda touch, column, zero: F.coalesce(F.sum(F.when(F.col("touch") == touch, F.col(column))), F.lit(zero))
+    return credited.groupBy("advertisement_id").agg(
+        total("first", "sales", 0).alias("first_touch_sales"),
+        total("first", "revenue", 0.0).alias("first_touch_revenue"),
+        total("last", "sales", 0).alias("last_touch_sales"),
+        total("last", "revenue", 0.0).alias("last_touch_revenue"),
     )
 
 
@@ -159,26 +161,21 @@ def attribution_window_sensitivity(
 ) -> DataFrame:
     """Sales, matched sales and (sale, ad) pairs for each lookback window length.
 
-    One lookback join with the longest window finds every pair; the lag from
-    ad time to sale midnight decides which shorter windows a pair also meets.
+    Ads are counted per sale day they reach and window that holds them; a day's
+    pairs are then its sales times its ads.  Ads of one product and day are
+    counted first, so a longer window doesn't copy single ads.
     """
-    longest = max(windows)
-    known = sales.where(F.col("product_id").isNotNull())
-    lag = F.col("sales_transaction_date").cast("timestamp_ntz") - F.col("advertisement_timestamp")
-    pairs = lookback_pairs(known, ads, longest, how="inner").select("sales_transaction_id", lag.alias("__lag"))
-    per_sale = pairs.groupBy("sales_transaction_id").agg(F.min("__lag").alias("__lag"))
-    # one aggregation over pairs, per-sale minimum lags and all sales, told apart by `__kind`
-    rows = (
-        pairs.select(F.lit("pair").alias("__kind"), "__lag")
-        .unionByName(per_sale.select(F.lit("sale").alias("__kind"), "__lag"))
-        .unionByName(known.select(F.lit("all").alias("__kind"), F.lit(None).cast(pairs.schema["__lag"].dataType)
-                                  .alias("__lag")))
-    )
-    aggs = [F.count_if(F.col("__kind") == "all").alias("sales")]
+    day = F.col("advertisement_timestamp").cast("date").cast("timestamp_ntz")
+    time = F.when(F.col("advertisement_timestamp") == day, day).otherwise(day + F.make_dt_interval(hours=F.lit(12)))
+    counted = ads.groupBy("product_id", time.alias("advertisement_timestamp")).agg(F.count(F.lit(1)).alias("ads"))
+    ads_within = [F.sum(F.when(F.col("days_after") <= n, F.col("ads")).otherwise(0)).alias(f"a{n}") for n in windows]
+    reached = reached_days(counted, max(windows)).groupBy(*PRODUCT_DAY).agg(*ads_within)
+    rows = product_days(sales).join(reached, PRODUCT_DAY, "left")
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0))
+    aggs = [total(F.col("sales")).alias("sales")]
     for n in windows:
-        within = F.col("__lag") <= F.make_dt_interval(F.lit(n))
-        aggs.append(F.count_if((F.col("__kind") == "sale") & within).alias(f"m{n}"))
-        aggs.append(F.count_if((F.col("__kind") == "pair") & within).alias(f"p{n}"))
+        aggs.append(total(F.when(F.col(f"a{n}") > 0, F.col("sales"))).alias(f"m{n}"))
+        aggs.append(total(F.col("sales") * F.col(f"a{n}")).alias(f"p{n}"))
     stack = ", ".join(f"{n}L, m{n}, p{n}" for n in windows)
     return rows.agg(*aggs).selectExpr(
         "sales", f"stack({len(windows)}, {stack}) as (window_days, matched_sales, pairs)"

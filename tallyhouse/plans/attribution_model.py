@@ -21,10 +21,10 @@ equations are solved.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.reports import LOOKBACK_DAYS, lookback_pairs
+from tallyhouse.plans.reports import LOOKBACK_DAYS, product_days, reached_days
 
 
 def _lag_days(sale_day: str, ad_time: str):
@@ -82,14 +82,13 @@ def data_driven_attribution(sales: DataFrame, ads: DataFrame, days: int = LOOKBA
         weights = [1.0] * len(weights)
     weight = F.element_at(F.array(*[F.lit(w) for w in weights]), _lag_days(
         "sales_transaction_date", "advertisement_timestamp") + 1)
-    pairs = lookback_pairs(sales, ads, days, how="inner").withColumn(
-        "__score", weight * F.greatest(F.col("advertisment_impression"), F.lit(0)).cast("double")
-    )
-    per_sale = Window.partitionBy("sales_transaction_id")
-    total = F.sum("__score").over(per_sale)
-    share = F.when(total > 0, F.col("__score") / total).otherwise(1.0 / F.count(F.lit(1)).over(per_sale))
-    credited = pairs.withColumn("__credit", F.col("revenue_per_sales").cast("double") * share)
-    return credited.groupBy("advertisement_id", "product_id").agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.sum("__credit").alias("attributed_revenue"),
+    score = weight * F.greatest(F.col("advertisment_impression"), F.lit(0)).cast("double")
+    key = ["product_id", "sales_transaction_date"]
+    scored = reached_days(ads, days).select("advertisement_id", *key, score.alias("score"))
+    # all sales of a product and day share their ads, so revenue is split once per day
+    totals = scored.groupBy(*key).agg(F.sum("score").alias("total"), F.count(F.lit(1)).alias("ads"))
+    share = F.when(F.col("total") > 0, F.col("score") / F.col("total")).otherwise(1.0 / F.col("ads"))
+    return scored.join(product_days(sales).join(totals, key), key).groupBy("advertisement_id", "product_id").agg(
+        F.sum("sales").alias("sales"),
+        F.sum(F.col("revenue") * share).alias("attributed_revenue"),
     )

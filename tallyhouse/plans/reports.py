@@ -157,6 +157,27 @@ def lookback_pairs(sales: DataFrame, ads: DataFrame, days: int = LOOKBACK_DAYS,
     )
 
 
+def product_days(sales: DataFrame) -> DataFrame:
+    """Sale count and revenue per known product and sale day."""
+    return sales.where(F.col("product_id").isNotNull()).groupBy("product_id", "sales_transaction_date").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum(F.col("revenue_per_sales").cast("double")).alias("revenue"))
+
+
+def reached_days(ads: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Each ad of a known product once per sale day it qualifies for.
+
+    A sale day qualifies when its midnight is in [ad time, ad time + `days`
+    days], whichever sale it is, so credit can be worked out per (product, day)
+    without pairing single sales with ads.  `days_after` counts the calendar
+    days from the ad's to the sale's.
+    """
+    day = F.col("advertisement_timestamp").cast("date")
+    first = F.when(F.col("advertisement_timestamp") == day.cast("timestamp_ntz"), 0).otherwise(1)
+    known = ads.where(F.col("advertisement_timestamp").isNotNull() & F.col("product_id").isNotNull() & (first <= days))
+    return known.withColumn("days_after", F.explode(F.sequence(first, F.lit(days)))).withColumn(
+        "sales_transaction_date", F.date_add(day, F.col("days_after")))
+
+
 def pair_counts(sales: DataFrame, ads: DataFrame, weight: str | None = None, days: int = LOOKBACK_DAYS) -> DataFrame:
     """How many attribution rows carry each (product, ad time, sale day).
 
