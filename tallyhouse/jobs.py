@@ -407,19 +407,35 @@ def csv_rep_rows(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.landed_rows(_parsed(spark, folder), "crm_data_long")
 
 
-def _land_deliveries(spark: SparkSession, folder: str) -> tuple[delivery.ParsedDeliveries, str]:
-    parsed = _parsed(spark, folder)
-    root = fresh_folder(spark, "landing")
+def _land_deliveries(spark: SparkSession, folder: str) -> tuple[delivery.ParsedDeliveries, str, dict[str, str]]:
+    """Land each feed's deliveries on its own; returns them, the landing folder and why a feed failed."""
+    parsed, root, failed = _parsed(spark, folder), fresh_folder(spark, "landing"), {}
     for feed, name in delivery.LANDING_NAME.items():
-        rows = delivery.landed_rows(parsed, feed).drop("file_path", "line_number")
-        feeds.land(rows, root, name)
-    return parsed, root
+        try:
+            feeds.land(delivery.landed_rows(parsed, feed).drop("file_path", "line_number"), root, name)
+        except Exception as error:  # reported with the feed's files; the other feeds still land
+            failed[feed] = f"landing failed: {(str(error).splitlines() or [''])[0]}"
+    return parsed, root, failed
 
 
 def land_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Land every CSV delivery into its feed's load-day partition; one status row per file."""
-    parsed, _ = _land_deliveries(spark, folder)
-    return parsed.files
+    """Land every CSV delivery into its feed's load-day partition; one status row per file.
+
+    Every written partition is read back.  Files of a feed that could not be
+    written, or of a partition that came back with another schema or without
+    rows, are reported as rejected with the reason.
+    """
+    parsed, root, failed = _land_deliveries(spark, folder)
+    wrong = _read_back(spark, parsed, root, failed).where("not schema_matches or row_count = 0").select(
+        "feed", "load_date", F.lit("partition read back with another schema or no rows").alias("problem"))
+    files = parsed.files.join(F.broadcast(wrong), ["feed", "load_date"], "left")  # one row per feed and day at most
+    for feed, reason in failed.items():
+        files = files.withColumn("problem", F.when(F.col("feed") == feed, F.lit(reason)).otherwise(F.col("problem")))
+    lost = (F.col("rows") > 0) & F.col("problem").isNotNull()
+    return files.select(
+        "file_path", "feed", "load_date", F.when(lost, "rejected").otherwise(F.col("status")).alias("status"),
+        F.when(lost, 0).otherwise(F.col("rows")).cast("long").alias("rows"),
+        F.when(lost, F.col("problem")).otherwise(F.col("reason")).alias("reason"))
 
 
 LANDING_TYPES = {
@@ -433,12 +449,19 @@ LANDING_TYPES = {
 
 def landing_schema_verify(spark: SparkSession, folder: str) -> DataFrame:
     """Land the CSV deliveries, then read each written partition back and check its schema."""
-    parsed, root = _land_deliveries(spark, folder)
+    parsed, root, failed = _land_deliveries(spark, folder)
+    if failed:
+        raise RuntimeError("; ".join(f"{feed}: {reason}" for feed, reason in failed.items()))
+    return _read_back(spark, parsed, root)
+
+
+def _read_back(spark: SparkSession, parsed: delivery.ParsedDeliveries, root: str, skip=()) -> DataFrame:
+    """Row count and schema check of every landed partition, feeds in `skip` left out."""
     out = None
     landed = parsed.files.where(F.col("status") == "landed").select("feed", "load_date").distinct().collect()
     for feed, name in delivery.LANDING_NAME.items():
         days = sorted({r["load_date"] for r in landed if r["feed"] == feed})
-        if not days:
+        if not days or feed in skip:
             continue
         v = delivery.verify_landing(spark, f"{root}/{name}", days, LANDING_TYPES[name]).select(
             F.lit(feed).alias("feed"), "load_date", "row_count", "schema_matches"

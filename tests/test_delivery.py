@@ -6,7 +6,8 @@ All file contents below are made up for the test.
 import datetime as dt
 import math
 
-from tallyhouse.sources import delivery
+from tallyhouse import jobs
+from tallyhouse.sources import delivery, feeds
 
 DAY = dt.date(2025, 4, 1)
 
@@ -74,3 +75,22 @@ def test_missing_columns_sorted(spark):
     df = _files(spark, [("x.csv", "dsp_data_long", ["ad_id,Brand,timestamp,clicks,extra"])])
     row = delivery.missing_columns(df).collect()[0]
     assert row["missing_columns"] == ["brand", "impressions", "product_id"] and row["ok"] is False
+
+
+def test_failing_feed_leaves_the_others_landed(spark, tmp_path, monkeypatch):
+    _files(spark, [
+        ("s.csv", "sales_data_long", ["transaction_id,product_id,rep_id,date,revenue", "T1,P1,R1,2025-01-01,1"]),
+        ("a.csv", "dsp_data_long", ["ad_id,brand,product_id,timestamp,impressions,clicks", "A1,b,P1,2025-01-01 00:00:00,1,0"]),
+        ("h.csv", "crm_data_long", ["rep_id,rep_name,team,region,start_date,end_date"]),
+    ]).write.parquet(str(tmp_path / "feed_files.parquet"))
+    land = feeds.land
+
+    def failing(rows, root, name):
+        if name == feeds.DSP_FEED:
+            raise OSError("no space left")
+        return land(rows, root, name)
+
+    monkeypatch.setattr(feeds, "land", failing)
+    status = {r["file_path"]: (r["status"], r["rows"], r["reason"]) for r in jobs.land_feed_files(spark, str(tmp_path)).collect()}
+    assert status == {
+        "s.csv": ("landed", 1, None), "a.csv": ("rejected", 0, "landing failed: no space left"), "h.csv": ("landed", 0, None)}
