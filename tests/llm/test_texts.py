@@ -1,6 +1,9 @@
+import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tallyhouse.llm.fuzzy_lines import drop_repeated_lines
 from tallyhouse.llm.language import learn_languages, predict_language
 from tallyhouse.llm.personal_data import find_personal_data
@@ -75,6 +78,28 @@ def test_one_of_similar_lines_stays(spark):
     assert drop_repeated_lines(made_up(spark, [])).count() == 0
 
 
+def test_similar_lines_of_any_length_are_found(spark):
+    # made-up lines, and copies in which words or characters are replaced up to an edit similarity of 0.8
+    draw, lines = random.Random(5), []
+    for i in range(120):
+        line = words(1000 + i, [5, 7, 10, 20, 35, 50][i % 6])
+        new, left = line.split(" "), len(line) // 5
+        for k in draw.sample(range(len(new)), len(new)):
+            if len(new[k]) > left:
+                break
+            left -= len(new[k])
+            new[k] = "".join(draw.choice("xyz") for _ in new[k])
+        lines += [line, " ".join(new)]
+    lines += ["文字列の比較は行ごとに行う", "文字列の比較は列ごとに行う", "abcde", "abxde", "abcdefghi", "abcdefgh", "wxyz", "wxy"]
+    docs = made_up(spark, [(i, x, "en", "a") for i, x in enumerate(lines)])
+    one, other = (docs.selectExpr(f"doc_id {x}", f"text text_{x}") for x in "ab")
+    near = one.join(other, F.expr("a < b and levenshtein(text_a, text_b) <= 0.2 * greatest(length(text_a), length(text_b))"))
+    want = {r["b"] for r in near.select("b").collect()}
+    got = {r["doc_id"] for r in drop_repeated_lines(docs).where("n_removed = 1").collect()}
+    assert len(want) == 123 and got <= want and len(got) >= 0.98 * len(want)
+    assert {241, 243, 245} <= got
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     # invented languages: each has its own letters
     letters = {"en": "aeinorst", "de": "aeinorsz", "fr": "aeiouqlv", "es": "aeiouzlc"}
