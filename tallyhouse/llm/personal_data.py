@@ -64,7 +64,8 @@ def find_personal_data(
     digits or at signs that follow them make up a graph, in which the matches
     are seeds of score 1.  In each round a pattern scores the mean of what
     follows it, and a word the score of its best trusted pattern.  A pattern is
-    trusted at a score of `confidence` with at least `support` different seeds.
+    trusted at a score of `confidence` with at least `support` different seeds
+    or words that trusted patterns have added in the round before.
     Words of at least six characters after trusted patterns are added, as the
     kind that most often follows.
     """
@@ -94,16 +95,24 @@ def find_personal_data(
         "base", lambda b: (b["start"] < F.col("m.start") + F.length("m.word")) & (b["end"] > F.col("m.start"))), F.lit(0)).alias("seed"))
     words = stored(words.select("row_number", "start", "word", "pattern", F.col("seed.kind").alias("kind"), F.col("seed.value").alias("value")), "mentions")
     edges = words.groupBy("pattern", "word").agg(F.count("*").alias("n"), F.max("kind").alias("kind"))
-    seeds = words.where("kind is not null").groupBy("pattern").agg(F.count_distinct("value").alias("seeds"), F.mode("kind", True).alias("likely"))
-    edges = stored(edges.join(seeds.where(F.col("seeds") >= support), "pattern"), "patterns")
-    scores = edges.select("word").distinct().withColumn("score", F.lit(0.0))
+    seeds = words.where("kind is not null").groupBy("pattern").agg(F.count_distinct("value").alias("seeds"))
+    addable = F.col("kind").isNull() & (F.length("word") >= 6)
+    most = edges.groupBy("pattern").agg(F.count_if(addable).alias("most")).join(seeds, "pattern", "left").withColumn("seeds", F.coalesce("seeds", F.lit(0)))
+    # patterns with fewer seeds and other words than this can't gain support in any round
+    edges = stored(edges.join(most.where(F.col("seeds") + F.col("most") >= support).drop("most"), "pattern"), "patterns")
+    scores = edges.select("word", F.lit(0.0).alias("score"), F.lit(0).alias("told")).limit(0)
     for _ in range(rounds):
-        told_by = F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.col("score"))
-        graded = edges.join(scores, "word").groupBy("pattern").agg((F.sum(told_by * F.col("n")) / F.sum("n")).alias("trust"))
-        trusted = stored(graded.where(F.col("trust") >= confidence), "trusted-patterns")
-        scores = edges.join(trusted, "pattern", "left").groupBy("word").agg(F.coalesce(F.max("trust"), F.lit(0.0)).alias("score"))
-    kind = edges.select("pattern", "likely").distinct()
-    new = words.where("kind is null and length(word) >= 6").join(trusted.join(kind, "pattern"), "pattern")
+        told_by = F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.coalesce("score", F.lit(0.0)))
+        follows = F.array(*[F.sum(F.when(F.coalesce("kind", "told") == k, F.col("n")).otherwise(0)) for k in range(len(KINDS))])
+        graded = edges.join(scores, "word", "left").groupBy("pattern").agg(
+            (F.sum(told_by * F.col("n")) / F.sum("n")).alias("trust"), follows.alias("follows"),
+            (F.max("seeds") + F.count_if(addable & F.col("score").isNotNull())).alias("support"))
+        likely = (F.array_position("follows", F.array_max("follows")) - 1).cast("int")
+        trusted = graded.where((F.col("trust") >= confidence) & (F.col("support") >= support))
+        trusted = stored(trusted.select("pattern", "trust", likely.alias("likely")), "trusted-patterns")
+        best = edges.join(trusted, "pattern").groupBy("word").agg(F.max(F.struct("trust", "likely")).alias("best"))
+        scores = best.select("word", F.col("best.trust").alias("score"), F.col("best.likely").alias("told"))
+    new = words.where("kind is null and length(word) >= 6").join(trusted, "pattern")
     new = new.groupBy("row_number").agg(F.sort_array(F.collect_list(F.struct(F.col("likely").alias("kind"), "start", (F.col("start") + F.length("word")).alias("end")))).alias("found"))
     plain = F.transform("base", lambda b: F.struct(b["kind"].alias("kind"), b["start"].alias("start"), b["end"].alias("end")))
     empty = F.array().cast("array<struct<kind: int, start: int, end: int>>")

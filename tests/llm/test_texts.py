@@ -53,6 +53,16 @@ def test_contexts_of_known_data_find_new_identifiers(spark):
     assert list(found) == [99] and found[99][0]["start"] == len("please reach me: ")
 
 
+def test_contexts_of_found_identifiers_find_more(spark):
+    # addresses and customer numbers made up for the test
+    rows = [f"reach me: user{i}@mail.example.com" for i in range(100)]
+    rows += [f"reach me: client-{i + 10} {words(i, 4)} account holder client-{i + 10}" for i in range(12)] + ["new account holder client-99"]
+    got = collected(find_personal_data(made_up(spark, [(i, x, "en", "a") for i, x in enumerate(rows)])))
+    found = {r["doc_id"]: [(s["kind"], s["start"]) for s in r["found"]] for r in got if r["found"]}
+    assert found.pop(112) == [("email", len("new account holder "))]
+    assert sorted(found) == list(range(100, 112)) and all(len(x) == 2 for x in found.values())
+
+
 def test_repeated_passages_match_all_strings(spark):
     rows, length = made_up_rows(), 400
     count = Counter(raw[i : i + length] for r in rows for raw in [(r[1] or "").encode()] for i in range(len(raw) - length + 1))
