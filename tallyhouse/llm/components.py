@@ -43,6 +43,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
+def open_sides(placed: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of `placed` (bucket, component, ...) to join on the bucket, so that nodes of different components meet.
+
+    `parts` holds (bucket, component, n).  The second side lacks each bucket's
+    largest component, `main` marks its rows in the first.  Rows of one
+    component then meet no more often than the largest component meets the
+    others, however large it is.
+    """
+    largest = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("largest"))
+    marked = placed.join(largest, "bucket").withColumn("main", F.col("component") == F.col("largest.component")).drop("largest")
+    return marked, marked.where("not main").drop("main")
+
+
 def linked_groups(
     members: DataFrame, verify: Callable[[DataFrame], DataFrame], traits: DataFrame, possible: Callable[[Column, Column], Column], rounds: int = 2,
 ) -> DataFrame:
@@ -80,11 +93,11 @@ def linked_groups(
             if still <= 4 * size or stalled or turn == rounds:
                 # nodes may share many buckets: a pair is formed in the least of them only
                 own = placed.groupBy("node").agg(F.collect_set("bucket").alias("all"))
-                sides = placed.join(own, "node").join(traits, "node")
-                one, other = (sides.select("bucket", F.col("node").alias(x), F.col("component").alias(f"c{x}"), F.col("all").alias(f"all_{x}"), F.col("trait").alias(f"trait_{x}")) for x in "ab")
+                sides = open_sides(placed.join(own, "node").join(traits, "node"), parts)
+                one, other = (side.withColumnsRenamed({"node": x, "component": f"c{x}", "all": f"all_{x}", "trait": f"trait_{x}"}) for side, x in zip(sides, "ab"))
                 least = F.array_min(F.array_intersect("all_a", "all_b")) == F.col("one_bucket")
                 one, other = one.withColumnRenamed("bucket", "one_bucket"), other.withColumnRenamed("bucket", "other_bucket")
-                open_pair = (F.col("one_bucket") == F.col("other_bucket")) & (F.col("ca") < F.col("cb"))
+                open_pair = (F.col("one_bucket") == F.col("other_bucket")) & (F.col("main") | (F.col("ca") < F.col("cb")))
                 pairs = one.join(other, open_pair & possible(F.col("trait_a"), F.col("trait_b")) & least).select("a", "b")
                 links = stored(links.unionByName(verify(pairs)), "verified")
                 groups = connected_components(links)

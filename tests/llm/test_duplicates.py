@@ -4,6 +4,7 @@ from hashlib import sha256
 import numpy as np
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.components import open_sides
 from tallyhouse.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates, frequent_digests
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, may_be_similar, near_duplicates, parities
 from tests.llm.documents import collected, made_up, made_up_rows, words
@@ -54,6 +55,17 @@ def test_bounds_never_rule_out_similar_sets(spark):
     assert any(r["similar"] for r in told) and any(not r["possible"] for r in told)
 
 
+def test_a_large_component_does_not_meet_itself(spark):
+    # in bucket 1 a component of 500 nodes and a single one, in bucket 2 components of 3, 2 and 1
+    rows = [(1, i, 0) for i in range(500)] + [(1, 500, 500)] + [(2, 600 + i, c) for i, c in enumerate([600, 600, 600, 603, 603, 605])]
+    placed = spark.createDataFrame(rows, "bucket long, node long, component long")
+    one, other = open_sides(placed, placed.groupBy("bucket", "component").agg(F.count("*").alias("n")))
+    met = one.join(other.select("bucket", F.col("node").alias("b"), F.col("component").alias("cb")), "bucket")
+    assert met.count() <= 3 * (500 + 11)
+    pairs = Counter(frozenset((r["node"], r["b"])) for r in met.where("main or component < cb").collect())
+    assert pairs == Counter(frozenset((a, b)) for k, a, c in rows for m, b, d in rows if k == m and c < d)
+
+
 def test_near_groups_match_all_pairs(spark):
     base = words(7, 300).split()
     # copies with more and more words changed, so that some only reach the group through others
