@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import (
-    embeddings, exact_duplicates, fuzzy_lines, language, mixing, near_duplicates, packing, personal_data, repeated_passages,
-    token_files, token_ids,
+    byte_pairs, embeddings, exact_duplicates, fuzzy_lines, language, mixing, near_duplicates, packing, personal_data,
+    repeated_passages, resampling, token_files, token_ids,
 )
 from tallyhouse.llm.work import table
 from tallyhouse.session import fresh_folder
@@ -90,3 +90,17 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document enter a mix in which sources meet their target weights."""
     return mixing.mix_sources(table(spark, folder, "documents")).drop("row_number", "source")
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-pair token ids and of the text they decode to."""
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    coded = byte_pairs.decode_ids(byte_pairs.encode_texts(table(spark, folder, "documents"), ranks), ranks)
+    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn by how much their wording resembles that of the benchmark texts."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
