@@ -119,6 +119,12 @@ def brand_revenue_yoy(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.brand_revenue_yoy(_final_sales(spark, folder), feeds.read_table(spark, folder, feeds.BRAND_SEED))
 
 
+def brand_halo_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue that followed ads for the product, only ads for its brand, or none."""
+    return analytics.brand_halo_sales(
+        _final_sales(spark, folder), _final_ads(spark, folder), feeds.read_table(spark, folder, feeds.BRAND_SEED))
+
+
 def top_products_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.top_products_by_year(_final_sales(spark, folder))
 
@@ -407,9 +413,9 @@ def csv_rep_rows(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.landed_rows(_parsed(spark, folder), "crm_data_long")
 
 
-def _land_deliveries(spark: SparkSession, folder: str) -> tuple[delivery.ParsedDeliveries, str, dict[str, str]]:
+def _land_deliveries(spark: SparkSession, folder: str, root: str | None = None) -> tuple[delivery.ParsedDeliveries, str, dict[str, str]]:
     """Land each feed's deliveries on its own; returns them, the landing folder and why a feed failed."""
-    parsed, root, failed = _parsed(spark, folder), fresh_folder(spark, "landing"), {}
+    parsed, root, failed = _parsed(spark, folder), root or fresh_folder(spark, "landing"), {}
     for feed, name in delivery.LANDING_NAME.items():
         try:
             feeds.land(delivery.landed_rows(parsed, feed).drop("file_path", "line_number"), root, name)
@@ -425,7 +431,10 @@ def land_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     written, or of a partition that came back with another schema or without
     rows, are reported as rejected with the reason.
     """
-    parsed, root, failed = _land_deliveries(spark, folder)
+    return _file_status(spark, *_land_deliveries(spark, folder))
+
+
+def _file_status(spark: SparkSession, parsed: delivery.ParsedDeliveries, root: str, failed: dict[str, str]) -> DataFrame:
     wrong = _read_back(spark, parsed, root, failed).where("not schema_matches or row_count = 0").select(
         "feed", "load_date", F.lit("partition read back with another schema or no rows").alias("problem"))
     files = parsed.files.join(F.broadcast(wrong), ["feed", "load_date"], "left")  # one row per feed and day at most
@@ -491,6 +500,11 @@ def sales_state_as_of(spark: SparkSession, folder: str, as_of: dt.date = AS_OF_D
     return daily_final_sales(spark, folder, as_of)
 
 
+def revenue_restatements_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """What each daily run added to and corrected in the revenue of every sales month."""
+    return replay.revenue_restatements(replay.staged_sales_history(_landed(spark, folder, feeds.SALES_FEED)))
+
+
 def incremental_vs_rebuild_diff(spark: SparkSession, folder: str) -> DataFrame:
     return replay.rebuild_diff(daily_final_sales(spark, folder), _final_sales(spark, folder))
 
@@ -556,6 +570,24 @@ def sales_partition_backfill(spark: SparkSession, folder: str, day: dt.date = BA
     return wh.final(sales)
 
 
+def inbox_delivery_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Take new CSV deliveries to current sales, on top of a warehouse built from the landed history.
+
+    The deliveries are landed, each file's status is kept as the table
+    `quality/deliveries`, and one scheduled run for each delivery day takes it through every
+    layer and report.  Rejected files add nothing.  Returns final sales.
+    """
+    wh = full_build(landed_warehouse(spark, folder, "inbox"))
+    history = wh.landed_days()
+    parsed, root, failed = _land_deliveries(spark, folder, wh.landing_root)
+    tables.replace_table(spark, _file_status(spark, parsed, root, failed), wh.path("quality", "deliveries"),
+                         tables.version_tag(layers.DEFAULT_RUN_TS))
+    for day in wh.landed_days():
+        if day not in history:
+            wh.run(layers.day_instant(day) + dt.timedelta(hours=12), up_to=day)
+    return wh.final(WAREHOUSE_FEEDS["sales"])
+
+
 # ---------------------------------------------------------------- streaming
 
 

@@ -141,3 +141,21 @@ def attach_in_force(
     return joined.select(
         *[facts[c] for c in facts.columns], *[F.col(f"__st_{c}").alias(out) for c, out in names.items()]
     )
+
+
+def covered_ranges(events: DataFrame, keys: Sequence[str], time: str, days: int = 7) -> DataFrame:
+    """(keys, first_day, last_day): the days whose midnight m satisfies t <= m <= t + `days` days for an event time t.
+
+    The ranges of a key are merged where they overlap or touch, so they are
+    disjoint and a day lies in at most one.  Events without a time or a key have none.
+    A key has two windows a day at most after duplicates are dropped, however many events.
+    """
+    day = F.to_date(time)
+    first = F.date_add(day, (F.col(time) > day.cast("timestamp_ntz")).cast("int"))
+    known = events.dropna(subset=[*keys, time])
+    windows = known.select(*keys, first.alias("first_day"), F.date_add(day, days).alias("last_day")).distinct()
+    order = Window.partitionBy(*keys).orderBy("first_day", "last_day")
+    reached = F.max("last_day").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("first_day") > F.date_add(reached, 1), F.lit(True)).cast("int")
+    return windows.withColumn("range", apart).withColumn("range", F.sum("range").over(order)).groupBy(*keys, "range").agg(
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")).drop("range")

@@ -46,24 +46,6 @@ def high_water_mark(df: DataFrame, column: str):
     return df.agg(F.max(column).alias("mark")).first()["mark"]
 
 
-def instant_mark(df: DataFrame, column: str) -> int | None:
-    """Largest instant of a timestamp column in epoch microseconds (None when empty).
-
-    Kept as an integer so no time zone of the Python process is involved.
-    """
-    return df.agg(F.max(F.unix_micros(F.col(column))).alias("mark")).first()["mark"]
-
-
-def newer_than_instant(df: DataFrame, column: str, mark_micros: int | None) -> DataFrame:
-    """Rows whose instant is strictly after the mark (epoch microseconds); all without a mark.
-
-    The bound folds to a timestamp literal, so it reaches the Parquet filter.
-    """
-    if mark_micros is None:
-        return df
-    return df.where(F.col(column) > F.timestamp_micros(F.lit(mark_micros)))
-
-
 def newer_than(df: DataFrame, column: str, mark) -> DataFrame:
     """Rows strictly after the mark; everything when there is no mark.
 

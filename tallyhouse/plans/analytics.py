@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tallyhouse.functions.columns import click_through_rate, try_date
-from tallyhouse.operators.joins import broadcast_if_small, lookback_join
+from tallyhouse.operators.joins import broadcast_if_small, covered_ranges, lookback_join
 from tallyhouse.plans.reports import LOOKBACK_DAYS, daily_ad_totals, product_days, reached_days, yearly_growth
 
 PRODUCT_DAY = ["product_id", "sales_transaction_date"]
@@ -596,3 +596,26 @@ def team_revenue_yoy(sales_in_force: DataFrame) -> DataFrame:
     the previous year's total and growth (no stint in force: NULL team)."""
     with_year = sales_in_force.withColumn("sales_year", F.year("sales_transaction_date").cast("long"))
     return yearly_growth(with_year, "sales_representative_team", "total_revenue", "prev_year_revenue")
+
+
+def brand_halo_sales(sales: DataFrame, ads: DataFrame, seed: DataFrame, days: int = 7) -> DataFrame:
+    """Sales and revenue per brand and year by the nearest ad support of the `days` days before the sale.
+
+    'product' if the product itself was advertised, else 'brand' if the brand
+    was, else 'none'.  Products without a lookup brand are left out; NaN and
+    infinite revenue counts 0.  Sales are summed per product and day first, and
+    each day looks up one merged range of ad days of its product and one of its brand.
+    """
+    revenue = F.col("revenue_per_sales").cast("double")
+    finite = F.when(F.abs(revenue) < float("inf"), revenue).otherwise(0.0)
+    daily = sales.groupBy("product_id", "sales_year", F.col("sales_transaction_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("sales"), F.sum(finite).alias("revenue"))
+    daily = with_seed_brand(daily, seed).where(F.col("brand").isNotNull())
+    named = ads.select("product_id", F.lower(strip_ws(F.col("brand"))).alias("brand"), "advertisement_timestamp")
+    for key, flag in (("product_id", "own"), ("brand", "halo")):
+        ranges = covered_ranges(named, [key], "advertisement_timestamp", days).withColumn(flag, F.lit(True)).alias("r")
+        held = (F.col(f"d.{key}") == F.col(f"r.{key}")) & F.col("d.day").between(F.col("r.first_day"), F.col("r.last_day"))
+        daily = daily.alias("d").join(ranges, held, "left").select("d.*", f"r.{flag}")
+    support = F.when(F.col("own"), "product").when(F.col("halo"), "brand").otherwise("none")
+    return daily.groupBy("brand", "sales_year", support.alias("ad_support")).agg(
+        F.sum("sales").alias("sales"), F.sum("revenue").alias("revenue"))

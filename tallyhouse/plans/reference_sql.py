@@ -598,3 +598,45 @@ FROM inc i FULL OUTER JOIN final_sales f ON i.transaction_id = f.sales_transacti
 WHERE i.transaction_id IS NULL OR f.sales_transaction_id IS NULL
    OR i.product_id IS DISTINCT FROM f.product_id OR i.rep_id IS DISTINCT FROM f.sales_representative_id
    OR i.d IS DISTINCT FROM f.sales_transaction_date OR i.r IS DISTINCT FROM f.revenue_per_sales"""
+
+BRAND_HALO_SALES = f"""
+WITH {FINAL_LAYER},
+s AS (SELECT f.*, lower(trim(b.brand)) AS sale_brand FROM final_sales f JOIN brand_seed b ON f.product_id = b.product_id),
+near AS (SELECT s.sales_transaction_id, bool_or(a.product_id IS NOT DISTINCT FROM s.product_id) AS own
+         FROM s JOIN final_dsp a ON (a.product_id = s.product_id OR trim(a.brand) = s.sale_brand)
+           AND a.advertisement_timestamp <= CAST(s.sales_transaction_date AS TIMESTAMP)
+           AND CAST(s.sales_transaction_date AS TIMESTAMP) <= a.advertisement_timestamp + INTERVAL 7 DAY
+         GROUP BY ALL)
+SELECT s.sale_brand AS brand, s.sales_year, CASE WHEN n.own THEN 'product' WHEN NOT n.own THEN 'brand' ELSE 'none' END AS ad_support,
+       COUNT(*) AS sales,
+       SUM(CASE WHEN isnan(revenue_per_sales) OR isinf(revenue_per_sales) THEN 0 ELSE CAST(revenue_per_sales AS DOUBLE) END) AS revenue
+FROM s LEFT JOIN near n USING (sales_transaction_id) GROUP BY ALL"""
+
+REVENUE_RESTATEMENTS_BY_RUN = f"""
+WITH winners AS (
+  SELECT transaction_id AS id, part_created AS run_day, {_date('date')} AS d,
+         CASE WHEN isnan(revenue) OR isinf(revenue) THEN CAST(revenue AS FLOAT) ELSE TRY_CAST(revenue AS FLOAT) END AS r
+  FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id, part_created ORDER BY product_id DESC NULLS LAST,
+          rep_id DESC NULLS LAST, date DESC NULLS LAST, revenue DESC NULLS LAST) AS rn FROM sales_feed) WHERE rn = 1
+),
+held AS (
+  SELECT id, run_day, date_trunc('month', d) AS m, CASE WHEN isnan(r) OR isinf(r) THEN 0 ELSE CAST(r AS DOUBLE) END AS r,
+         lead(run_day) OVER (PARTITION BY id ORDER BY run_day) AS until
+  FROM winners WHERE id IS NOT NULL AND d IS NOT NULL AND r IS NOT NULL
+),
+closing AS (
+  SELECT runs.run_day, m, SUM(r) AS revenue
+  FROM (SELECT DISTINCT run_day FROM held) runs JOIN held ON held.run_day <= runs.run_day AND (until IS NULL OR until > runs.run_day)
+  GROUP BY ALL
+),
+moved AS (
+  SELECT n.run_day, n.m, o.id IS NULL AS fresh, n.r AS after, CASE WHEN o.m = n.m THEN o.r END AS before
+  FROM held n LEFT JOIN held o ON o.id = n.id AND o.until = n.run_day
+  UNION ALL
+  SELECT n.run_day, o.m, false, NULL, o.r FROM held n JOIN held o ON o.id = n.id AND o.until = n.run_day WHERE o.m <> n.m
+)
+SELECT run_day, CAST(year(m) AS BIGINT) AS sales_year, CAST(month(m) AS BIGINT) AS sales_month,
+       COUNT(*) FILTER (fresh) AS new_sales, COALESCE(SUM(after) FILTER (fresh), 0) AS new_revenue,
+       COUNT(*) FILTER (NOT fresh) AS corrected_sales, COALESCE(SUM(before), 0) AS revenue_before,
+       COALESCE(SUM(after) FILTER (NOT fresh), 0) AS revenue_after, COALESCE(any_value(c.revenue), 0) AS closing_revenue
+FROM moved LEFT JOIN closing c USING (run_day, m) GROUP BY run_day, m"""

@@ -154,3 +154,38 @@ def rebuild_diff(incremental: DataFrame, rebuild: DataFrame) -> DataFrame:
         F.col("i_revenue_per_sales").alias("incremental_revenue"),
         F.col("r_revenue_per_sales").alias("rebuild_revenue"),
     )
+
+
+def revenue_restatements(staged: DataFrame) -> DataFrame:
+    """How each run changed the revenue of every sales month: new sales apart from corrections.
+
+    Every valid staged sale replaces its id's version of an earlier run.  Its
+    old value leaves the old sale month and its new value enters the new one,
+    and a month's closing revenue is the running sum of these changes.  NaN and
+    infinite revenue counts 0.
+    """
+    revenue = F.col("revenue_per_sales").cast("double")
+    named = staged.where("sales_transaction_id is not null and sales_transaction_date is not null and revenue_per_sales is not null")
+    valid = named.select(
+        "sales_transaction_id", F.col("part_created").alias("run_day"), F.trunc("sales_transaction_date", "month").alias("month"),
+        F.when(F.abs(revenue) < float("inf"), revenue).otherwise(0.0).alias("revenue"))
+    earlier = Window.partitionBy("sales_transaction_id").orderBy("run_day")
+    both = valid.withColumn("old_month", F.lag("month").over(earlier)).withColumn("old_revenue", F.lag("revenue").over(earlier))
+    new, stays, none = F.col("old_month").isNull(), F.col("old_month") == F.col("month"), F.lit(0.0)
+
+    def effect(month, is_new, added, before, after):
+        return F.struct(month.alias("month"), is_new.cast("long").alias("new_sales"), added.alias("new_revenue"),
+                        (~is_new).cast("long").alias("corrected_sales"), before.alias("revenue_before"), after.alias("revenue_after"))
+
+    value = F.col("revenue")
+    enters = effect(F.col("month"), new, F.when(new, value).otherwise(0.0), F.when(stays, F.col("old_revenue")).otherwise(0.0),
+                    F.when(new, 0.0).otherwise(value))
+    leaves = effect(F.col("old_month"), F.lit(False), none, F.col("old_revenue"), none)
+    effects = both.select("run_day", F.explode(F.when(new | stays, F.array(enters)).otherwise(F.array(enters, leaves))).alias("e"))
+    sums = effects.groupBy("run_day", "e.month").agg(*[
+        F.sum(f"e.{c}").alias(c) for c in ("new_sales", "new_revenue", "corrected_sales", "revenue_before", "revenue_after")])
+    closing = F.sum(F.col("new_revenue") - F.col("revenue_before") + F.col("revenue_after")).over(
+        Window.partitionBy("month").orderBy("run_day"))
+    return sums.select(
+        "run_day", F.year("month").cast("long").alias("sales_year"), F.month("month").cast("long").alias("sales_month"), "new_sales",
+        "new_revenue", "corrected_sales", "revenue_before", "revenue_after", closing.alias("closing_revenue"))

@@ -4,8 +4,9 @@
 
 * `run(instant, up_to)` is one scheduled incremental run.  Each layer reads
   only what is newer than the mark held by its own target (raw: the largest
-  landed day; staging and final: the largest ingestion instant), so a run
-  that stopped half-way is completed by simply running again.
+  landed day; staging and final: the last run that reached it), so a run that
+  stopped half-way is completed by simply running again.  Marks are read from
+  folder names, and a run without news starts no job.
 * `full_refresh(instant)` replaces every table with one built from the whole
   landing zone in one batch, checking each before its dependants are built.
 * `backfill(path, instant)` replays chosen landed files through every layer
@@ -37,7 +38,6 @@ from pyspark.sql.types import (
 )
 
 from tallyhouse.operators import quality
-from tallyhouse.operators.keyed import high_water_mark, instant_mark, newer_than, newer_than_instant
 from tallyhouse.plans import layers, replay, reports
 from tallyhouse.sources import feeds, tables
 
@@ -157,12 +157,13 @@ class Warehouse:
     """Tables of one warehouse under `root`; `landing_root` holds the landed feeds."""
 
     def __init__(self, spark: SparkSession, root: str, landing_root: str | None = None,
-                 stop_after_writes: int | None = None):
+                 stop_after_writes: int | None = None, parts: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.landing_root = (landing_root or f"{self.root}/landing").rstrip("/")
         self.stop_after_writes = stop_after_writes
         self.writes = 0
+        self.parts = parts  # of each final table; by default one for each 128 MB landed, 8 at least
 
     # ------------------------------------------------------------ locations
 
@@ -186,8 +187,7 @@ class Warehouse:
         return tables.read_appended(self.spark, self.path("staging", feed.staging), STAGING_SCHEMAS[feed.name], after)
 
     def final(self, feed: Feed) -> DataFrame:
-        df = tables.read_current(self.spark, self.path("final", feed.final), FINAL_SCHEMAS[feed.name])
-        return df if df is not None else self.spark.createDataFrame([], FINAL_SCHEMAS[feed.name])
+        return tables.read_keyed(self.spark, self.path("final", feed.final), FINAL_SCHEMAS[feed.name])
 
     def report(self, name: str) -> DataFrame:
         df = tables.read_current(self.spark, self.path("analytics", name), REPORT_SCHEMAS[name])
@@ -237,67 +237,77 @@ class Warehouse:
 
     def latest_instant(self) -> int | None:
         """Latest run instant held by the raw tables, in epoch microseconds."""
-        marks = [instant_mark(self.raw(f), "ingestion_timestamp") for f in FEEDS.values()]
-        marks = [m for m in marks if m is not None]
-        return max(marks) if marks else None
+        marks = [tables.last_run(self.spark, self.path("raw", f.raw)) for f in FEEDS.values()]
+        return max((m for m in marks if m is not None), default=None)
 
     # ------------------------------------------------------------ layer steps
 
     def load_raw(self, feed: Feed, instant: dt.datetime, up_to: dt.date | None = None,
                  use_mark: bool = True, path: str | None = None, replace: bool = False) -> bool:
         """Append newly landed partitions (or the files under `path`) to the raw table, or `replace` its content."""
-        landed = feeds.scan_landing(self.spark, self.landing(feed), path)
-        if use_mark and path is None and not replace:
-            landed = newer_than(landed, "part_created", high_water_mark(self.raw(feed), "part_created"))
-        if up_to is not None:
-            landed = landed.where(F.col("part_created") <= F.lit(up_to))
-        batch = layers.with_audit(landed, feed.delivered, instant)
+        landing, raw = self.landing(feed), self.path("raw", feed.raw)
+        chosen = [path] if path else []
+        if not path and not replace:
+            loaded = tables.days(self.spark, raw)[-1:] if use_mark else []
+            if loaded or up_to:
+                days = feeds.landed_days(self.spark, landing)
+                chosen = [feeds.partition_path(landing, d) for d in days if d > (loaded or [dt.date.min])[0] and d <= (up_to or d)]
+                if not chosen:
+                    return False
+        batch = layers.with_audit(feeds.scan_landing(self.spark, landing, *chosen), feed.delivered, instant)
         if not replace and batch.isEmpty():
             return False
         write = tables.replace_batches if replace else tables.append_batch
-        wrote = write(self.spark, batch, self.path("raw", feed.raw), instant)
+        wrote = write(self.spark, batch, raw, instant, by=[tables.DAY_COLUMN])
         if wrote:
             self._wrote()
         return wrote
 
     def stage(self, feed: Feed, instant: dt.datetime, replace: bool = False) -> bool:
-        """Type and deduplicate raw rows newer than the staging mark and append them, or `replace` all staged rows."""
-        mark = None if replace else instant_mark(self.staging(feed), "ingestion_timestamp")
-        batch = newer_than_instant(self.raw(feed, after=mark), "ingestion_timestamp", mark)
-        if not replace and batch.isEmpty():
+        """Type and deduplicate the raw runs newer than the staging mark and append them, or `replace` all staged rows."""
+        path = self.path("staging", feed.staging)
+        mark = None if replace else tables.last_run(self.spark, path)
+        if not replace and not tables.runs(self.spark, self.path("raw", feed.raw), mark):
             return False
         write = tables.replace_batches if replace else tables.append_batch
-        wrote = write(self.spark, feed.stage(batch), self.path("staging", feed.staging), instant)
+        wrote = write(self.spark, feed.stage(self.raw(feed, after=mark)), path, instant)
         if wrote:
             self._wrote()
         return wrote
 
     def finalize(self, feed: Feed, instant: dt.datetime, replace: bool = False) -> bool:
-        """Upsert the valid staged rows newer than the final mark into the final table, or `replace` its content."""
+        """Upsert the valid rows of the staged runs newer than the final mark into the final table, or `replace` its content."""
         path = self.path("final", feed.final)
-        current = None if replace else tables.read_current(self.spark, path, FINAL_SCHEMAS[feed.name])
-        mark = instant_mark(current, "ingestion_timestamp") if current is not None else None
-        staged = newer_than_instant(self.staging(feed, after=mark), "ingestion_timestamp", mark)
-        if not replace and staged.isEmpty():
+        mark = None if replace else tables.last_instant(self.spark, path)
+        if not replace and not tables.runs(self.spark, self.path("staging", feed.staging), mark):
             return False
-        batch = feed.finalize(staged)
-        table = layers.apply_batch(current, batch, feed.key)
-        # a batch without a valid row leaves the mark behind, so a rerun comes here again
-        tag = tables.next_tag(self.spark, path, instant) if replace else tables.version_tag(instant)
-        wrote = tables.replace_once(self.spark, table, path, tag)
-        if wrote:
-            self._wrote()
-        return wrote
+        batch = feed.finalize(self.staging(feed, after=mark))
+        if replace:
+            tables.replace_keyed(self.spark, batch, path, feed.key, self._free_tag(path, instant), self._parts(feed))
+        elif not tables.upsert_keyed(
+                self.spark, batch, path, FINAL_SCHEMAS[feed.name], feed.key, tables.version_tag(instant), self._parts(feed)):
+            return False
+        self._wrote()
+        return True
+
+    def _parts(self, feed: Feed) -> int:
+        """In how many parts to begin the feed's final table; runs rewrite only those their keys fall into."""
+        return self.parts or max(8, tables.stored_bytes(self.spark, self.landing(feed)) >> 27)
+
+    def _free_tag(self, path: str, instant: dt.datetime) -> str:
+        used = [t for t in tables.tags(self.spark, path) if t.startswith(tables.version_tag(instant)[:-4])]
+        return tables.version_tag(instant, len(used))
 
     def build_reports(self, instant: dt.datetime) -> None:
-        """Rebuild the three report tables from the current final tables (skips ones already built)."""
-        tag = tables.version_tag(instant)
-        for name, df in self._report_frames().items():
-            path = self.path("analytics", name)
-            if tag in tables.versions(self.spark, path):
-                continue
-            tables.replace_table(self.spark, df, path, tag)
-            self._wrote()
+        """Rebuild the three report tables from the current final tables, except those built since these last changed."""
+        changed = max((t for f in FEEDS.values() for t in tables.tags(self.spark, self.path("final", f.final))), default="")
+        built = {name: tables.versions(self.spark, self.path("analytics", name)) for name in REPORT_SCHEMAS}
+        old = [name for name, held in built.items() if not held or held[-1] < changed]
+        if old:
+            frames = self._report_frames()
+            for name in old:
+                tables.replace_table(self.spark, frames[name], self.path("analytics", name), tables.version_tag(instant))
+                self._wrote()
 
     def _report_frames(self) -> dict[str, DataFrame]:
         s, a, r = self.final(FEEDS["sales"]), self.final(FEEDS["ads"]), self.final(FEEDS["reps"])
@@ -355,20 +365,16 @@ class Warehouse:
 
     def _check_backfill(self, feed: Feed, path: str, instant: dt.datetime) -> None:
         """An instant names one batch: reject another partition at an instant already used."""
-        held = self.raw(feed).where(F.col("ingestion_timestamp") == F.lit(instant)).select("part_created").distinct()
-        if held.isEmpty():
+        held = tables.days(self.spark, self.path("raw", feed.raw), tables.micros(instant))
+        if not held:
             return
-        asked = feeds.scan_landing(self.spark, self.landing(feed), path).select("part_created").distinct()
-        if not asked.exceptAll(held).isEmpty():
+        asked = feeds.scan_landing(self.spark, self.landing(feed), path).select("part_created").distinct().collect()
+        if any(r["part_created"] not in held for r in asked):
             raise StaleRunError(f"{feed.raw} already holds another batch of run instant {instant}; use a later one")
 
     def landed_days(self) -> list[dt.date]:
         """Load days present in any landed feed."""
-        days = None
-        for f in FEEDS.values():
-            d = self.spark.read.parquet(self.landing(f)).select("part_created").distinct()
-            days = d if days is None else days.unionByName(d)
-        return sorted(r["part_created"] for r in days.distinct().collect())
+        return sorted({d for f in FEEDS.values() for d in feeds.landed_days(self.spark, self.landing(f))})
 
     def full_refresh(self, seed: DataFrame, instant: dt.datetime = layers.DEFAULT_RUN_TS) -> DataFrame:
         """Build every table from the whole landing zone in one batch, in dependency
@@ -441,11 +447,11 @@ class Warehouse:
             landed = feeds.scan_landing(self.spark, self.landing(f)).where(F.col("part_created") <= F.lit(up_to))
             raw = replay.raw_as_of(landed, f.delivered)
             run = F.unix_micros(F.col("ingestion_timestamp")).alias(tables.RUN_COLUMN)
-            tables.append_runs(self.spark, raw.select("*", run), self.path("raw", f.raw))
+            tables.append_runs(self.spark, raw.select("*", run), self.path("raw", f.raw), by=[tables.DAY_COLUMN])
             staged = staged_fns[f.name](landed)
             tables.append_runs(self.spark, staged.select("*", run), self.path("staging", f.staging))
             # the final state is built from the staging table just written, not recomputed
-            tables.replace_table(self.spark, final_fns[f.name](self.staging(f)), self.path("final", f.final), tag)
+            tables.replace_keyed(self.spark, final_fns[f.name](self.staging(f)), self.path("final", f.final), f.key, tag, self._parts(f))
         for name, df in self._report_frames().items():
             tables.replace_table(self.spark, df, self.path("analytics", name), tag)
 

@@ -8,6 +8,8 @@ file metadata; filters on `part_created` prune whole directories.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,10 +64,22 @@ def land(df: DataFrame, landing_root: str, feed: str, files_per_write: int | Non
     return path
 
 
-def scan_landing(spark: SparkSession, feed_path: str, path: str | None = None) -> DataFrame:
-    """Read a feed's landing folder (or a chosen sub-path of it) with `filename`.
+def partition_path(feed_path: str, day: dt.date) -> str:
+    return f"{feed_path.rstrip('/')}/part_created={day.isoformat()}"
+
+
+def landed_days(spark: SparkSession, feed_path: str) -> list[dt.date]:
+    """Load days in a feed's landing folder, by the names of its partitions."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(feed_path)
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(
+        spark._jvm.org.apache.hadoop.fs.Path(folder, "part_created=[0-9]*"))
+    return sorted(dt.date.fromisoformat(s.getPath().getName().split("=")[1]) for s in found or [])
+
+
+def scan_landing(spark: SparkSession, feed_path: str, *paths: str | None) -> DataFrame:
+    """Read a feed's landing folder (or chosen sub-paths of it) with `filename`.
 
-    `basePath` keeps `part_created` when a single partition or file is read.
+    `basePath` keeps `part_created` when single partitions or files are read.
     """
     reader = spark.read.option("basePath", feed_path)
-    return with_source_file(reader.parquet(path or feed_path))
+    return with_source_file(reader.parquet(*([p for p in paths if p] or [feed_path])))

@@ -4,8 +4,14 @@
   `ingestion_run=<instant in microseconds>`; a filter on that column prunes
   whole runs.  A refresh puts its batch into a new `generation=<number>`
   sub-folder; from then on only the latest generation counts.
-* Replace tables (final, reports) hold one sub-folder per version,
+* Replace tables (reports, lookups) hold one sub-folder per version,
   `version=<tag>`; readers take the greatest committed version.
+* Keyed tables (final) are dealt into parts by a hash of their key.  A run
+  writes only the parts its keys fall into, as `change=<tag>`; the table is
+  the newest copy of every part since its last whole `version=<tag>`.
+
+Marks are names too: the runs, load days and versions a table holds are read
+from its folders, so a run without news starts no job.
 
 A batch or version is first written under a hidden `_pending-*` folder, which
 Spark's readers skip, and becomes visible by a single folder rename once the
@@ -18,12 +24,17 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tallyhouse.operators.keyed import upsert
+
 RUN_COLUMN = "ingestion_run"
+DAY_COLUMN = "part_created"
+PART_COLUMN = "part"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -39,9 +50,17 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def _publish(spark: SparkSession, df: DataFrame, path: str, name: str, inner: str = "") -> str:
+def _named(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Folders under `path` whose names match the glob `pattern`, as paths relative to it."""
+    fs, p = _fs(spark, path)
+    found = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(p, pattern)) if fs.exists(p) else None
+    depth = pattern.count("/") + 1
+    return sorted("/".join(s.getPath().toString().split("/")[-depth:]) for s in found or [])
+
+
+def _publish(spark: SparkSession, df: DataFrame, path: str, name: str, inner: str = "", by: Sequence[str] = ()) -> str:
     pending = f"{path.rstrip('/')}/_pending-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(f"{pending}/{inner}".rstrip("/"))
+    df.write.mode("errorifexists").partitionBy(*by).parquet(f"{pending}/{inner}".rstrip("/"))
     fs, src = _fs(spark, pending)
     dst = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}")
     if fs.exists(dst):
@@ -51,6 +70,12 @@ def _publish(spark: SparkSession, df: DataFrame, path: str, name: str, inner: st
     return f"{path.rstrip('/')}/{name}"
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under `path`."""
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength() if fs.exists(p) else 0
+
+
 def micros(instant: dt.datetime) -> int:
     return int(instant.timestamp() * 1_000_000)
 
@@ -64,23 +89,23 @@ def _batches(spark: SparkSession, path: str) -> str:
     return "/".join([path.rstrip("/"), *_generations(spark, path)[-1:]])
 
 
-def replace_batches(spark: SparkSession, df: DataFrame, path: str, instant: dt.datetime) -> bool:
+def replace_batches(spark: SparkSession, df: DataFrame, path: str, instant: dt.datetime, by: Sequence[str] = ()) -> bool:
     """Make `df` the only batch of an append table, as that of the run at `instant`."""
     number = len(_generations(spark, path)) + 1
-    _publish(spark, df, path, f"generation={number:06d}", inner=f"{RUN_COLUMN}={micros(instant)}")
+    _publish(spark, df, path, f"generation={number:06d}", inner=f"{RUN_COLUMN}={micros(instant)}", by=by)
     return True
 
 
-def append_batch(spark: SparkSession, df: DataFrame, path: str, instant: dt.datetime) -> bool:
-    """Append `df` as the batch of the run at `instant`; False when that run's batch is already there."""
+def append_batch(spark: SparkSession, df: DataFrame, path: str, instant: dt.datetime, by: Sequence[str] = ()) -> bool:
+    """Append `df`, in folders by the columns `by`, as the batch of the run at `instant`; False when that run's batch is already there."""
     name, path = f"{RUN_COLUMN}={micros(instant)}", _batches(spark, path)
     if name in _children(spark, path):
         return False
-    _publish(spark, df, path, name)
+    _publish(spark, df, path, name, by=by)
     return True
 
 
-def append_runs(spark: SparkSession, df: DataFrame, path: str) -> int:
+def append_runs(spark: SparkSession, df: DataFrame, path: str, by: Sequence[str] = ()) -> int:
     """Append several runs at once: `df` carries each row's run instant in
     `ingestion_run` (epoch microseconds).  One write job produces every run's
     folder; each folder is then published on its own, skipping runs the table
@@ -92,7 +117,7 @@ def append_runs(spark: SparkSession, df: DataFrame, path: str) -> int:
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     spread = F.xxhash64(*[F.col(c) for c in df.columns])
     df.repartitionByRange(n, F.col(RUN_COLUMN), spread).write.mode("errorifexists").partitionBy(
-        RUN_COLUMN).parquet(pending)
+        RUN_COLUMN, *by).parquet(pending)
     fs, _ = _fs(spark, path)
     have = set(_children(spark, path))
     published = 0
@@ -107,17 +132,31 @@ def append_runs(spark: SparkSession, df: DataFrame, path: str) -> int:
     return published
 
 
+def runs(spark: SparkSession, path: str, after: int | None = None) -> list[int]:
+    """Instants (epoch microseconds) of the runs an append table holds, only those after `after` if given."""
+    held = sorted(int(name.split("=")[1]) for name in _named(spark, _batches(spark, path), f"{RUN_COLUMN}=*"))
+    return [run for run in held if after is None or run > after]
+
+
+def last_run(spark: SparkSession, path: str) -> int | None:
+    return max(runs(spark, path), default=None)
+
+
+def days(spark: SparkSession, path: str, run: int | None = None) -> list[dt.date]:
+    """Load days in an append table written by day, of all runs or of one."""
+    names = _named(spark, _batches(spark, path), f"{RUN_COLUMN}={'*' if run is None else run}/{DAY_COLUMN}=[0-9]*")
+    return sorted({dt.date.fromisoformat(name.rpartition("=")[2]) for name in names})
+
+
 def read_appended(spark: SparkSession, path: str, schema: StructType, after: int | None = None) -> DataFrame:
     """All committed batches of an append table (only runs after the instant `after`,
-    in epoch microseconds, if given)."""
-    path = _batches(spark, path)
-    if not any(c.startswith(f"{RUN_COLUMN}=") for c in _children(spark, path)):
+    in epoch microseconds, if given; no other run's folder is then looked at)."""
+    held, path = runs(spark, path, after), _batches(spark, path)
+    if not held:
         return spark.createDataFrame([], schema)
     with_run = StructType(list(schema.fields) + [StructField(RUN_COLUMN, LongType())])
-    df = spark.read.schema(with_run).parquet(path)
-    if after is not None:
-        df = df.where(F.col(RUN_COLUMN) > F.lit(after))
-    return df.drop(RUN_COLUMN)
+    folders = [path] if after is None else [f"{path}/{RUN_COLUMN}={run}" for run in held]
+    return spark.read.schema(with_run).option("basePath", path).parquet(*folders).select(*schema.fieldNames())
 
 
 def versions(spark: SparkSession, path: str) -> list[str]:
@@ -158,3 +197,72 @@ def next_tag(spark: SparkSession, path: str, instant: dt.datetime) -> str:
 def version_tag(instant: dt.datetime, step: int = 0) -> str:
     """Sortable version name: run instant, then a step number within the run."""
     return f"{micros(instant):020d}-{step:04d}"
+
+
+# ---------------------------------------------------------------- keyed tables
+
+
+def tags(spark: SparkSession, path: str) -> list[str]:
+    """Version names a keyed table holds, oldest first: whole versions and changes."""
+    return sorted(name.split("=")[1] for kind in ("version", "change") for name in _named(spark, path, f"{kind}=*"))
+
+
+def last_instant(spark: SparkSession, path: str) -> int | None:
+    """Instant (epoch microseconds) of the last run that reached a keyed table."""
+    held = tags(spark, path)
+    return int(held[-1].split("-")[0]) if held else None
+
+
+def parts(spark: SparkSession, path: str, before: str | None = None) -> dict[str, str]:
+    """The folder with the newest copy of each part of a keyed table; with `before`, as of the versions older than that tag."""
+    whole = [name.split("=")[1] for name in _named(spark, path, "version=*")]
+    first = max((tag for tag in whole if before is None or tag < before), default="")
+    newest = {}
+    for folder in sorted(_named(spark, path, f"*=*/{PART_COLUMN}=*"), key=lambda name: name.split("=")[1]):
+        version, part = folder.split("/")
+        tag = version.split("=")[1]
+        if tag >= first and (before is None or tag < before):
+            newest[part] = f"{path.rstrip('/')}/{folder}"
+    return newest
+
+
+def read_keyed(spark: SparkSession, path: str, schema: StructType, before: str | None = None) -> DataFrame:
+    """The current rows of a keyed table, or those before the version `before`; empty before the first version."""
+    folders = parts(spark, path, before).values()
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def _publish_parts(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str], name: str, count: int) -> None:
+    # rebalancing gathers a part's rows in few files and splits a part too large for one task
+    dealt = df.withColumn(PART_COLUMN, _part(keys, count)).hint("rebalance", F.col(PART_COLUMN))
+    _publish(spark, dealt, path, name, by=[PART_COLUMN])
+
+
+def _part(keys: Sequence[str], count: int) -> Column:
+    return F.concat_ws("of", F.pmod(F.xxhash64(*keys), F.lit(count)).cast("string"), F.lit(str(count)))
+
+
+def replace_keyed(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str], tag: str, count: int = 32) -> None:
+    """Publish `df` as a whole new version of a keyed table in `count` parts."""
+    _publish_parts(spark, df, path, keys, f"version={tag}", count)
+
+
+def upsert_keyed(
+    spark: SparkSession, batch: DataFrame, path: str, schema: StructType, keys: Sequence[str], tag: str, count: int = 32,
+) -> bool:
+    """Replace the rows of the batch's keys and add the new ones, as version `tag`; False when that version exists.
+
+    Only parts that hold a key of the batch are read and written; all others
+    keep their files.  A batch without rows changes no part but moves the mark.
+    The number of parts is that of the last whole version, `count` for a new table.
+    """
+    if tag in tags(spark, path):
+        return False
+    held = parts(spark, path, before=tag)
+    if held:
+        count = int(next(iter(held)).rpartition("of")[2])
+    touched = {f"{PART_COLUMN}={row[0]}" for row in batch.select(_part(keys, count)).distinct().collect()}  # at most `count`
+    old = [folder for part, folder in held.items() if part in touched]
+    table = upsert(spark.read.schema(schema).parquet(*old), batch, keys) if old else batch.select(*schema.fieldNames())
+    _publish_parts(spark, table, path, keys, f"change={tag}", count)
+    return True

@@ -47,6 +47,8 @@ CASES = {
     "team_revenue_yoy": R.TEAM_REVENUE_YOY,
     "sales_revision_history": R.SALES_REVISION_HISTORY,
     "layer_reconciliation": R.LAYER_RECONCILIATION,
+    "brand_halo_sales": R.BRAND_HALO_SALES,
+    "revenue_restatements_by_run": R.REVENUE_RESTATEMENTS_BY_RUN,
     "incremental_vs_rebuild_diff": R.INCREMENTAL_VS_REBUILD_DIFF,
 }
 

@@ -6,12 +6,13 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import jobs
 from tallyhouse.operators import quality
-from tallyhouse.plans import layers, replay
+from tallyhouse.plans import build, layers, replay
 from tallyhouse.plans.warehouse import FEEDS, RunStopped, StaleRunError, Warehouse
-from tallyhouse.sources import feeds
+from tallyhouse.sources import feeds, tables
 
 from tests.frames import diff_rows
 
@@ -56,6 +57,44 @@ def test_idle_rerun_changes_nothing_and_stale_instant_rejected(spark, schedule):
         wh.run(layers.day_instant(days[0]), up_to=days[0])
 
 
+def test_idle_run_starts_no_job(spark, schedule):
+    wh, days = schedule
+    later = layers.day_instant(days[-1]) + dt.timedelta(hours=5)
+    spark.sparkContext.setJobGroup("idle", "a run without news")
+    try:
+        wh.run(later, up_to=days[-1])
+        assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("idle")) == []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_upsert_rewrites_only_the_parts_its_keys_fall_into(spark, tmp_path):
+    path, schema = f"{tmp_path}/table", "id string, n long"
+    frame = lambda rows: spark.createDataFrame(rows, schema)
+    kind = frame([]).schema
+    want = {f"k{i}": i for i in range(200)}
+    assert tables.upsert_keyed(spark, frame(list(want.items())), path, kind, ["id"], "1", count=16)
+    before = tables.parts(spark, path)
+    assert len(before) == 16
+    change = {"k3": -3, "new": 7}
+    assert tables.upsert_keyed(spark, frame(list(change.items())), path, kind, ["id"], "2")
+    after = tables.parts(spark, path)
+    moved = {p for p in after if after[p] != before[p]}
+    assert 1 <= len(moved) <= 2 and after.keys() == before.keys()
+    assert dict(map(tuple, tables.read_keyed(spark, path, kind).collect())) == want | change
+    assert dict(map(tuple, tables.read_keyed(spark, path, kind, before="2").collect())) == want
+    # the same version again changes nothing, an empty batch only moves the mark, null keys pile up
+    assert not tables.upsert_keyed(spark, frame([("k1", 0)]), path, kind, ["id"], "2")
+    assert tables.upsert_keyed(spark, frame([]), path, kind, ["id"], "3")
+    assert tables.parts(spark, path) == after and tables.tags(spark, path) == ["1", "2", "3"]
+    for tag in "45":
+        tables.upsert_keyed(spark, frame([(None, 1)]), path, kind, ["id"], tag)
+    assert tables.read_keyed(spark, path, kind).where("id is null").count() == 2
+    # a whole version starts afresh, in parts of its own
+    tables.replace_keyed(spark, frame([("k1", 1)]), path, ["id"], "6", count=4)
+    assert tables.read_keyed(spark, path, kind).collect() == [("k1", 1)]
+
+
 def test_restart_after_every_write_reaches_the_same_state(spark, sf001, schedule):
     _, days = schedule
     wh = jobs.landed_warehouse(spark, sf001, "test-restart")
@@ -148,3 +187,16 @@ def test_rerun_of_an_all_invalid_batch_and_second_backfill_at_one_instant(spark,
     wh.backfill(sales, first, later)
     with pytest.raises(StaleRunError):
         wh.backfill(sales, second, later)
+
+
+def test_inbox_run_puts_valid_deliveries_on_top_of_the_history(spark, sf001):
+    got = jobs.inbox_delivery_run(spark, sf001)
+    cols = [c for c in SALES_COLS if c != "ingestion_timestamp"]
+    delivered = jobs.csv_sales_rows(spark, sf001).withColumn("filename", F.lit(None).cast("string"))
+    new = replay.final_sales_state(replay.staged_sales_history(delivered))
+    old = build.final_sales(feeds.read_feed_as_landed(spark, sf001, feeds.SALES_FEED))
+    want = old.join(new, "sales_transaction_id", "left_anti").select(*cols).unionByName(new.select(*cols))
+    assert new.count() > 0 and diff_rows(_rows(got, cols), _rows(want, cols)) == []
+    noon = F.timestamp_seconds(F.unix_date("part_created").cast("long") * 86400 + 43200)
+    fresh = F.when(F.col("part_created") > F.lit(dt.date(2025, 3, 31)), noon).otherwise(F.lit(layers.DEFAULT_RUN_TS))
+    assert got.where(F.col("ingestion_timestamp") != fresh).isEmpty()
