@@ -12,11 +12,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.hashing import slabs
+from tallyhouse.llm.hashing import text_parts
 from tallyhouse.llm.work import send_code
 
 #: How byte-level tokenizers of this kind split a text; merges never cross the splits.
@@ -197,8 +196,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id",
             _encoders[known] = Encoder(ranks)
         encoder = _encoders[known]
         for batch in batches:
-            for a, b in slabs(pc.binary_length(batch.column(1)).fill_null(0).to_pylist(), size=int):
-                ids = [encoder(t or "") for t in batch.column(1).slice(a, b - a).to_pylist()]
+            for a, b, texts in text_parts(batch.column(1)):
+                ids = list(map(encoder, texts))
                 ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), lists], ["doc_id", "ids"])

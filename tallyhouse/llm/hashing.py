@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15 | 1)
 SPACE = np.zeros(256, bool)
@@ -50,6 +52,12 @@ def slabs(texts: Sequence, limit: int = 1 << 21, size: Callable = len) -> Iterat
         yield first, len(texts)
 
 
+def text_parts(texts: pa.Array, limit: int = 1 << 21) -> Iterator[tuple[int, int, list[str]]]:
+    """`texts` in ranges of about `limit` bytes, of which only one at a time becomes Python strings; nulls are empty."""
+    for a, b in slabs(pc.binary_length(texts).fill_null(0).to_pylist(), limit, int):
+        yield a, b, texts.slice(a, b - a).fill_null("").to_pylist()
+
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the white-space separated words of all texts in order, where each text's words start, and the words' bytes."""
     data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)

@@ -6,13 +6,12 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.hashing import slabs
-from tallyhouse.llm.work import send_code
+from tallyhouse.llm.hashing import text_parts
+from tallyhouse.llm.work import free_name, send_code
 
 #: Language families by ISO 639-1 code; a language that is not listed is a family of its own.
 FAMILIES = {
@@ -133,12 +132,12 @@ def learn_languages(
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
     keys = rows.where("lang is not null").select("id", "lang").withColumn("place", place).where(F.col("place") <= per_language)
     limit = rows.join(F.broadcast(keys.select("id", "lang").distinct()), ["id", "lang"]).where(F.col("text").rlike(r"\p{L}"))
+    limit = limit.dropDuplicates(["id", "lang"])  # repeated rows count once, so the limit holds
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t.lower().encode() for t in batch.column(1).to_pylist()]
-            for a, b in slabs(texts):
-                found = [row.tobytes() for row in frequencies(texts[a:b])]
+            for a, b, texts in text_parts(batch.column(1), 1 << 19):
+                found = [row.tobytes() for row in frequencies([t.lower().encode() for t in texts])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(found, pa.binary())], ["lang", "features"])
 
     sample = limit.select("lang", "text").mapInArrow(measure, "lang string, features binary").toPandas().sort_values(["lang", "features"])
@@ -158,22 +157,22 @@ def predict_language(docs: DataFrame, model: LanguageModel | None, text: str = "
     send_code(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf(f"`{into}` string, `{score}` double")
-    def guess(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            raw = [t.lower().encode() if t else None for t in texts]
-            names, sure = np.full(len(raw), None, object), np.zeros(len(raw))
-            rows = [i for i, t in enumerate(raw) if t is not None]
-            if shared.value is not None:
-                for a, b in slabs([raw[i] for i in rows]):
-                    names[rows[a:b]], sure[rows[a:b]] = shared.value.predict([raw[i] for i in rows[a:b]])
-            yield pd.DataFrame({into: names, score: sure})
+    @F.arrow_udf("name string, sure double")
+    def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in batches:
+            names, sure = np.full(len(column), None, object), np.zeros(len(column))
+            for a, _, texts in text_parts(column, 1 << 19) if shared.value is not None else ():
+                rows = [i for i, t in enumerate(texts) if t]
+                if rows:
+                    names[np.add(rows, a)], sure[np.add(rows, a)] = shared.value.predict([texts[i].lower().encode() for i in rows])
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(sure)], ["name", "sure"])
 
     told = F.col(f"`{text}`").cast("string")
     has = F.coalesce(told.rlike(r"\p{L}"), F.lit(False))
-    found = docs.withColumn("_language", guess(F.when(has, told)))
+    told_by = free_name(docs, "language")
+    found = docs.withColumn(told_by, guess(F.when(has, told)))
     return found.select(
         *[F.col(f"`{c}`") for c in docs.columns],
-        F.when(has, F.col("_language")[into]).otherwise(F.lit("und")).alias(into),
-        F.when(has, F.col("_language")[score]).otherwise(F.lit(0.0)).alias(score),
+        F.when(has, F.col(told_by)["name"]).otherwise(F.lit("und")).alias(into),
+        F.when(has, F.col(told_by)["sure"]).otherwise(F.lit(0.0)).alias(score),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import linked_groups
-from tallyhouse.llm.hashing import mix, shingles, slabs
+from tallyhouse.llm.hashing import mix, shingles, text_parts
 from tallyhouse.llm.work import identified, send_code, stored
 
 
@@ -110,9 +110,8 @@ def near_duplicates(
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t.lower().encode() if t else b"" for t in batch.column(2).to_pylist()]
-            for a, b in slabs(texts):
-                sets = shingles(texts[a:b], width)
+            for a, b, texts in text_parts(batch.column(2), 1 << 19):
+                sets = shingles([t.lower().encode() for t in texts], width)
                 signs = dart_signatures(sets, None, size) & np.uint64(0xFFFFFFFF)
                 band = np.zeros((len(sets), bands), np.uint64)
                 for i in range(rows):
@@ -124,15 +123,16 @@ def near_duplicates(
                 short = [np.unique((s >> np.uint64(32)).astype(np.uint32)) for s in sets]
                 parity = pa.array([parities(s) for s in short], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), pa.array(same, pa.int64()), lists, parity,
+                    [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), batch.column(3).slice(a, b - a), pa.array(same, pa.int64()), lists, parity,
                      pa.array([s.tobytes() for s in short], pa.binary())],
-                    ["row_number", "id", "same", "bands", "parity", "shingles"],
+                    ["row_number", "id", "own", "same", "bands", "parity", "shingles"],
                 )
 
-    number = F.col(row) if row else F.monotonically_increasing_id()
-    rows_in = docs.select(number.alias("row_number"), F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
-    kind = rows_in.schema["id"].dataType.simpleString()
-    made = rows_in.mapInArrow(sketch, f"row_number long, id {kind}, same long, bands array<long>, parity array<long>, shingles binary")
+    number = F.monotonically_increasing_id()
+    rows_in = docs.select(
+        number.alias("row_number"), F.col(key).alias("id"), F.col(text).cast("string").alias("text"), (F.col(row) if row else number).alias("own"))
+    kind, own = (rows_in.schema[c].dataType.simpleString() for c in ("id", "own"))
+    made = rows_in.mapInArrow(sketch, f"row_number long, id {kind}, own {own}, same long, bands array<long>, parity array<long>, shingles binary")
     made = stored(made, "shingles")
 
     first = made.where("same is not null").groupBy("same").agg(F.min("row_number").alias("node"))
@@ -158,11 +158,11 @@ def near_duplicates(
 
     traits = made.select(F.col("row_number").alias("node"), F.struct((F.length("shingles") / 4).alias("size"), "parity").alias("trait"))
     groups = linked_groups(met, verify, traits, lambda a, b: may_be_similar(a, b, similarity)).withColumnRenamed("component", "root")
-    placed = made.select("row_number", "id", "same").join(first, "same", "left").join(groups, "node", "left")
-    placed = stored(placed.select("row_number", "id", F.coalesce("root", "node", "row_number").alias("root")), "classes")
+    placed = made.select("row_number", "id", "own", "same").join(first, "same", "left").join(groups, "node", "left")
+    placed = stored(placed.select("row_number", "id", "own", F.coalesce("root", "node", "row_number").alias("root")), "classes")
     best = placed.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "row_number")).alias("best"), F.count("*").alias("class_size"))
     return placed.join(best, "root").select(
-        "row_number", F.col("id").alias("doc_id"), F.col("best.id").alias("class_id"), "class_size",
+        F.col("own").alias("row_number"), F.col("id").alias("doc_id"), F.col("best.id").alias("class_id"), "class_size",
         (F.col("row_number") == F.col("best.row_number")).alias("kept"),
     )
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.hashing import slabs
+from tallyhouse.llm.hashing import text_parts
 from tallyhouse.llm.token_ids import encoder
 from tallyhouse.llm.work import send_code, stored
 
@@ -135,10 +135,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, ke
         encode = encoder(tokenizer)
         end = np.array([end_id], "<u4")
         for batch in batches:
-            texts = [t or "" for t in batch.column(2).to_pylist()]
-            for a, b in slabs(texts):
+            for a, _, texts in text_parts(batch.column(2)):
                 rows = []
-                for i, ids in enumerate(encode(texts[a:b]), a):
+                for i, ids in enumerate(encode(texts), a):
                     ids = np.concatenate([ids.astype("<u4"), end])
                     rows += [(i, n, s, min(capacity, len(ids) - s), zlib.crc32(ids[s : s + capacity])) for n, s in enumerate(range(0, len(ids), capacity))]
                 which, *columns = zip(*rows)

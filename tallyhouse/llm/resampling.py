@@ -7,11 +7,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.hashing import slabs
+from tallyhouse.llm.hashing import text_parts
 from tallyhouse.llm.work import send_code, stored
 
 HEIGHT = 256  # distances from a span's end that the position table holds
@@ -116,9 +115,8 @@ def feature_hashes(texts: list[bytes], runs: int = 3) -> tuple[np.ndarray, np.nd
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Each batch's rows in parts of bounded size, with the bytes of their texts."""
     for batch in batches:
-        for a, b in slabs(pc.binary_length(batch.column("text")).fill_null(0).to_pylist(), size=int):
-            part = batch.slice(a, b - a)
-            yield part, part.column("text").cast(pa.binary()).fill_null(b"").to_pylist()
+        for a, b, texts in text_parts(batch.column("text")):
+            yield batch.slice(a, b - a), [t.encode() for t in texts]
 
 
 def bucket_counts(docs: DataFrame, text: str = "text", buckets: int = 10_000) -> DataFrame:

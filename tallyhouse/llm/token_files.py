@@ -12,8 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.hashing import slabs
-from tallyhouse.llm.token_ids import encoder
+from tallyhouse.llm.hashing import text_parts
+from tallyhouse.llm.token_ids import encoder, largest_id
 from tallyhouse.llm.work import send_code, stored
 
 BATCH = 256  # sequences in each record batch but the last
@@ -91,21 +91,22 @@ def write_token_files(
     The index (shard, file, doc_id, start_in_shard, n_tokens) has one row for each
     row of `docs`: shards follow each other in key order, nulls first, and each is
     one file with documents back to back.  Null texts count as empty.  `dtype`
-    must hold the vocabulary.  A repeated task writes a file of its own name and
+    must hold the vocabulary and the end id, else a ValueError is raised.  A repeated task writes a file of its own name and
     only the finished task's file is in the index.
     """
     send_code(docs.sparkSession)
+    if max(end_id, largest_id(tokenizer)) > np.iinfo(dtype).max:
+        raise ValueError(f"token ids of this vocabulary don't fit into {dtype}")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, task, writer = encoder(tokenizer), TaskContext.get(), None
         name = f"tokens-{task.partitionId():06d}-{task.taskAttemptId()}.arrow"
         end = np.array([end_id], np.uint32)
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for a, b in slabs(texts):
+            for a, b, texts in text_parts(batch.column(1)):
                 writer = writer or TokenWriter(f"{folder}/{name}", length, np.dtype(dtype))
                 start, count = [], []
-                for ids in encode(texts[a:b]):
+                for ids in encode(texts):
                     start.append(writer.total)
                     count.append(len(ids) + 1)
                     writer.add(np.concatenate([ids, end]))

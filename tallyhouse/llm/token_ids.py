@@ -19,6 +19,13 @@ def vocabulary(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+def largest_id(content: str) -> int:
+    """The largest id of the tokenizer `content`, added tokens included."""
+    from tokenizers import Tokenizer
+
+    return max(Tokenizer.from_str(content).get_vocab().values(), default=0)
+
+
 class Encoder:
     """Ids of batches of texts, equal to encoding every text as a whole without special tokens.
 

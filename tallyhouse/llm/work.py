@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from tallyhouse.session import fresh_folder
 
@@ -42,14 +43,21 @@ def free_name(df: DataFrame, wish: str) -> str:
 
 
 def identified(df: DataFrame) -> tuple[DataFrame, str]:
-    """`df` with a hash of each row's columns, and that column's name.
+    """`df` with a 128-bit hash of each row's columns, and that column's name.
 
     Unlike a row number it is the same whenever the row is read again, so
     decisions can be joined back without a copy of the table.  Only rows that
-    are equal in all columns share it.
+    are equal in all columns share it: hashes pass over nulls, so where these
+    stand is hashed too, and nested values are hashed as JSON.
     """
-    name = free_name(df, "row_hash")
-    return df.withColumn(name, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])), name
+    name, values = free_name(df, "row_hash"), []
+    for field in df.schema:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            value = F.to_json(F.struct(value.alias("value")), {"ignoreNullFields": "false"})
+        values += [value, value.isNull()]
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(seed), *values)), 16, "0") for seed in (1, 2)]
+    return df.withColumn(name, F.unhex(F.concat(*halves))), name
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

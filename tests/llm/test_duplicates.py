@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import open_sides
 from tallyhouse.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates, frequent_digests
+from tallyhouse.llm.language import predict_language
+from tallyhouse.llm.mixing import mix_sources, mixed_documents
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, may_be_similar, near_duplicates, parities
 from tests.llm.documents import collected, made_up, made_up_rows, words
 
@@ -88,3 +90,20 @@ def test_near_groups_match_all_pairs(spark):
     assert near_duplicates(made_up(spark, [])).count() == 0
     stays = drop_near_duplicates(made_up(spark, rows))
     assert stays.columns == made_up(spark).columns and stays.count() == len(ids)
+
+
+def test_pipeline_steps_keep_rows_apart_that_differ_in_nulls_alone(spark):
+    schema = "doc_id long, text string, source string, _language string, row_hash string, tags array<string>"
+    one, other = words(31, 40), words(32, 40)
+    # made up for the test: hashes pass over nulls, so these pairs of rows look alike to them
+    rows = [(1, one, None, "x", None, None), (1, other, None, None, "x", None), (None, "a", "b", None, None, [None, "t"]),
+            (None, "b", None, "b", None, ["t", None]), (7, None, "a", None, None, None), (7, "a", None, None, None, None)]
+    docs = spark.createDataFrame(rows, schema)
+    told = predict_language(docs, None).drop("lang_pred", "score")
+    assert told.columns == docs.columns and Counter(map(str, told.collect())) == Counter(map(str, docs.collect()))
+    assert {r["text"] for r in drop_exact_duplicates(docs).collect()} == {one, other, "a", "b", None}
+    assert drop_near_duplicates(docs).where("doc_id = 1").count() == 2
+    wanted = mix_sources(docs).select("doc_id", F.size("shards").alias("n"), "size").collect()
+    mixed = mixed_documents(docs)
+    assert mixed.count() == sum(r["n"] for r in wanted) and mixed.columns == docs.columns
+    assert Counter(r["text"] in (one, other) for r in mixed.collect())[True] == sum(r["n"] for r in wanted if r["size"] == 40)

@@ -62,6 +62,11 @@ def test_token_files_return_what_was_written(spark, tmp_path):
     assert keys == sorted(keys)
 
 
+def test_ids_that_do_not_fit_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError):
+        write_token_files(made_up(spark), f"file://{tmp_path}/t", vocabulary(tokenizer("byte_bpe_50k.json")), end_id=2, dtype="uint8")
+
+
 def test_sources_meet_their_targets(spark):
     rows = [(i, words(i, 5 + i % 9), "en", ["a", "b", "c", None][i % 17 % 4]) for i in range(3000)] + made_up_rows()[6:10] + [(5000 + i // 3, words(i // 3, 9), "en", "c") for i in range(90)]
     got = collected(mix_sources(made_up(spark, rows)))
