@@ -91,7 +91,7 @@ def near_words(vocabulary: DataFrame, block: int = 8192) -> DataFrame:
     sizes = entries.groupBy("length", "head", "half").agg(F.count("*").alias("size"))
     blocks = sizes.groupBy("length", "head").agg(F.ceil(F.sum("size") / block).alias("blocks"))  # one row for each word length
     large = sizes.where(F.col("size") > block).withColumn("parts", F.ceil(F.col("size") / block).cast("int")).drop("size")
-    dealt = entries.join(large, ["length", "head", "half"], "left").join(blocks, ["length", "head"])
+    dealt = entries.join(large, ["length", "head", "half"], "left").join(F.broadcast(blocks), ["length", "head"])
     parts = F.coalesce("parts", F.lit(1))
     dealt = dealt.select(
         "word", "n", "length", "head", F.pmod(F.xxhash64("half"), F.col("blocks")).alias("block"),
