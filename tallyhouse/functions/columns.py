@@ -61,6 +61,12 @@ def to_float32(c: Column | str) -> Column:
     return F.when(finite & (F.abs(narrowed) == F.lit(float("inf")).cast("float")), F.lit(None).cast("float")).otherwise(narrowed)
 
 
+def finite_or_zero(c: Column | str) -> Column:
+    """A number as a double, 0 where it is NaN or infinite."""
+    c = (F.col(c) if isinstance(c, str) else c).cast("double")
+    return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(0.0)).otherwise(c)
+
+
 def to_int32(c: Column | str) -> Column:
     """Narrow a 64-bit count to 32 bits; NULL outside the 32-bit range."""
     c = F.col(c) if isinstance(c, str) else c

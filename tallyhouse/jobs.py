@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import quality
-from tallyhouse.plans import analytics, attribution_model, build, layers, replay, reports
+from tallyhouse.plans import analytics, attribution_model, build, editions, layers, replay, reports
 from tallyhouse.plans.warehouse import FEEDS as WAREHOUSE_FEEDS
 from tallyhouse.plans.warehouse import RunStopped, Warehouse
 from tallyhouse.session import configure, fresh_folder
@@ -125,6 +125,11 @@ def brand_halo_sales(spark: SparkSession, folder: str) -> DataFrame:
         _final_sales(spark, folder), _final_ads(spark, folder), feeds.read_table(spark, folder, feeds.BRAND_SEED))
 
 
+def rep_growth_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rep's yearly revenue change by products gained and lost, number of sales and revenue per sale."""
+    return analytics.rep_growth_drivers(_final_sales(spark, folder))
+
+
 def top_products_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.top_products_by_year(_final_sales(spark, folder))
 
@@ -366,6 +371,16 @@ def daily_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
     return wh.final(WAREHOUSE_FEEDS["sales"])
 
 
+def daily_incremental_run_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The four reports as published after each scheduled run, one run per load day."""
+    wh = landed_warehouse(spark, folder, "editions")
+    days = wh.landed_days()
+    if days:
+        wh.restore(days[-1])
+    wh.publish_editions()
+    return wh.editions()
+
+
 def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Stop the last scheduled run after each of its writes in turn, restart it every
     time from the marks its tables hold, and return final sales once it completes.
@@ -505,6 +520,14 @@ def revenue_restatements_by_run(spark: SparkSession, folder: str) -> DataFrame:
     return replay.revenue_restatements(replay.staged_sales_history(_landed(spark, folder, feeds.SALES_FEED)))
 
 
+def forecast_inputs_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue forecast inputs per product and load day from what was known that day, beside the revenue that followed."""
+    sales, ads = (_landed(spark, folder, name) for name in (feeds.SALES_FEED, feeds.DSP_FEED))
+    loads = sales.select("part_created").union(ads.select("part_created")).distinct().orderBy("part_created")
+    return editions.forecast_inputs(
+        replay.staged_sales_history(sales), replay.staged_ads_history(ads), [r[0] for r in loads.collect()])
+
+
 def incremental_vs_rebuild_diff(spark: SparkSession, folder: str) -> DataFrame:
     return replay.rebuild_diff(daily_final_sales(spark, folder), _final_sales(spark, folder))
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from tallyhouse.functions.columns import click_through_rate, try_date
+from tallyhouse.functions.columns import click_through_rate, finite_or_zero, try_date
 from tallyhouse.operators.joins import broadcast_if_small, covered_ranges, lookback_join
 from tallyhouse.plans.reports import LOOKBACK_DAYS, daily_ad_totals, product_days, reached_days, yearly_growth
 
@@ -619,3 +619,44 @@ def brand_halo_sales(sales: DataFrame, ads: DataFrame, seed: DataFrame, days: in
     support = F.when(F.col("own"), "product").when(F.col("halo"), "brand").otherwise("none")
     return daily.groupBy("brand", "sales_year", support.alias("ad_support")).agg(
         F.sum("sales").alias("sales"), F.sum("revenue").alias("revenue"))
+
+
+def rep_growth_drivers(sales: DataFrame) -> DataFrame:
+    """Split each rep's revenue change since their previous year with sales into four parts that add up to it.
+
+    Products sold only in the later year are gained, those sold only in the
+    earlier one are lost.  For products sold in both, the change in the number
+    of sales counts at the earlier average revenue, and the change in average
+    revenue at the later number of sales.  NULL reps are one rep, NULL products
+    one product; NaN and infinite revenue counts 0.
+    """
+    rep, year = "sales_representative_id", "sales_year"
+    sold = sales.groupBy(rep, "product_id", year).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(finite_or_zero("revenue_per_sales")).alias("revenue"))
+    years = Window.partitionBy(rep).orderBy(year)
+    neighbours = sold.select(rep, year).distinct().select(
+        F.col(rep).alias("of_rep"), F.col(year).alias("of_year"), F.lag(year).over(years).alias("previous_year"),
+        F.lead(year).over(years).alias("next_year"))
+    same_year = F.col(rep).eqNullSafe(F.col("of_rep")) & (F.col(year) == F.col("of_year"))
+    placed = sold.join(broadcast_if_small(neighbours), same_year)
+    # a year's sales are the later side of its own change and the earlier side of the next year's
+    later = F.struct(F.col(year).alias("y"), F.col("previous_year").alias("p"), F.lit(True).alias("later"))
+    earlier = F.struct(F.col("next_year").alias("y"), F.col(year).alias("p"), F.lit(False).alias("later"))
+    sides = placed.select(rep, "product_id", "n", "revenue", F.explode(F.array(later, earlier)).alias("side")).where(
+        "side.y is not null and side.p is not null")
+
+    def total(column: str, is_later: bool) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("side.later") == is_later, F.col(column))), F.lit(0))
+
+    change = sides.groupBy(rep, "product_id", F.col("side.y").alias(year), F.col("side.p").alias("previous_year")).agg(
+        total("n", True).alias("n"), total("n", False).alias("old_n"),
+        total("revenue", True).alias("revenue"), total("revenue", False).alias("old_revenue"))
+    n, old_n, revenue, old_revenue = (F.col(c) for c in ("n", "old_n", "revenue", "old_revenue"))
+    gained, lost, average = old_n == 0, n == 0, F.try_divide(old_revenue, old_n)
+    none = F.lit(0.0)
+    return change.groupBy(rep, year, "previous_year").agg(
+        F.sum(revenue - old_revenue).alias("revenue_change"),
+        F.sum(F.when(gained, revenue).otherwise(none)).alias("gained_products"),
+        F.sum(F.when(lost, -old_revenue).otherwise(none)).alias("lost_products"),
+        F.sum(F.when(gained | lost, none).otherwise((n - old_n) * average)).alias("volume_effect"),
+        F.sum(F.when(gained | lost, none).otherwise(revenue - n * average)).alias("value_effect"))

@@ -143,19 +143,24 @@ def staging_reps(raw_batch: DataFrame, per_run: bool = False) -> DataFrame:
 # ---------------------------------------------------------------- final
 
 
+def valid_sales(staged: DataFrame) -> DataFrame:
+    """Staged sales with an id, a sale date and a revenue."""
+    return staged.dropna(subset=["sales_transaction_id", "sales_transaction_date"]).where(F.col("revenue_per_sales").isNotNull())
+
+
+def valid_ads(staged: DataFrame) -> DataFrame:
+    """Staged ads with an id, a time and both counts."""
+    return staged.dropna(subset=["advertisement_id", "advertisement_timestamp", "advertisment_impression", "user_clicks_on_ad"])
+
+
 def final_sales_batch(staged: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Valid staged sales, newest per id, with calendar year and month.
 
     Valid means id, sale date and revenue are non-NULL; zero, negative and NaN
     revenue and the empty id pass.
     """
-    valid = staged.where(
-        F.col("sales_transaction_id").isNotNull()
-        & F.col("sales_transaction_date").isNotNull()
-        & F.col("revenue_per_sales").isNotNull()
-    )
     newest = latest_per_key(
-        valid, SALES_KEY,
+        valid_sales(staged), SALES_KEY,
         ["ingestion_timestamp", "part_created", "product_id", "sales_representative_id", "sales_transaction_date",
          "revenue_per_sales", "source_filename"],
     )
@@ -176,14 +181,8 @@ def final_sales_batch(staged: DataFrame, carry: list[str] | None = None) -> Data
 
 def final_dsp_batch(staged: DataFrame) -> DataFrame:
     """Valid staged ads, newest per id, with the click-through rate."""
-    valid = staged.where(
-        F.col("advertisement_id").isNotNull()
-        & F.col("advertisement_timestamp").isNotNull()
-        & F.col("advertisment_impression").isNotNull()
-        & F.col("user_clicks_on_ad").isNotNull()
-    )
     newest = latest_per_key(
-        valid, ADS_KEY,
+        valid_ads(staged), ADS_KEY,
         ["ingestion_timestamp", "part_created", "brand", "product_id", "advertisement_timestamp",
          "advertisment_impression", "user_clicks_on_ad", "source_filename"],
     )

@@ -640,3 +640,53 @@ SELECT run_day, CAST(year(m) AS BIGINT) AS sales_year, CAST(month(m) AS BIGINT)
        COUNT(*) FILTER (NOT fresh) AS corrected_sales, COALESCE(SUM(before), 0) AS revenue_before,
        COALESCE(SUM(after) FILTER (NOT fresh), 0) AS revenue_after, COALESCE(any_value(c.revenue), 0) AS closing_revenue
 FROM moved LEFT JOIN closing c USING (run_day, m) GROUP BY run_day, m"""
+
+REP_GROWTH_DRIVERS = f"""
+WITH {FINAL_LAYER},
+sold AS (
+  SELECT coalesce('=' || sales_representative_id, '') AS rep, coalesce('=' || product_id, '') AS product, sales_year AS y, COUNT(*) AS n,
+         SUM(CASE WHEN isnan(revenue_per_sales) OR isinf(revenue_per_sales) THEN 0 ELSE CAST(revenue_per_sales AS DOUBLE) END) AS r
+  FROM final_sales GROUP BY ALL
+),
+years AS (SELECT rep, y, lag(y) OVER (PARTITION BY rep ORDER BY y) AS p FROM (SELECT DISTINCT rep, y FROM sold)),
+now AS (SELECT rep, y, p, product, n, r FROM years JOIN sold USING (rep, y) WHERE p IS NOT NULL),
+old AS (SELECT years.rep, years.y, p, product, n, r FROM years JOIN sold ON sold.rep = years.rep AND sold.y = p)
+SELECT CASE WHEN rep <> '' THEN substr(rep, 2) END AS sales_representative_id, y AS sales_year, p AS previous_year,
+       SUM(coalesce(now.r, 0) - coalesce(old.r, 0)) AS revenue_change,
+       coalesce(SUM(now.r) FILTER (old.n IS NULL), 0) AS gained_products,
+       coalesce(-SUM(old.r) FILTER (now.n IS NULL), 0) AS lost_products,
+       coalesce(SUM((now.n - old.n) * old.r / old.n), 0) AS volume_effect,
+       coalesce(SUM(now.n * (now.r / now.n - old.r / old.n)), 0) AS value_effect
+FROM now FULL JOIN old USING (rep, y, p, product) GROUP BY rep, y, p"""
+
+FORECAST_INPUTS_AS_KNOWN = f"""
+WITH loads AS (SELECT part_created AS k FROM sales_feed UNION SELECT part_created FROM dsp_feed),
+s AS (
+  SELECT transaction_id AS id, product_id, part_created AS since, {_date('date')} AS d,
+         CASE WHEN isnan(revenue) OR isinf(revenue) THEN CAST(revenue AS FLOAT) ELSE TRY_CAST(revenue AS FLOAT) END AS r
+  FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id, part_created ORDER BY product_id DESC NULLS LAST,
+          rep_id DESC NULLS LAST, date DESC NULLS LAST, revenue DESC NULLS LAST) AS rn FROM sales_feed) WHERE rn = 1
+),
+sales AS (SELECT *, CASE WHEN isnan(r) OR isinf(r) THEN 0 ELSE CAST(r AS DOUBLE) END AS revenue,
+                 lead(since) OVER (PARTITION BY id ORDER BY since) AS until
+          FROM s WHERE id IS NOT NULL AND d IS NOT NULL AND r IS NOT NULL),
+a AS (
+  SELECT ad_id AS id, product_id, part_created AS since, CAST({_ad_time('timestamp')} AS DATE) AS d,
+         TRY_CAST(impressions AS INTEGER) AS i, TRY_CAST(clicks AS INTEGER) AS c
+  FROM (SELECT *, row_number() OVER (PARTITION BY ad_id, part_created ORDER BY brand DESC NULLS LAST, product_id DESC NULLS LAST,
+          timestamp DESC NULLS LAST, impressions DESC NULLS LAST, clicks DESC NULLS LAST) AS rn FROM dsp_feed) WHERE rn = 1
+),
+ads AS (SELECT *, lead(since) OVER (PARTITION BY id ORDER BY since) AS until
+        FROM a WHERE id IS NOT NULL AND d IS NOT NULL AND i IS NOT NULL AND c IS NOT NULL),
+known AS (
+  SELECT k, product_id, d, revenue, 1 AS n, 0 AS i, 0 AS c FROM loads JOIN sales
+    ON since <= k AND (until IS NULL OR until > k) AND k - d BETWEEN 1 AND 28
+  UNION ALL
+  SELECT k, product_id, d, 0, 0, i, c FROM loads JOIN ads ON since <= k AND (until IS NULL OR until > k) AND k - d BETWEEN 1 AND 28
+),
+later AS (SELECT k, product_id, SUM(revenue) AS revenue FROM loads JOIN sales ON until IS NULL AND d - k BETWEEN 0 AND 6 GROUP BY ALL)
+SELECT k AS load_day, product_id, coalesce(SUM(known.revenue) FILTER (k - d <= 7), 0) AS revenue_7d,
+       SUM(known.revenue) AS revenue_28d, SUM(n) AS sales_28d, coalesce(SUM(i) FILTER (k - d <= 7), 0) AS impressions_7d,
+       SUM(i) AS impressions_28d, SUM(c) AS clicks_28d,
+       CASE WHEN (SELECT max(k) FROM loads) > k + 6 THEN coalesce(any_value(later.revenue), 0) END AS following_revenue_7d
+FROM known LEFT JOIN later USING (k, product_id) WHERE product_id IS NOT NULL GROUP BY k, product_id"""

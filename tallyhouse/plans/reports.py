@@ -5,10 +5,16 @@
 * 7-day lookback attribution with first/last touch ranks per product;
 * variants that attach the rep stint in force on the sale date instead of
   repeating a sale once per stint, and per-sale ranks.
+
+The four standard reports take `within`, columns that all their tables carry:
+each combination of their values is then reported on its own, as if its rows
+were the whole tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +29,7 @@ LOOKBACK_DAYS = 7
 
 
 def yearly_growth(
-    sales: DataFrame, key: str, total_name: str, prev_name: str, consecutive_only: bool = False
+    sales: DataFrame, key: str, total_name: str, prev_name: str, consecutive_only: bool = False, within: Sequence[str] = ()
 ) -> DataFrame:
     """Revenue per (key, sales_year) with the previous year's total and growth %.
 
@@ -32,10 +38,10 @@ def yearly_growth(
     it is exactly sales_year - 1, NULL when that year has no row.  Totals are
     sums of revenue as doubles; the window runs over the small yearly table.
     """
-    yearly = sales.groupBy(key, "sales_year").agg(
+    yearly = sales.groupBy(*within, key, "sales_year").agg(
         F.sum(F.col("revenue_per_sales").cast("double")).alias(total_name)
     )
-    w = Window.partitionBy(key).orderBy("sales_year")
+    w = Window.partitionBy(*within, key).orderBy("sales_year")
     prev = F.lag(total_name).over(w)
     if consecutive_only:
         prev = F.when(F.lag("sales_year").over(w) == F.col("sales_year") - 1, prev)
@@ -44,39 +50,49 @@ def yearly_growth(
     )
 
 
-def revenue_by_sales_rep_with_yoy_growth(sales: DataFrame) -> DataFrame:
+def revenue_by_sales_rep_with_yoy_growth(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Yearly revenue per rep id (NULL ids form one key) with growth."""
     return yearly_growth(
-        sales, "sales_representative_id", "total_revenue_by_sales_rep", "prev_year_revenue_by_sales_rep"
+        sales, "sales_representative_id", "total_revenue_by_sales_rep", "prev_year_revenue_by_sales_rep", within=within
     )
 
 
-def revenue_per_product_with_yoy_growth(sales: DataFrame, consecutive_only: bool = False) -> DataFrame:
+def revenue_per_product_with_yoy_growth(
+    sales: DataFrame, consecutive_only: bool = False, within: Sequence[str] = ()
+) -> DataFrame:
     """Yearly revenue per product id (compared exactly) with growth."""
-    return yearly_growth(sales, "product_id", "total_revenue_per_product", "prev_year_revenue", consecutive_only)
+    return yearly_growth(sales, "product_id", "total_revenue_per_product", "prev_year_revenue", consecutive_only, within)
 
 
 # ---------------------------------------------------------------- ad impact
 
 
-def daily_ad_totals(ads: DataFrame) -> DataFrame:
+def daily_ad_totals(ads: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """64-bit impression and click sums per (product_id, calendar day of the ad time)."""
     return ads.groupBy(
-        F.col("product_id"), F.col("advertisement_timestamp").cast("date").alias("sales_transaction_date")
+        *within, F.col("product_id"), F.col("advertisement_timestamp").cast("date").alias("sales_transaction_date")
     ).agg(
         F.sum(F.col("advertisment_impression").cast("long")).alias("total_impressions"),
         F.sum(F.col("user_clicks_on_ad").cast("long")).alias("total_clicks"),
     )
 
 
-def stint_counts(stints: DataFrame) -> DataFrame:
-    """Number of stints per rep id: how many times the rep join repeats a sale."""
-    return stints.where(F.col("sales_representative_id").isNotNull()).groupBy("sales_representative_id").agg(
-        F.count(F.lit(1)).alias("__copies")
+def with_copies(sales: DataFrame, stints: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add `__copies`: how many times joining a sale with its rep's stints repeats it, once without any."""
+    known = stints.where(F.col("sales_representative_id").isNotNull())
+    copies = known.groupBy(*within, "sales_representative_id").agg(F.count(F.lit(1)).alias("__copies"))
+    return sales.join(broadcast_if_small(copies), [*within, "sales_representative_id"], "left").withColumn(
+        "__copies", F.coalesce(F.col("__copies"), F.lit(1)).cast("long")
     )
 
 
 def ad_impact_on_sales(sales: DataFrame, ads: DataFrame, stints: DataFrame) -> DataFrame:
+    """The rows of `exposed_sales`, newest sales first."""
+    return exposed_sales(sales, ads, stints).orderBy(
+        F.col("sales_transaction_date").desc(), "product_id", "sales_representative_id", "revenue_per_sales")
+
+
+def exposed_sales(sales: DataFrame, ads: DataFrame, stints: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Sale copies on product-days with ad impressions, beside that day's ad totals.
 
     A sale is repeated once per stint of its rep (stint dates ignored; once if
@@ -86,21 +102,18 @@ def ad_impact_on_sales(sales: DataFrame, ads: DataFrame, stints: DataFrame) -> D
     only for the output rows.  Product-days without impressions are removed
     before the join, which makes it an inner join.
     """
-    copies = broadcast_if_small(stint_counts(stints))
-    weighted = sales.join(copies, "sales_representative_id", "left").withColumn(
-        "__copies", F.coalesce(F.col("__copies"), F.lit(1)).cast("long")
-    )
-    exposed = daily_ad_totals(ads).where(F.col("total_impressions") > 0)
-    per_day = weighted.groupBy("product_id", "sales_transaction_date").agg(
+    day = [*within, "product_id", "sales_transaction_date"]
+    weighted = with_copies(sales, stints, within)
+    exposed = daily_ad_totals(ads, within).where(F.col("total_impressions") > 0)
+    per_day = weighted.groupBy(*day).agg(
         F.sum(F.col("revenue_per_sales").cast("double") * F.col("__copies")).alias("total_revenue"),
         F.sum("__copies").alias("__day_copies"),
     )
-    per_day = per_day.join(exposed, ["product_id", "sales_transaction_date"])
-    rows = weighted.join(broadcast_if_small(per_day), ["product_id", "sales_transaction_date"])
+    per_day = per_day.join(exposed, day)
+    rows = weighted.join(broadcast_if_small(per_day), day)
     rows = rows.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__copies").cast("int"))))
     return rows.select(
-        "product_id",
-        "sales_transaction_date",
+        *day,
         "sales_representative_id",
         "revenue_per_sales",
         "total_impressions",
@@ -108,7 +121,7 @@ def ad_impact_on_sales(sales: DataFrame, ads: DataFrame, stints: DataFrame) -> D
         click_through_rate("total_clicks", "total_impressions").alias("click_through_rate"),
         "total_revenue",
         (F.col("total_impressions") * F.col("__day_copies")).alias("impressions_on_sales_day"),
-    ).orderBy(F.col("sales_transaction_date").desc(), "product_id", "sales_representative_id", "revenue_per_sales")
+    )
 
 
 def ad_impact_stint_in_force(sales: DataFrame, ads: DataFrame, stints: DataFrame) -> DataFrame:
@@ -178,45 +191,52 @@ def reached_days(ads: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
         "sales_transaction_date", F.date_add(day, F.col("days_after")))
 
 
-def pair_counts(sales: DataFrame, ads: DataFrame, weight: str | None = None, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """How many attribution rows carry each (product, ad time, sale day).
+def with_ranked_ads(
+    sales: DataFrame, ads: DataFrame, days: int = LOOKBACK_DAYS, weight: str | None = None, within: Sequence[str] = (),
+    with_ranks: bool = True,
+) -> DataFrame:
+    """Each sale with every ad that qualifies for it, and the pair's first and last touch rank in its product.
 
-    Whether an ad time qualifies for a sale depends only on the product, the
-    ad time and the sale day, so the count is (weighted sales of the product
-    that day) x (ads of the product at that time), or the weighted sales alone
-    for days without a qualifying ad (ad time NULL).  It is computed from two
-    aggregated tables and one lookback join between them, never from the
-    sale x ad pairs themselves.
+    Which ads qualify, and in which order, depends only on a sale's product and
+    day.  So the ads are listed and ranked for each product and day with sales,
+    and every sale is joined once, with its day's finished list.  A list entry
+    counts as many times as the day has sales, or as their `weight` adds up to.
+    A day without ads has one entry with NULL ad columns.
     """
-    w = F.sum(F.col(weight)).cast("long") if weight else F.count(F.lit(1))
-    day_sales = sales.groupBy("product_id", "sales_transaction_date").agg(w.alias("__w"))
-    ad_times = ads.where(F.col("advertisement_timestamp").isNotNull()).groupBy(
-        "product_id", "advertisement_timestamp").agg(F.count(F.lit(1)).alias("__a"))
-    joined = lookback_join(day_sales, ad_times, "sales_transaction_date", "advertisement_timestamp",
-                           ["product_id"], days=days, how="left")
-    return joined.select("product_id", "advertisement_timestamp", "sales_transaction_date",
-                         (F.col("__w") * F.coalesce(F.col("__a"), F.lit(1))).alias("n"))
-
-
-def _attribution_columns(df: DataFrame) -> DataFrame:
-    return df.select(
-        "sales_transaction_id",
-        "product_id",
-        "sales_transaction_date",
-        "revenue_per_sales",
-        "advertisement_id",
-        "advertisment_impression",
-        "user_clicks_on_ad",
-        "sales_representative_id",
-        "sales_representative_name",
-        click_through_rate("user_clicks_on_ad", "advertisment_impression").alias("click_through_rate"),
-        "first_touch",
-        "last_touch",
-    )
+    group, day = [*within, "product_id"], "sales_transaction_date"
+    count = F.sum(weight) if weight else F.count(F.lit(1))
+    listed = lookback_join(
+        sales.groupBy(*group, day).agg(count.cast("long").alias("__sales")), ads.select(*within, *AD_COLUMNS), day,
+        "advertisement_timestamp", group, days=days, how="left")
+    if with_ranks:
+        listed = ranks_by_group(
+            listed.withColumn("__group", F.struct(*group)) if within else listed, "__group" if within else "product_id",
+            "advertisement_timestamp", day, "first_touch", "last_touch", weight="__sales")
+    names = [c for c in listed.columns if c not in (*group, day, "__group", "__sales")]
+    listed = listed.select(*[F.col(c).alias(f"__of_{c}") for c in (*group, day)], *names)
+    same_day = [F.col(c).eqNullSafe(F.col(f"__of_{c}")) for c in (*group, day)]  # sales without a product have a list too
+    return sales.join(broadcast_if_small(listed), same_day).select(*sales.columns, *names)
+
+
+ATTRIBUTION_COLUMNS = [
+    "sales_transaction_id", "product_id", "sales_transaction_date", "revenue_per_sales", "advertisement_id",
+    "advertisment_impression", "user_clicks_on_ad", "sales_representative_id", "sales_representative_name",
+    "click_through_rate",
+]
+TOUCH_COLUMNS = ["first_touch", "last_touch"]
 
 
 def touch_attribution(
     sales: DataFrame, ads: DataFrame, stints: DataFrame, days: int = LOOKBACK_DAYS, with_ranks: bool = True
+) -> DataFrame:
+    """The rows of `attributed_sales`, by product and sale date."""
+    return attributed_sales(sales, ads, stints, days, with_ranks).orderBy(
+        F.col("product_id").asc_nulls_last(), F.col("sales_transaction_date").asc())
+
+
+def attributed_sales(
+    sales: DataFrame, ads: DataFrame, stints: DataFrame, days: int = LOOKBACK_DAYS, with_ranks: bool = True,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Every (sale, qualifying ad) pair, repeated per stint of the sale's rep,
     with first/last touch ranks per product.
@@ -224,56 +244,30 @@ def touch_attribution(
     Rep id and name come from the stint side (NULL when the rep has no stint).
     Ranks order a product's rows by ad time (NULL last) then sale date,
     ascending for first touch and descending for last touch, with gaps; the
-    copies made by the stint fan-out count.  The ranks are computed on the
-    pairs before the fan-out, each pair weighted by its copy count, so the
-    rank join runs over pairs rather than copies.  `with_ranks=False` leaves
-    the rank columns out (same rows), for checks that never read them.
+    copies made by the stint fan-out count.  `with_ranks=False` leaves the rank
+    columns out (same rows), for checks that never read them.
     """
-    pairs = lookback_pairs(sales, ads, days)
-    if with_ranks:
-        copies = broadcast_if_small(stint_counts(stints))
-        weighted = sales.join(copies, "sales_representative_id", "left").withColumn(
-            "__copies", F.coalesce(F.col("__copies"), F.lit(1)).cast("long")
-        )
-        counts = pair_counts(weighted, ads, "__copies", days)
-        pairs = ranks_by_group(
-            pairs, "product_id", "advertisement_timestamp", "sales_transaction_date", "first_touch", "last_touch",
-            counts=counts,
-        )
-    else:
-        pairs = pairs.withColumn("first_touch", F.lit(None).cast("long")).withColumn(
-            "last_touch", F.lit(None).cast("long"))
-    reps = broadcast_if_small(
-        stints.select(
-            F.col("sales_representative_id").alias("__rep"),
-            F.col("sales_representative_id").alias("__stint_rep"),
-            "sales_representative_name",
-        )
-    )
-    fanned = pairs.join(reps, F.col("sales_representative_id") == F.col("__rep"), "left").drop(
-        "sales_representative_id", "__rep"
-    ).withColumnRenamed("__stint_rep", "sales_representative_id")
-    out = _attribution_columns(fanned)
-    if not with_ranks:
-        out = out.drop("first_touch", "last_touch")
-    return out.orderBy(F.col("product_id").asc_nulls_last(), F.col("sales_transaction_date").asc())
+    weighted = with_copies(sales.select(*within, *SALE_COLUMNS), stints, within)
+    pairs = with_ranked_ads(weighted, ads, days, "__copies", within, with_ranks)
+    reps = broadcast_if_small(stints.select(
+        *within, "sales_representative_id", F.col("sales_representative_id").alias("__stint_rep"), "sales_representative_name"))
+    fanned = pairs.join(reps, [*within, "sales_representative_id"], "left").withColumn(
+        "sales_representative_id", F.col("__stint_rep")).withColumn(
+        "click_through_rate", click_through_rate("user_clicks_on_ad", "advertisment_impression"))
+    return fanned.select(*within, *ATTRIBUTION_COLUMNS, *(TOUCH_COLUMNS if with_ranks else []))
 
 
 def attribution_stint_in_force(
     sales: DataFrame, ads: DataFrame, stints: DataFrame, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """Attribution with each pair joined to the stint in force on the sale date."""
-    pairs = lookback_pairs(sales, ads, days)
+    """Attribution with each sale joined to the stint in force on its date."""
     named = attach_in_force(
-        pairs, "sales_representative_id", "sales_transaction_date", stints,
+        sales.select(*SALE_COLUMNS), "sales_representative_id", "sales_transaction_date", stints,
         "sales_representative_id", "sales_rep_start_date", "sales_rep_end_date",
         {"sales_representative_id": "__stint_rep", "sales_representative_name": "sales_representative_name"},
-    ).drop("sales_representative_id").withColumnRenamed("__stint_rep", "sales_representative_id")
-    ranked = ranks_by_group(
-        named, "product_id", "advertisement_timestamp", "sales_transaction_date", "first_touch", "last_touch",
-        counts=pair_counts(sales, ads, days=days),
-    )
-    return _attribution_columns(ranked)
+    ).withColumn("sales_representative_id", F.col("__stint_rep"))
+    rate = click_through_rate("user_clicks_on_ad", "advertisment_impression")
+    return with_ranked_ads(named, ads, days).withColumn("click_through_rate", rate).select(*ATTRIBUTION_COLUMNS, *TOUCH_COLUMNS)
 
 
 def attribution_per_sale_ranks(sales: DataFrame, ads: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:

@@ -38,7 +38,7 @@ from pyspark.sql.types import (
 )
 
 from tallyhouse.operators import quality
-from tallyhouse.plans import layers, replay, reports
+from tallyhouse.plans import editions, layers, replay, reports
 from tallyhouse.sources import feeds, tables
 
 
@@ -331,6 +331,36 @@ class Warehouse:
         tables.replace_table(self.spark, seed.select("product_id", "brand"), path, tables.next_tag(self.spark, path, instant))
         self._wrote()
 
+    # ------------------------------------------------------------ report editions
+
+    def publish_editions(self) -> None:
+        """Keep the report tables as they stand after every run whose edition is still missing.
+
+        Editions are computed from the staged history, for all missing runs in
+        one job a report, and never changed later.
+        """
+        staged, days = [self.staging(f) for f in FEEDS.values()], self.loaded_days()
+        for name, made in editions.MAKERS.items():
+            path = self.path("editions", name)
+            held = tables.last_run(self.spark, path)
+            missing = [d for d in days if held is None or tables.micros(layers.day_instant(d)) > held]
+            if missing:
+                run = F.unix_date("run_day").cast("long") * 86_400_000_000
+                tables.append_runs(self.spark, made(*staged, missing).withColumn(tables.RUN_COLUMN, run), path)
+                self._wrote()
+
+    def editions(self) -> DataFrame:
+        """Every report as it stood after every run; the attribution report is a view, computed on read."""
+        kept = {
+            name: tables.read_appended(self.spark, self.path("editions", name), editions.schema(REPORT_SCHEMAS[name]))
+            for name in editions.MAKERS}
+        staged = [self.staging(f) for f in FEEDS.values()]
+        return editions.side_by_side(kept | {quality.ATTRIBUTION_VIEW: editions.attribution(*staged, self.loaded_days())})
+
+    def loaded_days(self) -> list[dt.date]:
+        """Load days that runs have loaded into any raw table."""
+        return sorted({d for f in FEEDS.values() for d in tables.days(self.spark, self.path("raw", f.raw))})
+
     # ------------------------------------------------------------ runs
 
     def _check_instant(self, instant: dt.datetime) -> None:

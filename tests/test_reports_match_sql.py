@@ -48,6 +48,8 @@ CASES = {
     "sales_revision_history": R.SALES_REVISION_HISTORY,
     "layer_reconciliation": R.LAYER_RECONCILIATION,
     "brand_halo_sales": R.BRAND_HALO_SALES,
+    "rep_growth_drivers": R.REP_GROWTH_DRIVERS,
+    "forecast_inputs_as_known": R.FORECAST_INPUTS_AS_KNOWN,
     "revenue_restatements_by_run": R.REVENUE_RESTATEMENTS_BY_RUN,
     "incremental_vs_rebuild_diff": R.INCREMENTAL_VS_REBUILD_DIFF,
 }
