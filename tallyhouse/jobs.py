@@ -79,8 +79,14 @@ def ad_impact_on_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ad_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    """The attribution report, also exposed as a session view (computed on read)."""
+    """The attribution report, also exposed as a session view (computed on read).
+
+    Its declared checks run on the same rows without their ranks, and their outcome is kept.
+    """
     t = _final(spark, folder)
+    rows = reports.attributed_sales(t.sales, t.ads, t.stints, with_ranks=False)
+    checks = quality.run_checks(spark, rows, quality.DECLARED[quality.ATTRIBUTION_VIEW])
+    Warehouse(spark, fresh_folder(spark, "reports")).record_report(checks, layers.DEFAULT_RUN_TS)
     view = reports.touch_attribution(t.sales, t.ads, t.stints)
     view.createOrReplaceTempView(quality.ATTRIBUTION_VIEW)
     return view
@@ -429,11 +435,19 @@ def csv_rep_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _land_deliveries(spark: SparkSession, folder: str, root: str | None = None) -> tuple[delivery.ParsedDeliveries, str, dict[str, str]]:
-    """Land each feed's deliveries on its own; returns them, the landing folder and why a feed failed."""
+    """Land each feed's deliveries on its own; returns them, the landing folder and why a feed failed.
+
+    A day whose files hold only headers gets a partition without rows, which replaces the day's earlier rows.
+    """
     parsed, root, failed = _parsed(spark, folder), root or fresh_folder(spark, "landing"), {}
+    days = parsed.files.where("status = 'landed'").groupBy("feed", "load_date").agg(F.sum("rows").alias("rows"))
+    empty = days.where("rows = 0 and load_date is not null").collect()  # one row per feed and load day at most
     for feed, name in delivery.LANDING_NAME.items():
         try:
-            feeds.land(delivery.landed_rows(parsed, feed).drop("file_path", "line_number"), root, name)
+            rows = delivery.landed_rows(parsed, feed).drop("file_path", "line_number")
+            path = feeds.land(rows, root, name)
+            for day in (r["load_date"] for r in empty if r["feed"] == feed):
+                feeds.land_empty(rows, path, day)
         except Exception as error:  # reported with the feed's files; the other feeds still land
             failed[feed] = f"landing failed: {(str(error).splitlines() or [''])[0]}"
     return parsed, root, failed

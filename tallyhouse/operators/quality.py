@@ -2,8 +2,8 @@
 
 A check is (table, column, kind, argument).  `run_checks` evaluates all checks
 of a table with one aggregation for the row-level kinds (not_null, between)
-plus one grouped aggregation per key check, and no scan at all for type
-checks.  The result has one row per check: failures and passed.
+plus one grouped aggregation per key check.  Type checks read the footers of
+the table's files, not its rows.  The result has one row per check: failures and passed.
 """
 
 from __future__ import annotations
@@ -53,8 +53,30 @@ def outside_integer_range(df: DataFrame, column: str, lo: int, hi: int) -> DataF
     return df.where(c.isNotNull() & ~F.coalesce(ok, F.lit(False))).select(c).distinct()
 
 
-def run_checks(spark: SparkSession, df: DataFrame, checks: list[Check]) -> DataFrame:
-    """Evaluate `checks` (all on the same table) into a report frame."""
+def stored_types(df: DataFrame) -> dict[str, set[DataType]]:
+    """The types under which the files behind `df` hold their columns, whatever schema `df` was read with.
+
+    Spark merges the schemas of all files in one job.  Only when they clash is each file looked at on its own.
+    """
+    files, read = df.inputFiles(), df.sparkSession.read
+    if not files:
+        return {}
+    try:
+        schemas = [read.option("mergeSchema", True).parquet(*files).schema]
+    except Exception:  # files that disagree on a type have no common schema
+        schemas = [df.sparkSession.read.parquet(file).schema for file in files]
+    found: dict[str, set[DataType]] = {}
+    for field_ in (f for schema in schemas for f in schema.fields):
+        found.setdefault(field_.name, set()).add(field_.dataType)
+    return found
+
+
+def run_checks(spark: SparkSession, df: DataFrame, checks: list[Check], stored: bool = False) -> DataFrame:
+    """Evaluate `checks` (all on the same table) into a report frame.
+
+    With `stored`, `df` is a table as read from its files, and type checks look
+    at the types in the files.  Columns kept in folder names have the type `df` gives them.
+    """
     rows = [c for c in checks if c.kind in ("not_null", "between")]
     parts: list[DataFrame] = []
     if rows:
@@ -83,9 +105,9 @@ def run_checks(spark: SparkSession, df: DataFrame, checks: list[Check]) -> DataF
             F.lit(c.kind).alias("check_name"), "failures"))
     types = [c for c in checks if c.kind == "of_type"]
     if types:
-        schema = {f.name: f.dataType for f in df.schema.fields}
+        schema = {f.name: {f.dataType} for f in df.schema.fields} | (stored_types(df) if stored else {})
         parts.append(spark.createDataFrame(
-            [(c.table, c.column, c.kind, 0 if schema.get(c.column) == TYPE_NAMES[c.arg] else 1) for c in types],
+            [(c.table, c.column, c.kind, 0 if schema.get(c.column) == {TYPE_NAMES[c.arg]} else 1) for c in types],
             "table_name string, column_name string, check_name string, failures bigint",
         ))
     if not parts:

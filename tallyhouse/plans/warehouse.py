@@ -423,7 +423,7 @@ class Warehouse:
                 continue
             self._build_one(name, seed, instant)
             df = self.table(name, for_checks=True)
-            report = quality.run_checks(self.spark, df, quality.DECLARED[name]).collect()
+            report = self.checks(name).collect()
             reports_out.extend(report)
             failed = sum(1 for r in report if not r["passed"])
             if failed:
@@ -485,9 +485,14 @@ class Warehouse:
         for name, df in self._report_frames().items():
             tables.replace_table(self.spark, df, self.path("analytics", name), tag)
 
+    def checks(self, name: str) -> DataFrame:
+        """The outcome of a table's declared checks on its current rows and files."""
+        df, stored = self.table(name, for_checks=True), name != quality.ATTRIBUTION_VIEW
+        return quality.run_checks(self.spark, df, quality.DECLARED[name], stored)
+
     def check_and_record(self, name: str, instant: dt.datetime) -> DataFrame:
         """Run a table's declared checks and keep the report under `quality/<table>`."""
-        report = quality.run_checks(self.spark, self.table(name, for_checks=True), quality.DECLARED[name])
+        report = self.checks(name)
         path = self.path("quality", name)
         tables.replace_table(self.spark, report, path, tables.next_tag(self.spark, path, instant))
         return tables.read_current(self.spark, path, QUALITY_SCHEMA)
@@ -501,7 +506,7 @@ class Warehouse:
     def check_all(self) -> DataFrame:
         """Run every declared check on the current tables."""
         out = None
-        for name, checks in quality.DECLARED.items():
-            r = quality.run_checks(self.spark, self.table(name, for_checks=True), checks)
+        for name in quality.DECLARED:
+            r = self.checks(name)
             out = r if out is None else out.unionByName(r)
         return out

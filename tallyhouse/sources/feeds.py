@@ -64,6 +64,12 @@ def land(df: DataFrame, landing_root: str, feed: str, files_per_write: int | Non
     return path
 
 
+def land_empty(rows: DataFrame, feed_path: str, day: dt.date) -> None:
+    """Make a load day's partition one file without rows, with the columns of `rows`."""
+    columns = rows.drop("part_created").schema
+    rows.sparkSession.createDataFrame([], columns).write.mode("overwrite").parquet(partition_path(feed_path, day))
+
+
 def partition_path(feed_path: str, day: dt.date) -> str:
     return f"{feed_path.rstrip('/')}/part_created={day.isoformat()}"
 

@@ -94,3 +94,15 @@ def test_failing_feed_leaves_the_others_landed(spark, tmp_path, monkeypatch):
     status = {r["file_path"]: (r["status"], r["rows"], r["reason"]) for r in jobs.land_feed_files(spark, str(tmp_path)).collect()}
     assert status == {
         "s.csv": ("landed", 1, None), "a.csv": ("rejected", 0, "landing failed: no space left"), "h.csv": ("landed", 0, None)}
+
+
+def test_a_day_of_headers_only_has_a_partition_and_replaces_earlier_rows(spark, tmp_path):
+    header = "transaction_id,product_id,rep_id,date,revenue"
+    for name, lines in (("first", [header, "T1,P1,R1,2025-01-01,1"]), ("second", [header])):
+        _files(spark, [("s.csv", "sales_data_long", lines)]).write.parquet(str(tmp_path / name / "feed_files.parquet"))
+    report = jobs.landing_schema_verify(spark, str(tmp_path / "second")).collect()
+    assert [tuple(r) for r in report] == [("sales_data_long", DAY, 0, True)]
+    root = str(tmp_path / "landing")
+    for name, count in (("first", 1), ("second", 0)):
+        jobs._land_deliveries(spark, str(tmp_path / name), root)
+        assert spark.read.parquet(f"{root}/sales_feed").count() == count

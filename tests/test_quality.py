@@ -45,3 +45,17 @@ def test_each_check_kind_detects_bad_rows(spark):
 def test_declared_checks_count():
     assert sum(len(c) for c in DECLARED.values()) == 79
     assert len(DECLARED) == 14
+
+
+def test_type_checks_see_the_types_in_the_files(spark, tmp_path):
+    day, count = Check("t", "day", "of_type", "date"), Check("t", "n", "of_type", "integer")
+    good = spark.sql("select date'2025-01-01' as day, 1 as n")
+    good.write.parquet(str(tmp_path / "t"))
+
+    def failures():
+        table = spark.read.schema(good.schema).parquet(str(tmp_path / "t"))
+        return [r["failures"] for r in run_checks(spark, table, [day, count], stored=True).collect()]
+
+    assert failures() == [0, 0]
+    spark.sql("select date'2025-01-02' as day, 2L as n").write.mode("append").parquet(str(tmp_path / "t"))
+    assert failures() == [0, 1]
