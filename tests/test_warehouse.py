@@ -29,14 +29,15 @@ def _rows(df, cols):
 
 @pytest.fixture(scope="module")
 def schedule(spark, sf001):
-    """A landed warehouse and its first four load days."""
+    """A warehouse after the runs of its first four load days, and these days."""
     wh = jobs.landed_warehouse(spark, sf001, "test-days")
-    return wh, wh.landed_days()[:4]
+    days = wh.landed_days()[:4]
+    wh.run_days(days)
+    return wh, days
 
 
 def test_stored_runs_equal_one_plan_state(spark, sf001, schedule):
     wh, days = schedule
-    wh.run_days(days)
     landed = feeds.read_feed_as_landed(spark, sf001, feeds.SALES_FEED)
     want = replay.final_sales_state(replay.staged_sales_history(landed, days[-1]))
     assert diff_rows(_rows(wh.final(FEEDS["sales"]), SALES_COLS), _rows(want, SALES_COLS)) == []
