@@ -34,9 +34,11 @@ def test_every_pair_of_a_busy_day_is_there_with_its_ranks(busy_day):
 
 
 def test_single_pairs_are_neither_shuffled_nor_sorted(busy_day):
-    plan = reports.touch_attribution(*busy_day)._jdf.queryExecution().executedPlan().toString()
-    pairs = plan.index("Generate explode(ad")
-    assert pairs < plan.index("Exchange") and pairs < plan.index("Sort ")
+    sales, ads, stints = busy_day
+    for report in (reports.touch_attribution(*busy_day), reports.attribution_per_sale_ranks(sales, ads)):
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        pairs = plan.index("Generate explode(ad")
+        assert pairs < plan.index("Exchange") and pairs < plan.index("Sort ")
 
 
 def test_checks_count_every_row_of_the_report_without_its_pairs(spark, busy_day):
