@@ -27,3 +27,8 @@ def test_a_task_reads_a_small_part_of_a_large_file(spark, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/t").rdd.getNumPartitions() >= 3  # 40 MB
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_a_build_lands_only_the_feed_it_reads(spark, sf001):
+    root = jobs.staging_sales_build(spark, sf001).inputFiles()[0].removeprefix("file://").split("/staging/")[0]
+    assert os.listdir(f"{root}/landing") == ["sales_feed"]
