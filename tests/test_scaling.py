@@ -32,3 +32,20 @@ def test_a_task_reads_a_small_part_of_a_large_file(spark, tmp_path):
 def test_a_build_lands_only_the_feed_it_reads(spark, sf001):
     root = jobs.staging_sales_build(spark, sf001).inputFiles()[0].removeprefix("file://").split("/staging/")[0]
     assert os.listdir(f"{root}/landing") == ["sales_feed"]
+
+
+def test_a_run_just_staged_is_not_searched_for_newest_versions(spark, tmp_path, monkeypatch):
+    batches, real = [], tables.upsert_keyed
+    monkeypatch.setattr(tables, "upsert_keyed", lambda spark, batch, *rest: batches.append(_plan(batch)) or real(spark, batch, *rest))
+    sales, wh = FEEDS["sales"], Warehouse(spark, str(tmp_path))
+    for n, revenue in enumerate([1.0, 2.0, 3.0]):
+        day = dt.date(2025, 1, 1 + n)
+        rows = [("TX1", "P1", "R1", "2025-01-01", revenue, day), ("TX1", "P1", "R1", "2025-01-01", revenue / 2, day)]
+        feeds.land(spark.createDataFrame(rows, "transaction_id string, product_id string, rep_id string, date string, revenue double, part_created date"),
+                   wh.landing_root, sales.landing)
+        wh.load_raw(sales, layers.day_instant(day))
+        wh.stage(sales, layers.day_instant(day))
+        if n != 1:  # the third run finds two staged runs, which hold the id twice
+            wh.finalize(sales, layers.day_instant(day))
+        assert [r["revenue_per_sales"] for r in wh.final(sales).collect()] == [[1.0], [1.0], [3.0]][n]
+    assert ["Window" in plan for plan in batches] == [False, True]
