@@ -29,6 +29,21 @@ def test_a_task_reads_a_small_part_of_a_large_file(spark, tmp_path):
         spark.conf.unset("spark.sql.files.minPartitionNum")
 
 
+def test_revisions_are_told_apart_without_copying_rows(spark):
+    day = dt.date(2025, 1, 1)
+
+    def staged(key, n, product, revenue):
+        load = day + dt.timedelta(days=n)
+        return (key, product, "R1", day, revenue, "f", layers.day_instant(load), load)
+
+    rows = [staged("A", 0, "P1", float("nan")), staged("A", 1, "P1", float("nan")), staged("B", 0, None, 1.0),
+            staged("B", 1, "P1", 1.0), staged("B", 2, "P1", 2.0), staged("C", 0, None, 1.0), staged("C", 1, None, 1.0)]
+    found = replay.revision_history(spark.createDataFrame(rows, STAGING_SCHEMAS["sales"]))
+    assert "Expand" not in _plan(found)
+    assert {r["sales_transaction_id"]: (r["versions"], r["changed_fields"]) for r in found.collect()} == {
+        "A": (2, ""), "B": (3, "product_id,revenue_per_sales"), "C": (2, "")}
+
+
 def test_a_build_lands_only_the_feed_it_reads(spark, sf001):
     root = jobs.staging_sales_build(spark, sf001).inputFiles()[0].removeprefix("file://").split("/staging/")[0]
     assert os.listdir(f"{root}/landing") == ["sales_feed"]
