@@ -64,3 +64,11 @@ def test_a_run_just_staged_is_not_searched_for_newest_versions(spark, tmp_path,
             wh.finalize(sales, layers.day_instant(day))
         assert [r["revenue_per_sales"] for r in wh.final(sales).collect()] == [[1.0], [1.0], [3.0]][n]
     assert ["Window" in plan for plan in batches] == [False, True]
+
+
+def test_upsert_takes_its_keys_from_rows_that_repeat_them(spark, tmp_path):
+    frame = lambda rows: spark.createDataFrame(rows, "id string, n long")
+    path, kind = f"{tmp_path}/t", frame([]).schema
+    tables.upsert_keyed(spark, frame([("a", 1), ("b", 1)]), path, kind, ["id"], "1", 4)
+    tables.upsert_keyed(spark, frame([("a", 3), ("c", 3)]), path, kind, ["id"], "2", named=frame([("a", 2), ("a", 3), ("c", 3)]))
+    assert sorted(map(tuple, tables.read_keyed(spark, path, kind).collect())) == [("a", 3), ("b", 1), ("c", 3)]
