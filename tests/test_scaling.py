@@ -44,6 +44,11 @@ def test_revisions_are_told_apart_without_copying_rows(spark):
         "A": (2, ""), "B": (3, "product_id,revenue_per_sales"), "C": (2, "")}
 
 
+def test_jobs_that_show_no_files_read_no_file_names(spark, sf001):
+    for job in (jobs.incremental_vs_rebuild_diff, jobs.load_state_marks, jobs.revenue_restatements_by_run, jobs.forecast_inputs_as_known):
+        assert "file_path" not in _plan(job(spark, sf001)), job.__name__
+
+
 def test_a_build_lands_only_the_feed_it_reads(spark, sf001):
     root = jobs.staging_sales_build(spark, sf001).inputFiles()[0].removeprefix("file://").split("/staging/")[0]
     assert os.listdir(f"{root}/landing") == ["sales_feed"]
