@@ -77,3 +77,19 @@ def test_upsert_takes_its_keys_from_rows_that_repeat_them(spark, tmp_path):
     tables.upsert_keyed(spark, frame([("a", 1), ("b", 1)]), path, kind, ["id"], "1", 4)
     tables.upsert_keyed(spark, frame([("a", 3), ("c", 3)]), path, kind, ["id"], "2", named=frame([("a", 2), ("a", 3), ("c", 3)]))
     assert sorted(map(tuple, tables.read_keyed(spark, path, kind).collect())) == [("a", 3), ("b", 1), ("c", 3)]
+
+
+def test_a_small_batch_leaves_other_rows_unshuffled(spark, tmp_path, monkeypatch):
+    plans, real = [], tables._publish
+    monkeypatch.setattr(tables, "_publish", lambda spark, df, *rest, **more: plans.append(df) or real(spark, df, *rest, **more))
+    frame = lambda rows: spark.createDataFrame(rows, "id string, n long")
+    path, kind = f"{tmp_path}/t", frame([]).schema
+    want = {f"k{i}": i for i in range(100)} | {"k3": -1, "new": 0}
+    tables.upsert_keyed(spark, frame([(f"k{i}", i) for i in range(100)]), path, kind, ["id"], "1", 4)
+    for few, tag in ((10, "2"), (0, "3")):  # keys sent to every task, and joined by a shuffle
+        monkeypatch.setattr(tables, "FEW_ROWS", few)
+        tables.upsert_keyed(spark, frame([("k3", -1), ("new", 0)]), path, kind, ["id"], tag)
+        assert dict(map(tuple, tables.read_keyed(spark, path, kind).collect())) == want
+        assert tables.read_keyed(spark, path, kind).count() == len(want)
+    tops = [df._jdf.queryExecution().optimizedPlan().nodeName() for df in plans]
+    assert tops == ["RebalancePartitions", "Union", "RebalancePartitions"]
