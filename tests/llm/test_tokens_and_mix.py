@@ -26,6 +26,22 @@ def test_ids_equal_those_of_whole_texts(name):
         assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids, text[:80]
 
 
+def test_recurring_words_are_encoded_once_however_many_rare_ones_come():
+    encode, asked = Encoder(vocabulary(tokenizer("byte_bpe_50k.json")), memory=100), Counter()
+    whole = encode.tokenizer
+
+    class Counting:
+        def encode_batch_fast(self, pieces, **options):
+            asked.update(pieces)
+            return whole.encode_batch_fast(pieces, **options)
+
+    encode.tokenizer = Counting()
+    for i in range(20):
+        text = "common" + "".join(f" rare{i}x{k}" for k in range(30))
+        assert encode([text])[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert asked["common"] == 1 and len(encode.known) + len(encode.older) <= 200
+
+
 def test_packing_places_every_piece_without_gaps(spark):
     rows = [(i, words(i, i * 7 % 60), "en", "a") for i in range(150)] + made_up_rows()
     got = collected(pack_documents(made_up(spark, rows), vocabulary(tokenizer("word_bpe_49k.json")), capacity=128))
