@@ -59,3 +59,32 @@ def test_far_dates_and_repeats_lose_and_add_no_pairs(spark, tmp_path):
         run_pairs(spark, f"{root}/sales", f"{root}/ads", sales_schema, ads_schema, f"{root}/pairs", f"{root}/checkpoint")
     pairs = spark.read.parquet(f"{root}/pairs").select("sales_transaction_id", "advertisement_id").collect()
     assert sorted(map(tuple, pairs)) == [("TX1", "AD1"), ("TX2", "AD2")]
+
+
+def test_each_pair_comes_once_with_the_later_of_its_two_and_no_row_by_row_state(spark, tmp_path):
+    """Made-up deliveries: an ad before its sale, a sale before its ad, and a day that repeats both."""
+    import datetime as dt
+
+    from tallyhouse.plans.warehouse import FEEDS
+    from tallyhouse.streaming.attribution import read_pairs, run_pairs
+    from tallyhouse.streaming.feeds import delivered_schema
+
+    schemas = {name: delivered_schema(FEEDS[name]) for name in ("sales", "ads")}
+    root, counts = str(tmp_path), []
+    deliveries = [
+        {"sales": [("TX1", "P1", "R1", "2025-01-05", 1.0)], "ads": [("AD1", "b", "P1", "2025-01-08 10:00:00", 5, 1)]},
+        {"sales": [("TX2", "P1", "R1", "2025-01-10", 2.0)], "ads": [("AD2", "b", "P1", "2025-01-04 10:00:00", 5, 1)]},
+        {"sales": [("TX1", "P1", "R1", "2025-01-05", 1.0)], "ads": []},
+    ]
+    for number, delivery in enumerate(deliveries, 1):
+        for name, rows in delivery.items():
+            landed = spark.createDataFrame([(*r, dt.date(2025, 1, number)) for r in rows], schemas[name])
+            landed.write.mode("append").partitionBy("part_created").parquet(f"{root}/{name}")
+        run_pairs(spark, f"{root}/sales", f"{root}/ads", *schemas.values(), f"{root}/pairs", f"{root}/checkpoint")
+        counts.append(read_pairs(spark, f"{root}/pairs").count())
+    pairs = read_pairs(spark, f"{root}/pairs").select("sales_transaction_id", "advertisement_id", "sale_load_day").collect()
+    # the third delivery's sale is a version of its own: it came on another load day
+    assert sorted(map(tuple, pairs)) == [
+        ("TX1", "AD2", dt.date(2025, 1, 1)), ("TX1", "AD2", dt.date(2025, 1, 3)),
+        ("TX2", "AD1", dt.date(2025, 1, 2)), ("TX2", "AD2", dt.date(2025, 1, 2))]
+    assert counts == [0, 3, 4] and not (tmp_path / "checkpoint" / "state").exists()
